@@ -1,0 +1,53 @@
+"""Running sums along an ordered column, without one task per group.
+
+A plain ``sum().over(Window.partitionBy(g).orderBy(o))`` puts every row of
+a group into one task; a single large group (one huge file, one hot key)
+then runs on one core and may not fit its memory. Here the order column is
+cut into fixed-size chunks:
+
+1. total per (group, chunk), a partial-then-final aggregate;
+2. running total over the chunk totals of each group, a window over
+   ``rows / chunk_size`` rows only;
+3. running sum inside each chunk, a window whose partitions hold at most
+   ``chunk_size`` rows, plus the offset of the chunks before it.
+
+Every task is bounded by the chunk size whatever the group sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_CHUNK = 1 << 16
+
+
+def running_sum(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    inclusive: bool = True,
+    chunk_size: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same group up to this one.
+
+    ``order`` must be an integral column, unique within a group. With
+    ``inclusive=False`` the row's own value is left out.
+    """
+    groups = list(groups)
+    chunk = "__chunk"
+    with_chunk = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_size)))
+    totals = with_chunk.groupBy(*groups, chunk).agg(F.sum(value).alias("__chunk_total"))
+    before = Window.partitionBy(*groups).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups, chunk, F.coalesce(F.sum("__chunk_total").over(before), F.lit(0)).alias("__offset")
+    )
+    upper = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*groups, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    local = with_chunk.withColumn("__local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    joined = local.join(offsets, [*groups, chunk], "inner")
+    return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop(chunk, "__offset", "__local")

@@ -10,8 +10,10 @@ compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanlab.operators import cleaning
+from loanlab.functions.columns import is_nan_or_null, keyed_draw
+from loanlab.operators import cleaning, sampling
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
 from loanlab.sources.tables import read_table
@@ -265,3 +267,97 @@ FROM ({CLEAN_LOANS_SQL}) k WHERE currency <> trim(currency, ' ') GROUP BY curren
 def currency_padding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CLEAN currency values that change when trimmed."""
     return lp.currency_padding(clean_table(spark, tables_dir))
+
+
+# Samples and splits ---------------------------------------------------------
+
+
+def _sql_keyed_hash(seed: int) -> str:
+    """SQL for the keyed hash of loan_id: first 8 hex digits of an MD5, unsigned."""
+    return f"CAST(('0x' || substr(md5('{seed}:' || CAST(loan_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+
+
+SAMPLE_THRESHOLD = int(preset.SAMPLE_FRACTION * 2**32)
+TRAIN_THRESHOLD = int(preset.TRAIN_FRACTION * 2**32)
+
+KEYED_SAMPLE_SQL = (
+    f"SELECT * FROM ({COHORT_LENDER_JOIN_SQL}) j WHERE {_sql_keyed_hash(preset.SAMPLE_SEED)} < {SAMPLE_THRESHOLD}"
+)
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT *, CASE WHEN {_sql_keyed_hash(preset.SPLIT_SEED)} < {TRAIN_THRESHOLD} THEN 'train' ELSE 'test' END AS split
+FROM ({COHORT_LENDER_JOIN_SQL}) j
+"""
+
+
+def keyed_sample_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SAMPLE: JOINED rows of the loan ids in the keyed 1% draw."""
+    return lp.keyed_loan_sample(joined_table(spark, tables_dir))
+
+
+def keyed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JOINED rows with a keyed 70/30 'train'/'test' split on loan_id."""
+    return lp.keyed_split(joined_table(spark, tables_dir))
+
+
+def bernoulli_sample_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 1% Bernoulli sample of JOINED rows, drawn row by row."""
+    return sampling.bernoulli_sample(joined_table(spark, tables_dir), preset.SAMPLE_FRACTION, preset.SAMPLE_SEED)
+
+
+CLEANING_STAGE_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS rows FROM loans
+UNION ALL SELECT 'lenders', count(*) FROM loan_lenders
+UNION ALL SELECT 'distinct', count(*) FROM ({PROJECTED_DISTINCT_SQL}) a
+UNION ALL SELECT 'complete', count(*) FROM ({COMPLETE_LOANS_SQL}) b
+UNION ALL SELECT 'clean', count(*) FROM ({CLEAN_LOANS_SQL}) c
+UNION ALL SELECT 'cohort', count(*) FROM ({USD_COHORT_SQL}) d
+UNION ALL SELECT 'joined', count(*) FROM ({COHORT_LENDER_JOIN_SQL}) e
+UNION ALL SELECT 'sample', count(*) FROM ({KEYED_SAMPLE_SQL}) f
+UNION ALL SELECT 'train', count(*) FROM ({KEYED_TRAIN_TEST_SPLIT_SQL}) g WHERE split = 'train'
+UNION ALL SELECT 'test', count(*) FROM ({KEYED_TRAIN_TEST_SPLIT_SQL}) h WHERE split = 'test'
+"""
+
+
+def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts after every stage from raw loans to the train/test split.
+
+    Instead of one count per stage, each table is aggregated once with a
+    conditional count per stage it feeds: raw loans, lender lists, the
+    projected distinct rows (flagged complete, clean and cohort), and the
+    joined rows (flagged sample, train and test).
+    """
+    raw = _loans(spark, tables_dir)
+    lenders = _lenders(spark, tables_dir)
+    distinct = lp.projected_distinct(raw)
+    complete_flag = F.lit(True)
+    for c in preset.KEPT_COLUMNS:
+        missing = is_nan_or_null(c) if c in preset.KEPT_FLOAT_COLUMNS else F.col(c).isNull()
+        complete_flag = complete_flag & ~missing
+    clean_flag = complete_flag & F.col("borrower_genders").isin(preset.ALLOWED_GENDERS)
+    cohort_flag = (
+        clean_flag
+        & (F.col("currency") == F.lit(preset.COHORT_CURRENCY))
+        & F.col("status").isin(preset.COHORT_STATUSES)
+    )
+    distinct_counts = distinct.agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.count_if(complete_flag).alias("complete"),
+        F.count_if(clean_flag).alias("clean"),
+        F.count_if(cohort_flag).alias("cohort"),
+    )
+    joined = lp.keyed_split(joined_table(spark, tables_dir))
+    joined_counts = joined.agg(
+        F.count(F.lit(1)).alias("joined"),
+        F.count_if(keyed_draw(preset.SAMPLE_SEED, preset.LOAN_KEY, preset.SAMPLE_FRACTION)).alias("sample"),
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "test").alias("test"),
+    )
+    counts = (
+        raw.agg(F.count(F.lit(1)).alias("raw"))
+        .crossJoin(lenders.agg(F.count(F.lit(1)).alias("lenders")))
+        .crossJoin(distinct_counts)
+        .crossJoin(joined_counts)
+    )
+    stages = ["raw", "lenders", "distinct", "complete", "clean", "cohort", "joined", "sample", "train", "test"]
+    pieces = ", ".join(f"'{s}', CAST(`{s}` AS BIGINT)" for s in stages)
+    return counts.selectExpr(f"stack({len(stages)}, {pieces}) AS (stage, rows)")

@@ -163,3 +163,16 @@ class TableStore:
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}-{tag}"
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
         return version
+
+    def materialize(self, name: str, build, tag: str) -> DataFrame:
+        """Read the committed version of ``name`` tagged ``tag``, writing it first if missing.
+
+        ``build`` is a function returning the DataFrame to store. Writing and
+        reading back cuts the lineage, so later stages start from stored
+        files rather than recomputing the plan that made them; and a rerun
+        with the same ``tag`` (the same inputs) reuses the stored result.
+        """
+        version = self.latest_version(name, tag)
+        if version is None:
+            version = self.write(name, build(), tag=tag)
+        return self.read(name, version)
