@@ -92,6 +92,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def new_version_name(tag: str = "0") -> str:
+    """A new folder name that sorts after earlier ones: stamp, random part, tag."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}-{tag}"
+
+
 @dataclass
 class TableStore:
     """Versioned Parquet tables under one root folder."""
@@ -159,8 +164,7 @@ class TableStore:
         milliseconds); ``tag`` lets a caller find the version again, e.g. by
         the fingerprint of its inputs or the micro-batch it came from.
         """
-        stamp = stamp or f"{int(time.time() * 1000):015d}"
-        version = f"v{stamp}-{uuid.uuid4().hex[:8]}-{tag}"
+        version = f"v{stamp}-{uuid.uuid4().hex[:8]}-{tag}" if stamp else new_version_name(tag)
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
         return version
 
