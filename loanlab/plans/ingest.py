@@ -57,20 +57,18 @@ def loan_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir)[1].quarantine
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, tables_dir, "loan_csv_lines")
-    return lines, loan_csv.classify_records(loan_csv.assemble_records(lines))
-
-
 def csv_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per export file: physical lines, header, empty, valid and quarantined records."""
-    lines, classified = _classified(spark, tables_dir)
-    return loan_csv.file_summary(lines, classified)
+    """Per export file: physical lines, header, empty, valid and quarantined records.
+
+    Reads the classified records stored by ingestion, so the report
+    reconciles exactly the run whose outputs it describes.
+    """
+    return loan_csv.file_summary(_ingest(spark, tables_dir)[1].records)
 
 
 def loan_csv_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per expected export column: present in every header, empty and bad values."""
-    return loan_csv.type_check(_classified(spark, tables_dir)[1])
+    return loan_csv.type_check(_ingest(spark, tables_dir)[1].records)
 
 
 def clean_loans_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,7 +142,7 @@ def classify_records(records: DataFrame, schema: StructType = LOAN_EXPORT_SCHEMA
     names = [f.name for f in schema.fields]
     fields = split_fields(F.col("record"))
     parsed = records.withColumn("fields", fields)
-    field = [F.col("fields")[i] for i in range(len(names))]
+    field = [F.get(F.col("fields"), i) for i in range(len(names))]
     id_index = names.index(EXPORT_ID_COLUMN)
     all_convert = F.lit(True)
     for i, f in enumerate(schema.fields):
@@ -179,21 +179,18 @@ def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "quarantined").select("file_name", "line_no", "reason", "record")
 
 
-def file_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per file: physical lines and records by kind."""
-    physical = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("physical_lines"))
-    kinds = classified.groupBy("file_name").agg(
-        F.count_if(F.col("kind") == "header").alias("header_records"),
-        F.count_if(F.col("kind") == "empty").alias("empty_records"),
-        F.count_if(F.col("kind") == "valid").alias("valid"),
-        F.count_if(F.col("kind") == "quarantined").alias("quarantined"),
-    )
-    summary = physical.join(kinds, ["file_name"], "left")
-    counts = ["header_records", "empty_records", "valid", "quarantined"]
-    return summary.select(
-        "file_name",
-        F.col("physical_lines").cast("bigint"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+def file_summary(classified: DataFrame) -> DataFrame:
+    """Per file: physical lines and records by kind, in one aggregate.
+
+    Every physical line belongs to exactly one record, so a file's line
+    count is the sum of its records' line counts.
+    """
+    return classified.groupBy("file_name").agg(
+        F.sum("line_count").cast("bigint").alias("physical_lines"),
+        F.count_if(F.col("kind") == "header").cast("bigint").alias("header_records"),
+        F.count_if(F.col("kind") == "empty").cast("bigint").alias("empty_records"),
+        F.count_if(F.col("kind") == "valid").cast("bigint").alias("valid"),
+        F.count_if(F.col("kind") == "quarantined").cast("bigint").alias("quarantined"),
     )
 
 
@@ -201,25 +198,24 @@ def type_check(classified: DataFrame, schema: StructType = LOAN_EXPORT_SCHEMA) -
     """Per expected column: presence in every file's header, empty and bad values.
 
     Presence looks at the first record of each file. Counts cover the data
-    records that have the expected number of fields. Both are single
-    aggregates; the result is unpivoted with ``stack``.
+    records that have the expected number of fields. One aggregate per file
+    (first record's fields and the counts), then one over the files; the
+    result is unpivoted with ``stack``.
     """
     names = [f.name for f in schema.fields]
-    first_line = classified.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = classified.join(first_line, ["file_name", "line_no"], "inner")
-    header_fields = F.coalesce(F.col("fields"), F.array().cast("array<string>"))
-    present = headers.agg(
-        *[F.coalesce(F.bool_and(F.array_contains(header_fields, n)), F.lit(False)).alias(f"{n}__present") for n in names]
-    )
-    data = classified.where(
-        F.col("kind").isin("valid", "quarantined") & F.coalesce(F.size("fields") == len(names), F.lit(False))
-    )
-    counts = []
+    data = F.col("kind").isin("valid", "quarantined") & F.coalesce(F.size("fields") == len(names), F.lit(False))
+    per_file_aggs = [F.min_by(F.coalesce(F.col("fields"), F.array().cast("array<string>")), F.col("line_no")).alias("__header")]
     for i, f in enumerate(schema.fields):
-        text = F.col("fields")[i]
-        counts.append(F.count_if(text == F.lit("")).cast("bigint").alias(f"{f.name}__empty"))
-        counts.append(F.count_if((text != F.lit("")) & ~_converts(text, f.dataType)).cast("bigint").alias(f"{f.name}__bad"))
-    wide = present.crossJoin(data.agg(*counts))
+        text = F.get(F.col("fields"), i)
+        per_file_aggs.append(F.count_if(data & (text == F.lit(""))).alias(f"{f.name}__empty"))
+        per_file_aggs.append(F.count_if(data & (text != F.lit("")) & ~_converts(text, f.dataType)).alias(f"{f.name}__bad"))
+    per_file = classified.groupBy("file_name").agg(*per_file_aggs)
+    totals = []
+    for n in names:
+        totals.append(F.coalesce(F.bool_and(F.array_contains("__header", n)), F.lit(False)).alias(f"{n}__present"))
+        totals.append(F.coalesce(F.sum(f"{n}__empty"), F.lit(0)).cast("bigint").alias(f"{n}__empty"))
+        totals.append(F.coalesce(F.sum(f"{n}__bad"), F.lit(0)).cast("bigint").alias(f"{n}__bad"))
+    wide = per_file.agg(*totals)
     pieces = ", ".join(
         f"'{f.name}', '{f.dataType.simpleString()}', `{f.name}__present`, `{f.name}__empty`, `{f.name}__bad`"
         for f in schema.fields
