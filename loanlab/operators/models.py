@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
+    NaiveBayesModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -87,16 +88,16 @@ def score_regression(model, test: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def class_one_score(model, test: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``prediction`` and ``score``, the raw score of class 1.
-
-    The raw score is the margin for linear models and boosted trees, the
-    summed tree votes for forests, and the joint log-likelihood for naive
-    Bayes. For naive Bayes the prediction compares both classes' scores, so
-    it need not rise with the class-1 score alone.
+    """``keep`` columns plus ``prediction`` and ``score`` for class 1.
+
+    The score is the model's raw score for class 1: the margin for linear
+    models and boosted trees, the summed tree votes for forests. For naive
+    Bayes the raw scores are per-class joint log-likelihoods and the
+    prediction compares the two, so the class-1 score alone can rank a
+    predicted 0 above a predicted 1; its score is therefore the log-odds,
+    class-1 minus class-0 log-likelihood, which the prediction follows.
     """
     scored = model.transform(test)
-    return scored.select(
-        *keep,
-        F.col("prediction").cast("double"),
-        vector_to_array(F.col("rawPrediction"))[1].alias("score"),
-    )
+    raw = vector_to_array(F.col("rawPrediction"))
+    score = raw[1] - raw[0] if isinstance(model, NaiveBayesModel) else raw[1]
+    return scored.select(*keep, F.col("prediction").cast("double"), score.alias("score"))
