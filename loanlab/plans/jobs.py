@@ -141,16 +141,22 @@ def keyed_train_test(ready: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def compare_regressors(spark: SparkSession, ready: DataFrame) -> DataFrame:
-    """Fit each regressor on the keyed train rows; RMSE and MAE on test rows."""
+    """Fit each regressor on the keyed train rows; RMSE and MAE on test rows.
+
+    Without training rows the metrics are NULL; without test rows too.
+    """
     label = preset.REGRESSION_LABEL
     train, test = keyed_train_test(ready.select(preset.LOAN_KEY, label, "features"))
     train = train.persist()
     try:
+        n_test = test.count()
         rows = []
         for name, fit in models.REGRESSORS.items():
-            model = fit(train, label)
-            errors = evaluation.regression_errors(model.transform(test), label).first()
-            rows.append((name, errors["rmse"], errors["mae"], int(errors["n"])))
+            if train.isEmpty():
+                rows.append((name, None, None, n_test))
+                continue
+            errors = evaluation.regression_errors(fit(train, label).transform(test), label).first()
+            rows.append((name, errors["rmse"], errors["mae"], n_test))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, "model string, rmse double, mae double, n_test bigint")
@@ -162,7 +168,11 @@ def labelled_for_classification(ready: DataFrame) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, ready: DataFrame) -> DataFrame:
-    """Fit each classifier on the keyed train rows; ROC AUC of the class-1 score on test rows."""
+    """Fit each classifier on the keyed train rows; ROC AUC of the class-1 score on test rows.
+
+    With a single class (or no row) among the training rows no model can
+    rank, and every AUC is NULL.
+    """
     label = preset.CLASS_LABEL
     labelled = labelled_for_classification(ready.select(preset.LOAN_KEY, preset.REGRESSION_LABEL, "features"))
     train, test = keyed_train_test(labelled)
@@ -170,10 +180,13 @@ def compare_classifiers(spark: SparkSession, ready: DataFrame) -> DataFrame:
     test = test.persist()
     try:
         n_test = test.count()
+        trainable = min(evaluation.class_counts(train, label)) > 0
         rows = []
         for name, fit in models.CLASSIFIERS.items():
-            model = fit(train, label)
-            scored = models.class_one_score(model, test, [label])
+            if not trainable or n_test == 0:
+                rows.append((name, None, n_test))
+                continue
+            scored = models.class_one_score(fit(train, label), test, [label])
             rows.append((name, evaluation.roc_auc(scored, label, "score"), n_test))
     finally:
         train.unpersist()
