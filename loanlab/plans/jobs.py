@@ -247,18 +247,30 @@ def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "stage string, output_rows bigint")
 
 
-def export_exploration_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the four exploration reports as CSV with a header; rows per report.
+def export_reports(spark: SparkSession, reports: dict[str, DataFrame], base: str) -> DataFrame:
+    """Write each report as CSV with a header under a new folder in ``base``.
 
-    Each call writes a new export folder under the run's ``exports`` folder;
-    the newest folder is the current export. The counts come from reading
-    the files back.
+    Each call writes a new export folder; the newest folder is the current
+    export, and nothing earlier is overwritten. Returns the data rows per
+    report, counted by reading the files back.
     """
-    run = LoanRun.open(spark, tables_dir)
-    folder = new_export_folder(run.store.path("exports"))
+    folder = new_export_folder(base)
     counts = []
-    for name, report in run.exploration_reports().items():
+    for name, report in reports.items():
         path = f"{folder}/{name}"
         export_csv(report, path)
         counts.append((name, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def export_exploration_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four exploration reports as CSV with a header; rows per report."""
+    run = LoanRun.open(spark, tables_dir)
+    return export_reports(spark, run.exploration_reports(), run.store.path("exports"))
+
+
+def export_model_comparison_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the regression and classification comparisons as CSV with a header."""
+    run = LoanRun.open(spark, tables_dir)
+    comparisons = {"regression_comparison": run.regression(), "classification_comparison": run.classification()}
+    return export_reports(spark, comparisons, run.store.path("exports"))

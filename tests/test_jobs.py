@@ -67,6 +67,12 @@ def test_export_round_trip(spark):
                       "top_countries_by_mean_amount": min(20, counts["top_countries_by_mean_amount"])}
 
 
+def test_model_comparison_export(spark):
+    folder = tables_dir("sf0.001")
+    counts = {r.report: r.rows for r in jobs.export_model_comparison_csv(spark, folder).collect()}
+    assert counts == {"regression_comparison": 3, "classification_comparison": 5}
+
+
 def test_upsert_keeps_latest_and_is_idempotent(spark):
     cols = ingest.EXPORT_COLUMNS
 
