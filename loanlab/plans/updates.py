@@ -31,7 +31,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _status_table(spark: SparkSession, tables_dir: str) -> tuple[su.StreamOutputs, DataFrame]:
     outputs = _outputs(spark, tables_dir)
     su.run_status_stream(_feed(spark, tables_dir), outputs)
-    return outputs, outputs.store.read("loan_status")
+    return outputs, su.loan_status_table(outputs)
 
 
 DISTINCT_UPDATES_SQL = "SELECT DISTINCT * FROM loan_updates"
@@ -57,7 +57,7 @@ LOAN_STATUS_TOTALS_SQL = f"SELECT status, CAST(count(*) AS BIGINT) AS loans FROM
 def loan_status_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of loans per current status, kept with the status table."""
     outputs, _ = _status_table(spark, tables_dir)
-    return outputs.store.read("loan_status_totals")
+    return su.status_totals_table(outputs)
 
 
 FUNDED_PER_HOUR_SQL = f"""

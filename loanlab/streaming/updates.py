@@ -6,12 +6,13 @@ here therefore starts by removing repeated ``update_id`` values with
 ``dropDuplicates``, whose state store remembers each id seen; the results
 are exact whatever the arrival order.
 
-Results that are updated in place (current status per loan, hourly funded
-totals, status totals) are written from ``foreachBatch`` as a new table
-version per micro-batch, tagged with the batch id. A batch that Spark
-replays after a failure finds its version already committed and writes
-nothing, so a restart neither loses nor double-counts a change. Stream
-progress lives in a checkpoint folder under the warehouse root.
+Results that are updated in place (current status per loan, status totals,
+hourly funded totals) are written from ``foreachBatch`` as table versions
+tagged with the batch id. A batch that Spark replays after a failure finds
+its version already committed and writes nothing, so a restart neither
+loses nor double-counts a change. Stream progress lives in a checkpoint
+folder under the warehouse root. ``current_status`` and ``status_totals``
+compute the same results in batch, e.g. over a landed copy of the feed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from loanlab.plans import preset
 from loanlab.sources.tables import TableStore
+from loanlab.streaming import loan_state
 
 # Declared schema of the update feed.
 UPDATE_SCHEMA = StructType(
@@ -154,18 +156,35 @@ def run_until_caught_up(query_builder, checkpoint: str) -> None:
 
 
 def run_status_stream(feed: DataFrame, outputs: StreamOutputs) -> None:
-    """Keep ``loan_status`` (one row per loan) and ``loan_status_totals`` up to date."""
+    """Keep the per-loan status changelog and the status totals up to date.
+
+    See ``loan_state`` for the tables; ``loan_status_table`` reads the
+    current status per loan.
+    """
     store = outputs.store
+    transitions = loan_state.loan_transitions(distinct_changes(feed))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, "loan_status", ["loan_id"], batch, batch_id)
-        tag = f"b{batch_id}"
-        if not store.exists("loan_status_totals", tag):
-            totals = status_totals(store.read("loan_status"))
-            store.write("loan_status_totals", totals, tag=tag, stamp=f"{batch_id:015d}")
-
-    updates = current_status(distinct_changes(feed))
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("loan_status"))
+        loan_state.write_batch(store, batch, batch_id)
+
+    run_until_caught_up(transitions.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("loan_status"))
+
+
+def loan_status_table(outputs: StreamOutputs) -> DataFrame:
+    """Current status of every loan seen in the feed (empty before any change)."""
+    table = loan_state.current_status_table(outputs.store)
+    if table is None:
+        spark = outputs.store.spark
+        return spark.createDataFrame([], loan_state.OUTPUT_SCHEMA).select(*loan_state.STATUS_COLUMNS)
+    return table
+
+
+def status_totals_table(outputs: StreamOutputs) -> DataFrame:
+    """Loans per current status, as of the last processed micro-batch."""
+    store = outputs.store
+    if not store.exists(loan_state.TOTALS):
+        return store.spark.createDataFrame([], "status string, loans bigint")
+    return store.read(loan_state.TOTALS)
 
 
 def run_funded_per_hour_stream(

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from conftest import tables_dir
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlab.sources.tables import TableStore
@@ -69,10 +70,15 @@ def test_feed_in_two_parts_with_restart(spark, scratch_dir):
     rows = feed.collect()
     want = _brute_force_status(rows)
     got = {r.loan_id: (r.status, r.funded_amount, r.num_lenders_total, r.last_event_time, r.changes)
-           for r in outputs.store.read("loan_status").collect()}
+           for r in su.loan_status_table(outputs).collect()}
     assert got == want
+    batch = {r.loan_id: (r.status, r.funded_amount, r.num_lenders_total, r.last_event_time, r.changes)
+             for r in su.current_status(su.distinct_changes(feed)).collect()}
+    assert batch == want
 
-    totals = {r.status: r.loans for r in outputs.store.read("loan_status_totals").collect()}
+    totals = {r.status: r.loans for r in su.status_totals_table(outputs).collect()}
+    batch_totals = {r.status: r.loans for r in su.status_totals(su.current_status(su.distinct_changes(feed))).collect()}
+    assert totals == batch_totals
     expected_totals = {}
     for status, *_ in want.values():
         expected_totals[status] = expected_totals.get(status, 0) + 1
@@ -87,3 +93,28 @@ def test_feed_in_two_parts_with_restart(spark, scratch_dir):
 
     landed = spark.read.parquet(log_path)
     assert landed.count() == landed.select("update_id").distinct().count() == feed.select("update_id").distinct().count()
+
+
+def test_many_batches_with_compaction(spark, scratch_dir, monkeypatch):
+    from loanlab.streaming import loan_state
+
+    monkeypatch.setattr(loan_state, "COMPACT_EVERY", 3)
+    feed = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "loan_updates.parquet"))
+    feed_dir = os.path.join(scratch_dir, "feed")
+    bucketed = feed.withColumn("part", F.ntile(8).over(Window.orderBy("ingest_time", "update_id")))
+    for part in range(1, 9):
+        bucketed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(feed_dir)
+    outputs = su.StreamOutputs(TableStore(spark, os.path.join(scratch_dir, "store")))
+    su.run_status_stream(su.read_update_feed(spark, feed_dir, "*.parquet", max_files_per_trigger=1), outputs)
+    assert len(outputs.store.committed_versions(loan_state.CHANGES)) >= 8
+    assert outputs.store.committed_versions(loan_state.BASE)
+    rows = feed.collect()
+    want = _brute_force_status(rows)
+    got = {r.loan_id: (r.status, r.funded_amount, r.num_lenders_total, r.last_event_time, r.changes)
+           for r in su.loan_status_table(outputs).collect()}
+    assert got == want
+    totals = {r.status: r.loans for r in su.status_totals_table(outputs).collect()}
+    expected = {}
+    for status, *_ in want.values():
+        expected[status] = expected.get(status, 0) + 1
+    assert totals == expected
