@@ -7,8 +7,8 @@ The input holds one row per physical line (``file_name``, ``line_no``,
    a leading byte-order mark.
 2. A line starts a new record when the lines before it in its file hold an
    even number of double quotes (no quoted field is open). That count is a
-   running sum per file, computed in bounded chunks so one large file does
-   not land in one task.
+   running count per file, computed in bounded chunks so one large file
+   does not land in one task.
 3. The lines of a record are joined with line feeds.
 4. Fields are cut by a regular expression over quoted and plain fields;
    doubled quotes inside quoted fields become one quote.
@@ -20,7 +20,7 @@ Types come from the declared schema below; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -32,7 +32,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from loanlab.operators.prefix import running_sum
 
 # Declared schema of a loan export record, in header order.
 LOAN_EXPORT_SCHEMA = StructType(
@@ -58,6 +57,9 @@ LOAN_EXPORT_SCHEMA = StructType(
 # Text form of POSTED_TIME, e.g. 2016-03-04 10:11:12.000 +0000.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS Z"
 
+# Line numbers per chunk of the record assembly: the most lines one task holds.
+DEFAULT_CHUNK = 1 << 16
+
 # Column that identifies a loan; an empty value sends the record to quarantine.
 EXPORT_ID_COLUMN = "LOAN_ID"
 
@@ -78,25 +80,61 @@ def header_text(schema: StructType = LOAN_EXPORT_SCHEMA) -> str:
     return ",".join(f.name for f in schema.fields)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Join physical lines into records.
 
     Returns ``file_name``, ``line_no`` (the record's first physical line),
     ``record`` (its text) and ``line_count``.
+
+    A line starts a record when the lines before it in the file hold an even
+    number of quotes. Lines are cut into chunks of ``chunk_size`` line
+    numbers, so no task ever holds more than one chunk:
+
+    1. One window pass per chunk counts the quotes before each line within
+       the chunk, and the record starts up to each line under both possible
+       parities on entry to the chunk.
+    2. Chunk summaries (a few numbers per chunk) get their entry parity and
+       record offset from a window over the summaries only.
+    3. Each line then knows whether it starts a record and its record
+       number; lines are grouped by record and joined with line feeds.
     """
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    cleaned = lines.select("file_name", "line_no", text.alias("text"))
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    with_parity = cleaned.withColumn("__odd", (quotes % 2).cast("long"))
-    with_before = running_sum(with_parity, ["file_name"], "line_no", "__odd", "__quotes_before", inclusive=False)
-    starts = with_before.withColumn("__start", ((F.col("__quotes_before") % 2) == 0).cast("long"))
-    numbered = running_sum(starts, ["file_name"], "line_no", "__start", "__record_no", inclusive=True)
+    cleaned = lines.select(
+        "file_name",
+        "line_no",
+        text.alias("text"),
+        F.floor(F.col("line_no") / F.lit(chunk_size)).alias("chunk"),
+    ).withColumn("odd", (quotes % 2).cast("long"))
+
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = cleaned.withColumn("odd_before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+    local = local.withColumn("starts_even", F.sum((F.col("odd_before") == 0).cast("long")).over(upto)).withColumn(
+        "starts_odd", F.sum((F.col("odd_before") == 1).cast("long")).over(upto)
+    )
+
+    summary = local.groupBy("file_name", "chunk").agg(
+        (F.sum("odd") % 2).alias("chunk_odd"),
+        F.max("starts_even").alias("chunk_starts_even"),
+        F.max("starts_odd").alias("chunk_starts_odd"),
+    )
+    chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("entry_odd", F.coalesce(F.sum("chunk_odd").over(chunks), F.lit(0)) % 2)
+    summary = summary.withColumn(
+        "chunk_starts", F.when(F.col("entry_odd") == 0, F.col("chunk_starts_even")).otherwise(F.col("chunk_starts_odd"))
+    ).withColumn("offset", F.coalesce(F.sum("chunk_starts").over(chunks), F.lit(0)))
+
+    placed = local.join(summary.select("file_name", "chunk", "entry_odd", "offset"), ["file_name", "chunk"], "inner")
+    record_no = F.col("offset") + F.when(F.col("entry_odd") == 0, F.col("starts_even")).otherwise(F.col("starts_odd"))
+    numbered = placed.select("file_name", "line_no", "text", record_no.alias("record_no"))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    records = numbered.groupBy("file_name", "__record_no").agg(
-        F.min("line_no").alias("line_no"), parts.alias("__parts"), F.count(F.lit(1)).alias("line_count")
+    records = numbered.groupBy("file_name", "record_no").agg(
+        F.min("line_no").alias("line_no"), parts.alias("parts"), F.count(F.lit(1)).alias("line_count")
     )
-    record = F.array_join(F.transform("__parts", lambda p: p["text"]), "\n")
+    record = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
     return records.select("file_name", "line_no", record.alias("record"), "line_count")
 
 

@@ -10,7 +10,6 @@ import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
-from loanlab.operators.prefix import running_sum
 from loanlab.sources import loan_csv
 
 HEADER = loan_csv.header_text()
@@ -65,10 +64,10 @@ def brute_force(lines: list[tuple[str, int, str]]) -> dict[tuple[str, int], tupl
     return out
 
 
-def _check(spark, lines_df):
+def _check(spark, lines_df, chunk_size=loan_csv.DEFAULT_CHUNK):
     lines = [(r.file_name, r.line_no, r.line) for r in lines_df.collect()]
     want = brute_force(lines)
-    got_rows = loan_csv.classify_records(loan_csv.assemble_records(lines_df)).collect()
+    got_rows = loan_csv.classify_records(loan_csv.assemble_records(lines_df, chunk_size)).collect()
     got = {(r.file_name, r.line_no): (r.kind, r.reason, list(r.fields or [])) for r in got_rows}
     assert set(got) == set(want)
     for key, (kind, reason, fields) in want.items():
@@ -83,6 +82,12 @@ def test_matches_brute_force_on_tables(spark, scale):
     _check(spark, spark.read.parquet(f"{tables_dir(scale)}/loan_csv_lines.parquet"))
 
 
+@pytest.mark.parametrize("chunk_size", [2, 3, 7])
+def test_records_crossing_chunks(spark, chunk_size):
+    # Small chunks put quoted line breaks across chunk boundaries.
+    _check(spark, spark.read.parquet(f"{tables_dir('sf0.01')}/loan_csv_lines.parquet"), chunk_size)
+
+
 def test_odd_records(spark):
     # Made-up export lines for the test: a byte-order mark, carriage returns,
     # a quoted line break, doubled quotes, a blank line, a repeated header,
@@ -103,22 +108,10 @@ def test_odd_records(spark):
     ]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     _check(spark, df)
+    _check(spark, df, chunk_size=2)
     typed = {r.source_line: r for r in loan_csv.valid_rows(loan_csv.classify_records(loan_csv.assemble_records(df))).collect()}
     assert sorted(typed) == [2, 6]
     assert typed[2].description == "first line\nsecond line" and typed[2].funded_amount is None
     assert typed[6].description == 'Says "hi", then' and typed[6].country_code == "NA"
     assert typed[6].lender_term != typed[6].lender_term  # NaN
     assert typed[6].posted_time == dt.datetime(2016, 3, 4, 10, 11, 12)
-
-
-def test_running_sum_crosses_chunks(spark):
-    rows = [("f", i, i % 3) for i in range(1, 40)] + [("g", i, 1) for i in range(5, 12)]
-    df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
-    got = {(r.g, r.o): (r.inc, r.exc) for r in running_sum(
-        running_sum(df, ["g"], "o", "v", "inc", True, chunk_size=4), ["g"], "o", "v", "exc", False, chunk_size=7
-    ).collect()}
-    for g in ("f", "g"):
-        total = 0
-        for _, o, v in sorted(r for r in rows if r[0] == g):
-            assert got[(g, o)] == (total + v, total)
-            total += v
