@@ -27,10 +27,13 @@ from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
 from loanlab.sources.sinks import export_csv, new_export_folder
-from loanlab.sources.tables import TableStore, input_fingerprint, new_version_name, read_table
+from loanlab.sources.tables import TableStore, input_fingerprint, read_table
 
 RAW_TABLES = ["loans", "loan_lenders"]
 
+# Fitted models of this session, by (store root, input tag, table, task, model).
+_FITTED: dict[tuple, object] = {}
+
 
 @dataclass
 class LoanRun:
@@ -99,7 +102,7 @@ class LoanRun:
     def _encode(self, rows: DataFrame, name: str) -> DataFrame:
         categories = feat.category_columns(rows)
         model = feat.fit_encoding(rows, categories)
-        model.write().save(f"{self.store.path(name + '_encoding')}/{new_version_name(self.tag)}")
+        self.store.save(name + "_encoding", model, self.tag)
         encoded = model.transform(rows)
         return encoded.select(preset.LOAN_KEY, *feat.model_ready_columns(rows, categories))
 
@@ -117,16 +120,54 @@ class LoanRun:
 
     # Stages 4 and 5 ----------------------------------------------------------
 
+    def ready_table(self, ready: str) -> DataFrame:
+        return self.model_ready() if ready == "model_ready" else self.joined_model_ready()
+
+    def split_for(self, ready: str, task: str) -> tuple[DataFrame, DataFrame]:
+        """Keyed train and test rows of a model-ready table for a task."""
+        rows = self.ready_table(ready).select(preset.LOAN_KEY, preset.REGRESSION_LABEL, "features")
+        if task == "classification":
+            rows = labelled_for_classification(rows)
+        return keyed_train_test(rows)
+
+    def trained(self, ready: str, task: str, name: str, train: DataFrame | None = None):
+        """Model ``name`` fitted on the keyed train rows, once per session and input.
+
+        Comparisons and per-model queries share the fitted model, so a model
+        is trained once and its predictions agree everywhere. Fitted models
+        are small driver-side objects; ``save_models`` stores them.
+        """
+        key = (self.store.root, self.tag, ready, task, name)
+        if key in _FITTED:
+            return _FITTED[key]
+        fit = models.REGRESSORS[name] if task == "regression" else models.CLASSIFIERS[name]
+        label = preset.REGRESSION_LABEL if task == "regression" else preset.CLASS_LABEL
+        own = train is None
+        train = (self.split_for(ready, task)[0] if own else train).persist()
+        try:
+            model = fit(train, label)
+        finally:
+            if own:
+                train.unpersist()
+        _FITTED[key] = model
+        return model
+
+    def save_models(self, ready: str = "model_ready") -> dict[str, str]:
+        """Save every fitted model of ``ready`` under the run's ``models`` folder."""
+        paths = {}
+        for (root, tag, kind, task, name), model in _FITTED.items():
+            if root == self.store.root and tag == self.tag and kind == ready:
+                paths[f"{task}_{name}"] = self.store.save(f"models/{ready}/{task}_{name}", model, self.tag)
+        return paths
+
     def regression(self) -> DataFrame:
-        return self._stored("regression_comparison", lambda: compare_regressors(self.spark, self.model_ready()))
+        return self._stored("regression_comparison", lambda: compare_regressors(self, "model_ready"))
 
     def full_join_regression(self) -> DataFrame:
-        return self._stored(
-            "full_join_regression_comparison", lambda: compare_regressors(self.spark, self.joined_model_ready())
-        )
+        return self._stored("full_join_regression_comparison", lambda: compare_regressors(self, "joined_model_ready"))
 
     def classification(self) -> DataFrame:
-        return self._stored("classification_comparison", lambda: compare_classifiers(self.spark, self.model_ready()))
+        return self._stored("classification_comparison", lambda: compare_classifiers(self, "model_ready"))
 
 
 # Model comparisons ------------------------------------------------------------
@@ -140,26 +181,27 @@ def keyed_train_test(ready: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def compare_regressors(spark: SparkSession, ready: DataFrame) -> DataFrame:
+def compare_regressors(run: LoanRun, ready: str) -> DataFrame:
     """Fit each regressor on the keyed train rows; RMSE and MAE on test rows.
 
     Without training rows the metrics are NULL; without test rows too.
     """
     label = preset.REGRESSION_LABEL
-    train, test = keyed_train_test(ready.select(preset.LOAN_KEY, label, "features"))
+    train, test = run.split_for(ready, "regression")
     train = train.persist()
     try:
         n_test = test.count()
         rows = []
-        for name, fit in models.REGRESSORS.items():
+        for name in models.REGRESSORS:
             if train.isEmpty():
                 rows.append((name, None, None, n_test))
                 continue
-            errors = evaluation.regression_errors(fit(train, label).transform(test), label).first()
+            model = run.trained(ready, "regression", name, train)
+            errors = evaluation.regression_errors(model.transform(test), label).first()
             rows.append((name, errors["rmse"], errors["mae"], n_test))
     finally:
         train.unpersist()
-    return spark.createDataFrame(rows, "model string, rmse double, mae double, n_test bigint")
+    return run.spark.createDataFrame(rows, "model string, rmse double, mae double, n_test bigint")
 
 
 def labelled_for_classification(ready: DataFrame) -> DataFrame:
@@ -167,31 +209,31 @@ def labelled_for_classification(ready: DataFrame) -> DataFrame:
     return lp.with_above_median_label(ready)
 
 
-def compare_classifiers(spark: SparkSession, ready: DataFrame) -> DataFrame:
+def compare_classifiers(run: LoanRun, ready: str) -> DataFrame:
     """Fit each classifier on the keyed train rows; ROC AUC of the class-1 score on test rows.
 
     With a single class (or no row) among the training rows no model can
     rank, and every AUC is NULL.
     """
     label = preset.CLASS_LABEL
-    labelled = labelled_for_classification(ready.select(preset.LOAN_KEY, preset.REGRESSION_LABEL, "features"))
-    train, test = keyed_train_test(labelled)
+    train, test = run.split_for(ready, "classification")
     train = train.persist()
     test = test.persist()
     try:
         n_test = test.count()
         trainable = min(evaluation.class_counts(train, label)) > 0
         rows = []
-        for name, fit in models.CLASSIFIERS.items():
+        for name in models.CLASSIFIERS:
             if not trainable or n_test == 0:
                 rows.append((name, None, n_test))
                 continue
-            scored = models.class_one_score(fit(train, label), test, [label])
+            model = run.trained(ready, "classification", name, train)
+            scored = models.class_one_score(model, test, [label])
             rows.append((name, evaluation.roc_auc(scored, label, "score"), n_test))
     finally:
         train.unpersist()
         test.unpersist()
-    return spark.createDataFrame(rows, "model string, auc double, n_test bigint")
+    return run.spark.createDataFrame(rows, "model string, auc double, n_test bigint")
 
 
 # Stage jobs as queries ----------------------------------------------------------

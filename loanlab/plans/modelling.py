@@ -15,32 +15,21 @@ from loanlab.operators import aggregates, evaluation, models, sampling
 from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
-from loanlab.plans.jobs import LoanRun, keyed_train_test, labelled_for_classification
+from loanlab.plans.jobs import LoanRun
 from loanlab.plans.reports import EXACT_MEDIAN_AMOUNT_SQL, KEYED_TRAIN_TEST_SPLIT_SQL
 
 
-def _fit_cached(fit, train: DataFrame, label: str):
-    """Fit with the training rows cached for the iterations, then release them."""
-    train = train.persist()
-    try:
-        return fit(train, label)
-    finally:
-        train.unpersist()
-
-
 def _regression_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ready = LoanRun.open(spark, tables_dir).model_ready()
-    label = preset.REGRESSION_LABEL
-    train, test = keyed_train_test(ready.select(preset.LOAN_KEY, label, "features"))
-    model = _fit_cached(models.REGRESSORS[name], train, label)
-    return models.score_regression(model, test, [preset.LOAN_KEY, label])
+    run = LoanRun.open(spark, tables_dir)
+    _, test = run.split_for("model_ready", "regression")
+    model = run.trained("model_ready", "regression", name)
+    return models.score_regression(model, test, [preset.LOAN_KEY, preset.REGRESSION_LABEL])
 
 
 def _classifier_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ready = LoanRun.open(spark, tables_dir).model_ready()
-    labelled = labelled_for_classification(ready.select(preset.LOAN_KEY, preset.REGRESSION_LABEL, "features"))
-    train, test = keyed_train_test(labelled)
-    model = _fit_cached(models.CLASSIFIERS[name], train, preset.CLASS_LABEL)
+    run = LoanRun.open(spark, tables_dir)
+    _, test = run.split_for("model_ready", "classification")
+    model = run.trained("model_ready", "classification", name)
     return models.class_one_score(model, test, [preset.LOAN_KEY, preset.CLASS_LABEL])
 
 

@@ -168,6 +168,21 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
         return version
 
+    def _mark_committed(self, folder: str) -> None:
+        fs, p = self._fs(f"{folder}/_COMMITTED")
+        fs.create(p, False).close()
+
+    def save(self, name: str, writable, tag: str) -> str:
+        """Save an MLlib writable (a model or pipeline) as a new version; return its path.
+
+        A ``_COMMITTED`` marker written after the save makes it visible, so a
+        save cut short is never loaded.
+        """
+        path = f"{self.path(name)}/{new_version_name(tag)}"
+        writable.write().save(path)
+        self._mark_committed(path)
+        return path
+
     def materialize(self, name: str, build, tag: str) -> DataFrame:
         """Read the committed version of ``name`` tagged ``tag``, writing it first if missing.
 

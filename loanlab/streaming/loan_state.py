@@ -1,44 +1,33 @@
-"""Per-loan streaming state, its changelog table, and status totals by deltas.
+"""The per-loan status table of the change feed, and status totals by deltas.
 
-The state of a loan is its current change (greatest event time, then
-update id) and its number of changes. A small stateful operator keyed by
-loan (``applyInPandasWithState``) folds each micro-batch of a loan's new
-changes into that state and emits the new state together with the status
-it replaces. That extra field lets every downstream write grow with the
-batch, not with the number of loans:
+The streaming aggregate (``updates.current_status``) emits, per micro-batch,
+the new state of every loan that changed. Writes grow with the batch, not
+with the number of loans:
 
 - ``loan_status_changes`` gets one version per batch holding only the loans
   that changed; the current table is the latest row per loan over the last
   compacted base (``loan_status_base``) and the changes after it. A base is
   written every ``COMPACT_EVERY`` batches, so reads stay bounded.
-- ``loan_status_totals`` is the previous totals plus one per new status and
-  minus one per replaced status.
+- ``loan_status_totals`` is the previous totals, plus one per new status of
+  a changed loan, minus one per status it had before. Those earlier
+  statuses come from the stored view restricted to the batch's loan ids by
+  a semi-join, so the base is scanned in its narrow columns but never
+  shuffled.
 
 Each write is tagged with its batch id and skipped when already committed,
-so a replayed batch changes nothing.
+and a replayed batch sees the view as of the batch before it, so replays
+change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanlab.sources.tables import TableStore
 
 COMPACT_EVERY = 16
 
-STATE_SCHEMA = (
-    "event_time timestamp, update_id bigint, status string, funded_amount double, "
-    "num_lenders_total bigint, changes bigint"
-)
-OUTPUT_SCHEMA = (
-    "loan_id bigint, status string, funded_amount double, num_lenders_total bigint, "
-    "last_event_time timestamp, changes bigint, previous_status string, had_previous boolean"
-)
 STATUS_COLUMNS = ["loan_id", "status", "funded_amount", "num_lenders_total", "last_event_time", "changes"]
 
 CHANGES = "loan_status_changes"
@@ -46,55 +35,6 @@ BASE = "loan_status_base"
 TOTALS = "loan_status_totals"
 
 
-def _missing(value) -> bool:
-    return value is None or (not isinstance(value, str) and pd.isna(value))
-
-
-def _normalise(status):
-    """Status trimmed of spaces and lower-cased; missing stays None."""
-    return None if _missing(status) else str(status).strip(" ").lower()
-
-
-def advance_loan(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a loan's new distinct changes into its state; emit new and replaced status."""
-    existed = state.exists
-    best = state.get if existed else None
-    count = int(best[5]) if existed else 0
-    previous = _normalise(best[2]) if existed else None
-    for pdf in batches:
-        count += len(pdf)
-        top = pdf.sort_values(["event_time", "update_id"]).iloc[-1]
-        candidate = (
-            pd.Timestamp(top["event_time"]).to_pydatetime(),
-            int(top["update_id"]),
-            None if _missing(top["status"]) else top["status"],
-            None if _missing(top["funded_amount"]) else float(top["funded_amount"]),
-            None if _missing(top["num_lenders_total"]) else int(top["num_lenders_total"]),
-        )
-        if best is None or (pd.Timestamp(candidate[0]), candidate[1]) > (pd.Timestamp(best[0]), int(best[1])):
-            best = candidate
-    state.update((best[0], best[1], best[2], best[3], best[4], count))
-    yield pd.DataFrame(
-        {
-            "loan_id": [key[0]],
-            "status": [_normalise(best[2])],
-            "funded_amount": [best[3]],
-            "num_lenders_total": pd.array([best[4]], dtype="Int64"),
-            "last_event_time": [pd.Timestamp(best[0])],
-            "changes": [count],
-            "previous_status": [previous],
-            "had_previous": [existed],
-        }
-    )
-
-
-def loan_transitions(changes: DataFrame) -> DataFrame:
-    """Streaming rows of changed loans: new state plus the replaced status."""
-    return changes.groupBy("loan_id").applyInPandasWithState(
-        advance_loan, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 # Tables --------------------------------------------------------------------------
 
 
@@ -102,11 +42,14 @@ def _batch_of(version: str) -> int:
     return int(version[1:].split("-", 1)[0])
 
 
-def current_status_table(store: TableStore, up_to_batch: int | None = None) -> DataFrame | None:
+def current_status_table(
+    store: TableStore, up_to_batch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame | None:
     """Latest row per loan over the newest base and the change versions after it.
 
-    ``up_to_batch`` limits the view to batches up to that id. None when
-    nothing has been written yet.
+    ``up_to_batch`` limits the view to batches up to that id; ``keys`` (a
+    one-column ``loan_id`` DataFrame) limits it to those loans before any
+    shuffle. None when nothing has been written yet.
     """
     bases = [v for v in store.committed_versions(BASE) if up_to_batch is None or _batch_of(v) <= up_to_batch]
     base = bases[-1] if bases else None
@@ -125,6 +68,8 @@ def current_status_table(store: TableStore, up_to_batch: int | None = None) -> D
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
+    if keys is not None:
+        rows = rows.join(keys, ["loan_id"], "left_semi")
     latest = rows.groupBy("loan_id").agg(F.max_by(F.struct(*STATUS_COLUMNS[1:]), F.col("batch_id")).alias("s"))
     return latest.select("loan_id", *[F.col(f"s.{c}").alias(c) for c in STATUS_COLUMNS[1:]])
 
@@ -135,27 +80,27 @@ def _previous_totals(store: TableStore, batch_id: int) -> DataFrame | None:
 
 
 def write_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Record one micro-batch of loan transitions: changes, totals, and a base when due."""
+    """Record one micro-batch of changed loans: changes, totals, and a base when due.
+
+    The totals read the batch back from its committed changes version, so
+    the micro-batch itself is computed once.
+    """
     tag = f"b{batch_id}"
     stamp = f"{batch_id:015d}"
-    batch = batch.persist()
-    try:
-        if not store.exists(CHANGES, tag):
-            rows = batch.select(*STATUS_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            store.write(CHANGES, rows, tag=tag, stamp=stamp)
-        if not store.exists(TOTALS, tag):
-            plus = batch.select("status", F.lit(1).cast("bigint").alias("loans"))
-            minus = batch.where("had_previous").select(
-                F.col("previous_status").alias("status"), F.lit(-1).cast("bigint").alias("loans")
-            )
-            deltas = plus.unionByName(minus)
-            previous = _previous_totals(store, batch_id)
-            if previous is not None:
-                deltas = previous.unionByName(deltas)
-            totals = deltas.groupBy("status").agg(F.sum("loans").cast("bigint").alias("loans"))
-            store.write(TOTALS, totals.where(F.col("loans") > 0), tag=tag, stamp=stamp)
-    finally:
-        batch.unpersist()
+    if not store.exists(CHANGES, tag):
+        rows = batch.select(*STATUS_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        store.write(CHANGES, rows, tag=tag, stamp=stamp)
+    if not store.exists(TOTALS, tag):
+        changed = store.read(CHANGES, store.latest_version(CHANGES, tag))
+        deltas = changed.select("status", F.lit(1).cast("bigint").alias("loans"))
+        before = current_status_table(store, batch_id - 1, changed.select("loan_id"))
+        if before is not None:
+            deltas = deltas.unionByName(before.select("status", F.lit(-1).cast("bigint").alias("loans")))
+        previous = _previous_totals(store, batch_id)
+        if previous is not None:
+            deltas = previous.unionByName(deltas)
+        totals = deltas.groupBy("status").agg(F.sum("loans").cast("bigint").alias("loans"))
+        store.write(TOTALS, totals.where(F.col("loans") > 0), tag=tag, stamp=stamp)
     if (batch_id + 1) % COMPACT_EVERY == 0 and not store.exists(BASE, tag):
         view = current_status_table(store, batch_id)
         store.write(BASE, view.withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag=tag, stamp=stamp)

@@ -39,6 +39,13 @@ UPDATE_SCHEMA = StructType(
 )
 
 
+# Columns of the per-loan status table.
+STATUS_SCHEMA = (
+    "loan_id bigint, status string, funded_amount double, num_lenders_total bigint, "
+    "last_event_time timestamp, changes bigint"
+)
+
+
 def read_update_feed(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -162,12 +169,12 @@ def run_status_stream(feed: DataFrame, outputs: StreamOutputs) -> None:
     current status per loan.
     """
     store = outputs.store
-    transitions = loan_state.loan_transitions(distinct_changes(feed))
+    changed = current_status(distinct_changes(feed))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         loan_state.write_batch(store, batch, batch_id)
 
-    run_until_caught_up(transitions.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("loan_status"))
+    run_until_caught_up(changed.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("loan_status"))
 
 
 def loan_status_table(outputs: StreamOutputs) -> DataFrame:
@@ -175,7 +182,7 @@ def loan_status_table(outputs: StreamOutputs) -> DataFrame:
     table = loan_state.current_status_table(outputs.store)
     if table is None:
         spark = outputs.store.spark
-        return spark.createDataFrame([], loan_state.OUTPUT_SCHEMA).select(*loan_state.STATUS_COLUMNS)
+        return spark.createDataFrame([], STATUS_SCHEMA)
     return table
 
 

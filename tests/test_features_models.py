@@ -110,11 +110,22 @@ def test_classifiers_rank_and_stay_monotone(spark, name):
     assert all(a.prediction <= b.prediction for a, b in zip(ordered, ordered[1:]) if a.score < b.score)
 
 
-def test_model_queries_are_repeatable(spark):
+def test_refits_are_repeatable(spark):
+    run = jobs.LoanRun.open(spark, tables_dir("sf0.01"))
+    train, test = run.split_for("joined_model_ready", "regression")
+    first = models.fit_forest_regressor(train, "loan_amount").transform(test).select("loan_id", "prediction")
+    again = models.fit_forest_regressor(train, "loan_amount").transform(test).select("loan_id", "prediction")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_model_queries_agree_with_comparison(spark):
     folder = tables_dir("sf0.01")
-    first = sorted(map(tuple, modelling.forest_amount_model(spark, folder).collect()))
-    again = sorted(map(tuple, modelling.forest_amount_model(spark, folder).collect()))
-    assert first == again
+    preds = modelling.linear_amount_model(spark, folder)
+    errors = evaluation.regression_errors(preds, "loan_amount").first()
+    compared = {r.model: r for r in jobs.regression_comparison_job(spark, folder).collect()}
+    assert errors.n == compared["linear_regression"].n_test
+    if errors.n:
+        assert math.isclose(errors.rmse, compared["linear_regression"].rmse, rel_tol=1e-9)
 
 
 def test_leakage_free_inputs_use_train_only(spark):
