@@ -20,17 +20,32 @@ from loanlab.plans.reports import EXACT_MEDIAN_AMOUNT_SQL, KEYED_TRAIN_TEST_SPLI
 
 
 def _regression_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Test rows with the model's prediction; NULL predictions when nothing trains."""
     run = LoanRun.open(spark, tables_dir)
-    _, test = run.split_for("model_ready", "regression")
+    train, test = run.split_for("model_ready", "regression")
+    keep = [preset.LOAN_KEY, preset.REGRESSION_LABEL]
+    if train.isEmpty():
+        return test.select(*keep, F.lit(None).cast("double").alias("prediction"))
     model = run.trained("model_ready", "regression", name)
-    return models.score_regression(model, test, [preset.LOAN_KEY, preset.REGRESSION_LABEL])
+    return models.score_regression(model, test, keep)
 
 
 def _classifier_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Test rows with the model's class and class-1 score.
+
+    When the training rows hold a single class no model can separate the
+    classes: every test row gets that class (0 without training rows) and a
+    score of 0.
+    """
     run = LoanRun.open(spark, tables_dir)
-    _, test = run.split_for("model_ready", "classification")
+    train, test = run.split_for("model_ready", "classification")
+    keep = [preset.LOAN_KEY, preset.CLASS_LABEL]
+    positives, negatives = evaluation.class_counts(train, preset.CLASS_LABEL)
+    if positives == 0 or negatives == 0:
+        only = 1.0 if positives else 0.0
+        return test.select(*keep, F.lit(only).alias("prediction"), F.lit(0.0).alias("score"))
     model = run.trained("model_ready", "classification", name)
-    return models.class_one_score(model, test, [preset.LOAN_KEY, preset.CLASS_LABEL])
+    return models.class_one_score(model, test, keep)
 
 
 def linear_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:

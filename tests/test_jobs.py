@@ -37,6 +37,16 @@ def test_full_run_resumes_without_rework(spark, scratch_dir):
     assert _versions(run.store) == before
 
 
+def test_model_queries_on_tiny_sample(spark):
+    from loanlab.plans import modelling
+
+    folder = tables_dir("sf0.001")
+    for query in (modelling.forest_above_median_model, modelling.naive_bayes_above_median_model,
+                  modelling.linear_svm_above_median_model, modelling.linear_amount_model):
+        rows = query(spark, folder).collect()
+        assert all(r.prediction is None or r.prediction == r.prediction for r in rows)
+
+
 def test_stage_outputs_are_written(spark):
     folder = tables_dir("sf0.001")
     clean = jobs.clean_loans_job(spark, folder)
