@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from loanlab.operators.cleaning import columns_of_type, drop_columns
 from loanlab.plans import preset
@@ -79,6 +80,19 @@ def model_ready_columns(df: DataFrame, categories: Sequence[str]) -> list[str]:
     )
 
 
+def empty_model_ready(rows: DataFrame, categories: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """A model-ready table with no rows, for input with nothing to fit on.
+
+    MLlib's one-hot encoder cannot be fitted without labels; with no rows
+    there is nothing to encode, and this gives the same columns and types.
+    """
+    fields = [rows.schema[c] for c in list(keep) + [c for c in drop_columns(rows, preset.NON_FEATURE_COLUMNS).columns]]
+    fields += [StructField(f"{c}_index", DoubleType()) for c in categories]
+    fields += [StructField(f"{c}_encoded", VectorUDT()) for c in categories]
+    fields.append(StructField("features", VectorUDT()))
+    return rows.sparkSession.createDataFrame([], StructType(fields))
+
+
 def vocabulary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Label-to-index table of each category column, as the indexer numbers it.
 

@@ -101,6 +101,8 @@ class LoanRun:
 
     def _encode(self, rows: DataFrame, name: str) -> DataFrame:
         categories = feat.category_columns(rows)
+        if rows.isEmpty():
+            return feat.empty_model_ready(rows, categories, [preset.LOAN_KEY])
         model = feat.fit_encoding(rows, categories)
         self.store.save(name + "_encoding", model, self.tag)
         encoded = model.transform(rows)

@@ -111,6 +111,15 @@ def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
     run = LoanRun.open(spark, tables_dir)
     split = lp.keyed_split(run.joined())
     train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        # No training rows: every vocabulary is empty, so every block has width 0.
+        return split.select(
+            preset.LOAN_KEY,
+            "split",
+            preset.REGRESSION_LABEL,
+            F.lit(0).cast("int").alias(preset.CLASS_LABEL),
+            F.array().cast("array<double>").alias("features"),
+        )
     categories = feat.category_columns(split.drop("split"))
     encoding = feat.fit_encoding(train, categories)
     median = aggregates.exact_lower_quantile(train, preset.REGRESSION_LABEL, 0.5, "__m")

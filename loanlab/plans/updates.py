@@ -76,7 +76,7 @@ def funded_per_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funding changes and amount per event-time hour, late changes dropped."""
     outputs = _outputs(spark, tables_dir)
     su.run_funded_per_hour_stream(_feed(spark, tables_dir), outputs)
-    return outputs.store.read("funded_per_hour")
+    return su.funded_per_hour_table(outputs)
 
 
 def dedup_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,6 +157,12 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.path(name)}/{version}")
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The newest committed version of ``name``, or no rows of ``schema`` before the first write."""
+        if self.latest_version(name) is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read(name)
+
     def write(self, name: str, df: DataFrame, tag: str = "0", stamp: str | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and return the version.
 

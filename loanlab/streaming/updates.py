@@ -188,10 +188,16 @@ def loan_status_table(outputs: StreamOutputs) -> DataFrame:
 
 def status_totals_table(outputs: StreamOutputs) -> DataFrame:
     """Loans per current status, as of the last processed micro-batch."""
-    store = outputs.store
-    if not store.exists(loan_state.TOTALS):
-        return store.spark.createDataFrame([], "status string, loans bigint")
-    return store.read(loan_state.TOTALS)
+    return outputs.store.read_or_empty(loan_state.TOTALS, "status string, loans bigint")
+
+
+# Columns of the hourly funding table.
+FUNDED_PER_HOUR_SCHEMA = "window_start timestamp, window_end timestamp, funded_changes bigint, funded_amount double"
+
+
+def funded_per_hour_table(outputs: StreamOutputs) -> DataFrame:
+    """Funding changes and amount per event-time hour, as of the last micro-batch."""
+    return outputs.store.read_or_empty("funded_per_hour", FUNDED_PER_HOUR_SCHEMA)
 
 
 def run_funded_per_hour_stream(

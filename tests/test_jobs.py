@@ -118,3 +118,23 @@ def test_apply_updates_changes_only_known_loans(spark):
     assert got == [(1, "refunded", 3), (1, "refunded", 4), (2, "funded", 5), (3, "funded", 6)]
     again = sorted(tuple(r) for r in updates.apply_status_updates(updates.apply_status_updates(clean, status), status).collect())
     assert again == got
+
+
+def test_empty_tables(spark, scratch_dir):
+    from loanlab.plans import modelling, reports
+
+    folder = os.path.join(scratch_dir, "empty")
+    for name in ("loans", "loan_lenders", "loan_updates", "loan_csv_lines"):
+        source = spark.read.parquet(os.path.join(tables_dir("sf0.001"), f"{name}.parquet"))
+        source.limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    stages = {r.stage: r.output_rows for r in jobs.full_analysis_run(spark, folder).collect()}
+    assert stages == {"clean": 0, "explore": 0, "features": 0, "regression": 3, "classification": 5}
+    assert all(r.rmse is None for r in jobs.regression_comparison_job(spark, folder).collect())
+    assert all(r.auc is None for r in jobs.classification_comparison_job(spark, folder).collect())
+    assert reports.mean_lenders_joined(spark, folder).first()["avg_lenders"] is None
+    assert reports.exact_median_amount(spark, folder).first()["median"] is None
+    assert modelling.sector_mean_baseline_errors(spark, folder).first()["rmse"] is None
+    assert modelling.leakage_free_model_inputs(spark, folder).count() == 0
+    assert updates.funded_per_hour_stream(spark, folder).count() == 0
+    assert updates.loan_status_totals_stream(spark, folder).count() == 0
+    assert ingest.ingest_loan_csv_job(spark, folder).count() == 0

@@ -84,7 +84,7 @@ def test_feed_in_two_parts_with_restart(spark, scratch_dir):
         expected_totals[status] = expected_totals.get(status, 0) + 1
     assert totals == expected_totals
 
-    hours = {r.window_start: (r.funded_changes, r.funded_amount) for r in outputs.store.read("funded_per_hour").collect()}
+    hours = {r.window_start: (r.funded_changes, r.funded_amount) for r in su.funded_per_hour_table(outputs).collect()}
     want_hours = _brute_force_hours(rows)
     assert set(hours) == set(want_hours)
     for k, (n, total) in want_hours.items():
