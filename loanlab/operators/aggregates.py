@@ -51,18 +51,17 @@ def group_min_avg_max(df: DataFrame, key: str, col: str, prefix: str) -> DataFra
     )
 
 
-def approx_quantiles(
-    df: DataFrame, col: str, probs: Sequence[float], relative_error: float
-) -> Column:
-    """Aggregate expression of approximate quantiles of ``col``.
-
-    The result is an array of values that occur in the input, never
-    interpolated. Each task keeps a Greenwald-Khanna summary of about
-    ``1 / relative_error`` entries, so memory does not grow with the data.
-    NaN is left out by the caller.
+def approx_quantiles(col: str, probs: float | Sequence[float], relative_error: float) -> Column:
+    """Aggregate expression of approximate quantiles of ``col``, NaN left out.
+
+    The result (an array when ``probs`` is a list) holds values that occur
+    in the input, never interpolated. Each task keeps a Greenwald-Khanna
+    summary of about ``1 / relative_error`` entries, so memory does not
+    grow with the data, and a hot group is summarised like any other.
     """
     accuracy = max(1, int(round(1.0 / relative_error)))
-    return F.percentile_approx(F.col(col), list(probs), accuracy)
+    value = F.when(~F.isnan(F.col(col)), F.col(col))
+    return F.percentile_approx(value, list(probs) if not isinstance(probs, float) else probs, accuracy)
 
 
 def approx_quantile_value(df: DataFrame, col: str, prob: float, relative_error: float, name: str) -> DataFrame:
@@ -70,9 +69,7 @@ def approx_quantile_value(df: DataFrame, col: str, prob: float, relative_error:
 
     NULL and NaN values are skipped.
     """
-    clean = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    return clean.agg(F.percentile_approx(F.col(col), F.lit(prob), accuracy).cast("double").alias(name))
+    return df.agg(approx_quantiles(col, float(prob), relative_error).cast("double").alias(name))
 
 
 def exact_lower_quantile(df: DataFrame, col: str, prob: float, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from loanlab.operators import cleaning, evaluation, models
 from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
-from loanlab.sources.sinks import export_csv, new_export_folder
+from loanlab.sources.sinks import export_csv, new_export_folder, read_csv
 from loanlab.sources.tables import TableStore, input_fingerprint, read_table
 
 RAW_TABLES = ["loans", "loan_lenders"]
@@ -303,7 +303,7 @@ def export_reports(spark: SparkSession, reports: dict[str, DataFrame], base: str
     for name, report in reports.items():
         path = f"{folder}/{name}"
         export_csv(report, path)
-        counts.append((name, spark.read.option("header", True).csv(path).count()))
+        counts.append((name, read_csv(spark, path, infer_types=False).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.functions.columns import trim_spaces
+from loanlab.functions.columns import flag_above, trim_spaces
 from loanlab.operators import aggregates, cleaning, joins, sampling
 from loanlab.plans import preset
 
@@ -66,11 +66,6 @@ def lender_join(cohort: DataFrame, lenders: DataFrame) -> DataFrame:
     return joined.select(preset.LOAN_KEY, "lenders", *others)
 
 
-def joined_from_raw(loans: DataFrame, lenders: DataFrame) -> DataFrame:
-    """JOINED straight from the raw tables."""
-    return lender_join(usd_cohort(clean_loans(loans)), lenders)
-
-
 def keyed_loan_sample(joined: DataFrame) -> DataFrame:
     """SAMPLE: JOINED rows of the loan ids in a keyed 1% draw."""
     return sampling.keyed_sample(joined, preset.LOAN_KEY, preset.SAMPLE_FRACTION, preset.SAMPLE_SEED)
@@ -137,9 +132,7 @@ def amount_quartiles_by_country(clean: DataFrame, relative_error: float = preset
     tasks, so a country holding a large share of loans is summarised in
     bounded memory instead of being sorted in one task.
     """
-    valid_amount = F.col("loan_amount").isNotNull() & ~F.isnan("loan_amount")
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    q = F.percentile_approx(F.when(valid_amount, F.col("loan_amount")), [0.25, 0.5, 0.75], accuracy)
+    q = aggregates.approx_quantiles("loan_amount", [0.25, 0.5, 0.75], relative_error)
     stats = clean.groupBy("country_code").agg(F.count(F.lit(1)).alias("loans"), q.alias("q"))
     return stats.select(
         "country_code",
@@ -184,8 +177,7 @@ def with_above_median_label(
     """
     median = approx_median_amount(df, relative_error).select(F.col("median").alias("__median"))
     labelled = df.crossJoin(F.broadcast(median))
-    flag = F.when(F.col("loan_amount") > F.col("__median"), F.lit(1)).otherwise(F.lit(0)).cast("int")
-    return labelled.withColumn(label, flag).drop("__median")
+    return labelled.withColumn(label, flag_above("loan_amount", F.col("__median"))).drop("__median")
 
 
 def conflicting_versions(loans: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.functions.columns import flag_above
 from loanlab.operators import aggregates, evaluation, models, sampling
 from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
@@ -124,7 +125,7 @@ def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
     encoding = feat.fit_encoding(train, categories)
     median = aggregates.exact_lower_quantile(train, preset.REGRESSION_LABEL, 0.5, "__m")
     labelled = encoding.transform(split).crossJoin(F.broadcast(median))
-    label = F.when(F.col(preset.REGRESSION_LABEL) > F.col("__m"), F.lit(1)).otherwise(F.lit(0)).cast("int")
+    label = flag_above(preset.REGRESSION_LABEL, F.col("__m"))
     out = labelled.select(
         preset.LOAN_KEY, "split", preset.REGRESSION_LABEL, label.alias(preset.CLASS_LABEL), "features"
     )
@@ -180,7 +181,7 @@ FROM p
 def sector_rate_scores(split: DataFrame, median: DataFrame) -> DataFrame:
     """Test rows with ``label`` (above the median) and ``score`` (their sector's train rate)."""
     labelled = split.crossJoin(F.broadcast(median.select(F.col("median").alias("__m")))).withColumn(
-        "label", F.when(F.col(preset.REGRESSION_LABEL) > F.col("__m"), F.lit(1)).otherwise(F.lit(0))
+        "label", flag_above(preset.REGRESSION_LABEL, F.col("__m"))
     )
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")

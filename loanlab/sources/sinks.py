@@ -16,14 +16,19 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
-    """Read CSV with a header, using ``schema`` when given instead of inference."""
+def read_csv(spark: SparkSession, path: str, schema=None, infer_types: bool = True, **options) -> DataFrame:
+    """Read CSV with a header.
+
+    A given ``schema`` is used as declared; without one, types are inferred
+    (an extra pass over the files) unless ``infer_types`` is False, which
+    reads every column as text.
+    """
     reader = spark.read.option("header", True).option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    return reader.option("inferSchema", infer_types).csv(path)
 
 
 def new_export_folder(base: str) -> str:

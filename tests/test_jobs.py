@@ -138,3 +138,15 @@ def test_empty_tables(spark, scratch_dir):
     assert updates.funded_per_hour_stream(spark, folder).count() == 0
     assert updates.loan_status_totals_stream(spark, folder).count() == 0
     assert ingest.ingest_loan_csv_job(spark, folder).count() == 0
+
+
+def test_csv_export_reads_back_same_rows(spark, scratch_dir):
+    from loanlab.sources.sinks import export_csv, read_csv
+
+    # Made-up report rows with a comma, a quote and a NULL.
+    rows = [("a,b", 1.5, 2), ('say "hi"', None, 3), ("plain", 0.25, None)]
+    df = spark.createDataFrame(rows, "name string, value double, n bigint")
+    path = os.path.join(scratch_dir, "export")
+    export_csv(df, path)
+    back = read_csv(spark, path, schema="name string, value double, n bigint")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

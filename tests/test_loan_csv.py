@@ -8,7 +8,6 @@ import re
 
 import pytest
 from conftest import tables_dir
-from pyspark.sql import functions as F
 
 from loanlab.sources import loan_csv
 
