@@ -37,20 +37,6 @@ def top_values(df: DataFrame, key: str | Column, k: int, name: str | None = None
     return top_k(counts, [F.col("count").desc(), F.col(name).asc()], k)
 
 
-def global_mean(df: DataFrame, col: str, name: str) -> DataFrame:
-    """One row with the mean of ``col``; NULL on empty input."""
-    return df.agg(F.avg(F.col(col)).cast("double").alias(name))
-
-
-def group_min_avg_max(df: DataFrame, key: str, col: str, prefix: str) -> DataFrame:
-    """Per ``key``: ``min_<prefix>``, ``avg_<prefix>`` and ``max_<prefix>`` of ``col``."""
-    return df.groupBy(key).agg(
-        F.min(col).cast("double").alias(f"min_{prefix}"),
-        F.avg(col).cast("double").alias(f"avg_{prefix}"),
-        F.max(col).cast("double").alias(f"max_{prefix}"),
-    )
-
-
 def approx_quantiles(col: str, probs: float | Sequence[float], relative_error: float) -> Column:
     """Aggregate expression of approximate quantiles of ``col``, NaN left out.
 

@@ -79,6 +79,18 @@ def filter_equals(df: DataFrame, col: str, value: object) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
+def filter_all(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
+    """Keep rows where every predicate is true; a NULL predicate rejects the row.
+
+    The conjunction stays a plain ``AND`` chain, so the optimizer can split
+    it and push each part to the scan.
+    """
+    rows = df
+    for predicate in predicates:
+        rows = rows.where(predicate)
+    return rows
+
+
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row holding, per column, how many rows are NULL there.
 

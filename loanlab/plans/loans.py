@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.columns import flag_above, trim_spaces
 from loanlab.operators import aggregates, cleaning, joins, sampling
 from loanlab.plans import preset
+from loanlab.sources.tables import sql_over
 
 
 def project_loans(loans: DataFrame) -> DataFrame:
@@ -55,8 +56,10 @@ def clean_loans(loans: DataFrame) -> DataFrame:
 
 def usd_cohort(clean: DataFrame) -> DataFrame:
     """COHORT: exact 'USD' currency and a funded or expired status."""
-    rows = cleaning.filter_equals(clean, "currency", preset.COHORT_CURRENCY)
-    return cleaning.filter_in(rows, "status", preset.COHORT_STATUSES)
+    return cleaning.filter_all(
+        clean,
+        [F.col("currency") == F.lit(preset.COHORT_CURRENCY), F.col("status").isin(preset.COHORT_STATUSES)],
+    )
 
 
 def lender_join(cohort: DataFrame, lenders: DataFrame) -> DataFrame:
@@ -101,12 +104,21 @@ def top_cohort_countries(cohort: DataFrame, k: int = preset.TOP_COUNTRIES) -> Da
 
 def mean_lenders(joined: DataFrame) -> DataFrame:
     """Mean ``num_lenders_total`` over JOINED rows, as ``avg_lenders``."""
-    return aggregates.global_mean(joined, "num_lenders_total", "avg_lenders")
+    query = "SELECT CAST(avg(num_lenders_total) AS DOUBLE) AS avg_lenders FROM {joined}"
+    return sql_over(joined.sparkSession, query, joined=joined)
 
 
 def country_amount_stats(joined: DataFrame) -> DataFrame:
     """min/avg/max loan amount per country code over JOINED rows."""
-    return aggregates.group_min_avg_max(joined, "country_code", "loan_amount", "loan")
+    query = """
+        SELECT country_code,
+               CAST(min(loan_amount) AS DOUBLE) AS min_loan,
+               CAST(avg(loan_amount) AS DOUBLE) AS avg_loan,
+               CAST(max(loan_amount) AS DOUBLE) AS max_loan
+        FROM {joined}
+        GROUP BY country_code
+    """
+    return sql_over(joined.sparkSession, query, joined=joined)
 
 
 def top_countries_by_mean_amount(joined: DataFrame, k: int = preset.TOP_COUNTRIES_BY_MEAN) -> DataFrame:

@@ -41,6 +41,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL in which ``{name}`` refers to the DataFrame passed as ``name``.
+
+    Uses Spark's parameterised ``spark.sql``, so no session-wide view is
+    registered and the DataFrames' plans are inlined for the optimizer.
+    """
+    return spark.sql(query, **tables)
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     return value or None
