@@ -58,9 +58,19 @@ def read_update_feed(
     return reader.parquet(folder)
 
 
-def distinct_changes(feed: DataFrame) -> DataFrame:
-    """Each change once: rows with a repeated ``update_id`` are dropped."""
-    return feed.dropDuplicates(["update_id"])
+def distinct_changes(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Each change once: rows with a repeated ``update_id`` are dropped.
+
+    By default every id is remembered for good, which is exact whatever the
+    redelivery delay; the state grows with the number of changes, so use a
+    disk-backed state store (RocksDB) at scale. With ``redelivery_horizon``
+    (e.g. ``"7 days"``) an id is forgotten once the ingest-time watermark
+    passes it by that much (``dropDuplicatesWithinWatermark``), which bounds
+    the state; a copy redelivered later than that would count again.
+    """
+    if redelivery_horizon is None:
+        return feed.dropDuplicates(["update_id"])
+    return feed.withWatermark("ingest_time", redelivery_horizon).dropDuplicatesWithinWatermark(["update_id"])
 
 
 def normalised_status(col: str = "status"):
@@ -162,14 +172,14 @@ def run_until_caught_up(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_status_stream(feed: DataFrame, outputs: StreamOutputs) -> None:
+def run_status_stream(feed: DataFrame, outputs: StreamOutputs, redelivery_horizon: str | None = None) -> None:
     """Keep the per-loan status changelog and the status totals up to date.
 
     See ``loan_state`` for the tables; ``loan_status_table`` reads the
     current status per loan.
     """
     store = outputs.store
-    changed = current_status(distinct_changes(feed))
+    changed = current_status(distinct_changes(feed, redelivery_horizon))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         loan_state.write_batch(store, batch, batch_id)
@@ -201,7 +211,10 @@ def funded_per_hour_table(outputs: StreamOutputs) -> DataFrame:
 
 
 def run_funded_per_hour_stream(
-    feed: DataFrame, outputs: StreamOutputs, late_after_seconds: int = preset.LATE_AFTER_SECONDS
+    feed: DataFrame,
+    outputs: StreamOutputs,
+    late_after_seconds: int = preset.LATE_AFTER_SECONDS,
+    redelivery_horizon: str | None = None,
 ) -> None:
     """Keep ``funded_per_hour`` up to date; windows past the watermark leave the state.
 
@@ -211,7 +224,7 @@ def run_funded_per_hour_stream(
     happen.
     """
     store = outputs.store
-    counted = counted_funding(distinct_changes(feed), late_after_seconds)
+    counted = counted_funding(distinct_changes(feed, redelivery_horizon), late_after_seconds)
     hourly = funded_per_hour(counted.withWatermark("event_time", f"{late_after_seconds + 1} seconds"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -220,13 +233,13 @@ def run_funded_per_hour_stream(
     run_until_caught_up(hourly.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("funded_per_hour"))
 
 
-def run_dedup_stream(feed: DataFrame, outputs: StreamOutputs) -> str:
+def run_dedup_stream(feed: DataFrame, outputs: StreamOutputs, redelivery_horizon: str | None = None) -> str:
     """Append each distinct change once to the ``update_log`` Parquet table; return its path.
 
     The file sink records committed files in its own log, so a restarted
     query writes no change twice and readers see only committed files.
     """
     path = outputs.store.path("update_log")
-    writer = distinct_changes(feed).writeStream.format("parquet").option("path", path).outputMode("append")
+    writer = distinct_changes(feed, redelivery_horizon).writeStream.format("parquet").option("path", path).outputMode("append")
     run_until_caught_up(writer, outputs.checkpoint("update_log"))
     return path

@@ -118,3 +118,14 @@ def test_many_batches_with_compaction(spark, scratch_dir, monkeypatch):
     for status, *_ in want.values():
         expected[status] = expected.get(status, 0) + 1
     assert totals == expected
+
+
+def test_bounded_dedup_matches_exact_when_horizon_covers_redeliveries(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    exact = su.StreamOutputs(TableStore(spark, os.path.join(scratch_dir, "exact")))
+    bounded = su.StreamOutputs(TableStore(spark, os.path.join(scratch_dir, "bounded")))
+    su.run_status_stream(su.read_update_feed(spark, folder, "loan_updates.parquet"), exact)
+    su.run_status_stream(su.read_update_feed(spark, folder, "loan_updates.parquet"), bounded, "3650 days")
+    assert sorted(map(tuple, su.loan_status_table(exact).collect())) == sorted(
+        map(tuple, su.loan_status_table(bounded).collect())
+    )
