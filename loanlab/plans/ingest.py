@@ -31,7 +31,7 @@ def ingest_exports(store: TableStore, lines: DataFrame, tag: str) -> IngestResul
     """Parse export lines, store records, typed rows and quarantine; return them.
 
     The classified records are written once and read back, so the record
-    assembly (two running sums and a grouping) runs once for all outputs.
+    assembly (a chunked window pass and a grouping) runs once for all outputs.
     """
     records = store.materialize(
         "loan_csv_records", lambda: loan_csv.classify_records(loan_csv.assemble_records(lines)), tag
