@@ -31,7 +31,7 @@ from loanlab.sources.tables import TableStore, input_fingerprint, read_table
 
 RAW_TABLES = ["loans", "loan_lenders"]
 
-# Fitted models of this session, by (store root, input tag, table, task, model).
+# Fitted models, by (application, store root, input tag, table, task, model).
 _FITTED: dict[tuple, object] = {}
 
 
@@ -139,7 +139,7 @@ class LoanRun:
         is trained once and its predictions agree everywhere. Fitted models
         are small driver-side objects; ``save_models`` stores them.
         """
-        key = (self.store.root, self.tag, ready, task, name)
+        key = (self.spark.sparkContext.applicationId, self.store.root, self.tag, ready, task, name)
         if key in _FITTED:
             return _FITTED[key]
         fit = models.REGRESSORS[name] if task == "regression" else models.CLASSIFIERS[name]
@@ -157,8 +157,9 @@ class LoanRun:
     def save_models(self, ready: str = "model_ready") -> dict[str, str]:
         """Save every fitted model of ``ready`` under the run's ``models`` folder."""
         paths = {}
-        for (root, tag, kind, task, name), model in _FITTED.items():
-            if root == self.store.root and tag == self.tag and kind == ready:
+        app = self.spark.sparkContext.applicationId
+        for (app_id, root, tag, kind, task, name), model in _FITTED.items():
+            if app_id == app and root == self.store.root and tag == self.tag and kind == ready:
                 paths[f"{task}_{name}"] = self.store.save(f"models/{ready}/{task}_{name}", model, self.tag)
         return paths
 

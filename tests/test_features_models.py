@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
@@ -156,3 +157,20 @@ def test_full_join_comparison_beats_mean(spark):
     base = evaluation.regression_errors(test.withColumn("p", F.lit(mean)), "loan_amount", "p").first()
     for r in jobs.full_join_regression_comparison(spark, folder).collect():
         assert r.rmse >= r.mae >= 0 and r.rmse < base.rmse and r.n_test == base.n
+
+
+def test_saved_encoding_scores_unseen_rows(spark):
+    from pyspark.ml import PipelineModel
+
+    folder = tables_dir("sf0.01")
+    run = jobs.LoanRun.open(spark, folder)
+    sample = run.sample()
+    run.model_ready()
+    saved = run.store.path("model_ready_encoding")
+    versions = sorted(v for v in os.listdir(saved) if v.endswith(run.tag))
+    model = PipelineModel.load(f"{saved}/{versions[-1]}")
+    # A made-up loan whose text values were never seen when fitting.
+    unseen = sample.limit(1).withColumn("status", F.lit("unheard")).withColumn("country_code", F.lit("ZZ"))
+    row = model.transform(unseen).select(vector_to_array("status_encoded").alias("s"),
+                                         vector_to_array("country_code_encoded").alias("c")).first()
+    assert set(row.s) <= {0.0} and set(row.c) <= {0.0}
