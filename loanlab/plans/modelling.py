@@ -17,7 +17,7 @@ from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
 from loanlab.plans.jobs import LoanRun
-from loanlab.plans.reports import EXACT_MEDIAN_AMOUNT_SQL, KEYED_TRAIN_TEST_SPLIT_SQL
+from loanlab.plans.reports import EXACT_MEDIAN_AMOUNT_SQL, KEYED_SAMPLE_SQL, KEYED_TRAIN_TEST_SPLIT_SQL
 
 
 def _regression_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,6 +102,20 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.vocabulary(sample, feat.category_columns(sample))
 
 
+_CATEGORY_COLUMNS = [
+    "status", "sector_name", "country_code", "borrower_genders", "distribution_model", "country_name", "currency",
+]
+CATEGORY_VOCABULARY_SQL = f"""
+WITH s AS ({KEYED_SAMPLE_SQL}),
+pairs AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS label FROM s" for c in _CATEGORY_COLUMNS)}),
+counts AS (SELECT column_name, label, CAST(count(*) AS BIGINT) AS rows FROM pairs
+           WHERE label IS NOT NULL GROUP BY column_name, label)
+SELECT column_name, label, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, label) - 1 AS INTEGER) AS label_index
+FROM counts
+"""
+
+
 def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JOINED rows encoded and labelled with vocabularies and median from train rows only.
 

@@ -72,3 +72,33 @@ def test_clean_from_csv_matches_python_rules(spark, scale):
     got = [tuple(r) for r in ingest.clean_loans_from_csv_job(spark, folder).collect()]
     assert len(got) == len(set(got))
     assert set(got) == rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_file_summary_and_type_check_match_python(spark, scale):
+    from test_loan_csv import TYPES, _converts
+
+    folder = tables_dir(scale)
+    lines = spark.read.parquet(f"{folder}/loan_csv_lines.parquet").collect()
+    parsed = brute_force([(r.file_name, r.line_no, r.line) for r in lines])
+    want = {}
+    for (name, _), (kind, _, _) in parsed.items():
+        counts = want.setdefault(name, {"header": 0, "empty": 0, "valid": 0, "quarantined": 0})
+        counts[kind] += 1
+    physical = {}
+    for r in lines:
+        physical[r.file_name] = physical.get(r.file_name, 0) + 1
+    got = {r.file_name: r for r in ingest.csv_file_summary(spark, folder).collect()}
+    assert set(got) == set(want)
+    for name, counts in want.items():
+        r = got[name]
+        assert (r.physical_lines, r.header_records, r.empty_records, r.valid, r.quarantined) == (
+            physical[name], counts["header"], counts["empty"], counts["valid"], counts["quarantined"])
+
+    data = [f for kind, _, f in parsed.values() if kind in ("valid", "quarantined") and len(f) == len(TYPES)]
+    check = {r.column_name: r for r in ingest.loan_csv_type_check(spark, folder).collect()}
+    for i, name in enumerate(ingest.EXPORT_COLUMNS):
+        r = check[name.upper()]
+        assert r.present
+        assert r.empty_values == sum(1 for f in data if f[i] == "")
+        assert r.bad_values == sum(1 for f in data if f[i] != "" and not _converts(f[i], TYPES[i]))

@@ -174,3 +174,33 @@ def test_saved_encoding_scores_unseen_rows(spark):
     row = model.transform(unseen).select(vector_to_array("status_encoded").alias("s"),
                                          vector_to_array("country_code_encoded").alias("c")).first()
     assert set(row.s) <= {0.0} and set(row.c) <= {0.0}
+
+
+def test_features_follow_the_vocabulary(spark):
+    folder = tables_dir("sf0.01")
+    vocab = {}
+    for r in modelling.category_vocabulary(spark, folder).collect():
+        vocab.setdefault(r.column_name, {})[r.label] = r.label_index
+    columns = ["status", "sector_name", "country_code", "borrower_genders", "distribution_model", "country_name", "currency"]
+    rows = jobs.feature_prep_job(spark, folder).collect()
+    for row in rows:
+        expected = []
+        for c in columns:
+            block = [0.0] * len(vocab[c])
+            index = vocab[c].get(row[c], len(vocab[c]))
+            assert row[f"{c}_index"] == index
+            if index < len(block):
+                block[index] = 1.0
+            assert list(row[f"{c}_encoded"]) == block
+            expected += block
+        assert list(row.features) == expected
+
+
+def test_random_split_is_complete_and_sized(spark):
+    folder = tables_dir("sf0.1")
+    split = modelling.random_train_test_split(spark, folder)
+    n = split.count()
+    train = split.where(F.col("split") == "train").count()
+    assert n == jobs.LoanRun.open(spark, folder).model_ready().count()
+    assert split.where(~F.col("split").isin("train", "test")).count() == 0
+    assert abs(train - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1

@@ -37,6 +37,7 @@ CASES = [
     (reports.cleaning_stage_counts, reports.CLEANING_STAGE_COUNTS_SQL),
     (modelling.sector_mean_baseline_errors, modelling.SECTOR_MEAN_BASELINE_ERRORS_SQL),
     (modelling.sector_rate_baseline_auc, modelling.SECTOR_RATE_BASELINE_AUC_SQL),
+    (modelling.category_vocabulary, modelling.CATEGORY_VOCABULARY_SQL),
     (updates.late_update_report, updates.LATE_UPDATE_REPORT_SQL),
     (updates.orphan_update_report, updates.ORPHAN_UPDATE_REPORT_SQL),
 ]
