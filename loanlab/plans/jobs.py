@@ -3,7 +3,7 @@
 Stages, in order:
 
 1. clean: CLEAN and the lender lists, stored; a NULL audit of CLEAN.
-2. explore: four reports over CLEAN, COHORT and JOINED, and SAMPLE, stored.
+2. explore: JOINED, four reports over CLEAN, COHORT and JOINED, and SAMPLE, stored.
 3. features: the model-ready table (SAMPLE encoded), and the fitted encoding.
 4. regression: three regressors compared on a keyed split.
 5. classification: five classifiers compared on the same split.
@@ -78,7 +78,9 @@ class LoanRun:
         return lp.usd_cohort(self.clean())
 
     def joined(self) -> DataFrame:
-        return lp.lender_join(self.cohort(), self.lenders())
+        """JOINED, stored once: the reports, SAMPLE, the full-join models and the
+        baselines all start from the stored rows instead of redoing the join."""
+        return self._stored("joined", lambda: lp.lender_join(self.cohort(), self.lenders()))
 
     def exploration_reports(self) -> dict[str, DataFrame]:
         return {
