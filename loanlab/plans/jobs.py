@@ -196,9 +196,10 @@ def compare_regressors(run: LoanRun, ready: str) -> DataFrame:
     train = train.persist()
     try:
         n_test = test.count()
+        trainable = not train.isEmpty()
         rows = []
         for name in models.REGRESSORS:
-            if train.isEmpty():
+            if not trainable:
                 rows.append((name, None, None, n_test))
                 continue
             model = run.trained(ready, "regression", name, train)
@@ -250,7 +251,7 @@ def clean_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explore_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the four exploration reports and SAMPLE; return SAMPLE."""
+    """Store JOINED, the four exploration reports and SAMPLE; return SAMPLE."""
     return LoanRun.open(spark, tables_dir).run_explore()
 
 

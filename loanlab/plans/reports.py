@@ -42,7 +42,7 @@ def joined_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lp.lender_join(cohort_table(spark, tables_dir), _lenders(spark, tables_dir))
 
 
-# SQL building blocks for the reference statements below.
+# SQL building blocks for the plain-SQL statements of the same results below.
 _KEPT = ", ".join(preset.KEPT_COLUMNS)
 PROJECTED_DISTINCT_SQL = f"SELECT DISTINCT {_KEPT} FROM loans"
 COMPLETE_LOANS_SQL = f"""
