@@ -204,3 +204,29 @@ def test_random_split_is_complete_and_sized(spark):
     assert n == jobs.LoanRun.open(spark, folder).model_ready().count()
     assert split.where(~F.col("split").isin("train", "test")).count() == 0
     assert abs(train - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1
+
+
+def test_naive_bayes_score_is_closed_form_log_odds(spark):
+    train, test = _toy_training(spark, n=300, seed=11)
+
+    def label(df):
+        return df.withColumn("pretMedian", (F.col("loan_amount") > 250).cast("int"))
+
+    train_rows = label(train).select(vector_to_array("features").alias("x"), "pretMedian").collect()
+    width = len(train_rows[0].x)
+    counts = {c: [0.0] * width for c in (0, 1)}
+    docs = {0: 0, 1: 0}
+    for r in train_rows:
+        docs[r.pretMedian] += 1
+        for j, v in enumerate(r.x):
+            counts[r.pretMedian][j] += v
+
+    def log_joint(c, x):
+        total = sum(counts[c]) + width
+        prior = math.log((docs[c] + 1.0) / (len(train_rows) + 2.0))
+        return prior + sum(v * math.log((counts[c][j] + 1.0) / total) for j, v in enumerate(x))
+
+    model = models.fit_naive_bayes(label(train), "pretMedian")
+    scored = models.class_one_score(model, label(test).withColumn("x", vector_to_array("features")), ["x"]).collect()
+    for r in scored:
+        assert math.isclose(r.score, log_joint(1, r.x) - log_joint(0, r.x), rel_tol=1e-9, abs_tol=1e-9)
