@@ -132,29 +132,39 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def committed_versions(self, name: str) -> list[str]:
-        """Version folder names of ``name`` that hold ``_SUCCESS``, oldest first."""
+    def _version_names(self, name: str) -> list[str]:
+        """All version folder names of ``name``, committed or not, oldest first (one listing)."""
         fs, p = self._fs(self.path(name))
         if not fs.exists(p):
             return []
-        jvm = self.spark.sparkContext._jvm
-        names = []
-        for st in fs.listStatus(p):
-            if not st.isDirectory():
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith("v"))
+
+    def _committed(self, name: str, version: str) -> bool:
+        fs, p = self._fs(f"{self.path(name)}/{version}/_SUCCESS")
+        return fs.exists(p)
+
+    def committed_versions(self, name: str, keep=None) -> list[str]:
+        """Committed version names of ``name``, oldest first.
+
+        ``keep`` (a predicate on the name) filters before the commit check, so
+        only candidate versions cost a file-system call.
+        """
+        return [v for v in self._version_names(name) if (keep is None or keep(v)) and self._committed(name, v)]
+
+    def latest_version(self, name: str, tag: str | None = None, keep=None) -> str | None:
+        """Newest committed version, optionally only with ``tag`` or passing ``keep``.
+
+        Versions are checked newest first, so the usual cost is one listing
+        and one existence check.
+        """
+        for version in reversed(self._version_names(name)):
+            if tag is not None and not version.endswith(f"-{tag}"):
                 continue
-            child = st.getPath()
-            if not child.getName().startswith("v"):
+            if keep is not None and not keep(version):
                 continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                names.append(child.getName())
-        return sorted(names)
-
-    def latest_version(self, name: str, tag: str | None = None) -> str | None:
-        """Newest committed version, optionally only among those with ``tag``."""
-        versions = self.committed_versions(name)
-        if tag is not None:
-            versions = [v for v in versions if v.endswith(f"-{tag}")]
-        return versions[-1] if versions else None
+            if self._committed(name, version):
+                return version
+        return None
 
     def exists(self, name: str, tag: str | None = None) -> bool:
         return self.latest_version(name, tag) is not None

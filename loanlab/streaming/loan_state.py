@@ -51,14 +51,11 @@ def current_status_table(
     one-column ``loan_id`` DataFrame) limits it to those loans before any
     shuffle. None when nothing has been written yet.
     """
-    bases = [v for v in store.committed_versions(BASE) if up_to_batch is None or _batch_of(v) <= up_to_batch]
-    base = bases[-1] if bases else None
+    base = store.latest_version(BASE, keep=lambda v: up_to_batch is None or _batch_of(v) <= up_to_batch)
     start = _batch_of(base) if base else -1
-    changes = [
-        v
-        for v in store.committed_versions(CHANGES)
-        if start < _batch_of(v) and (up_to_batch is None or _batch_of(v) <= up_to_batch)
-    ]
+    changes = store.committed_versions(
+        CHANGES, keep=lambda v: start < _batch_of(v) and (up_to_batch is None or _batch_of(v) <= up_to_batch)
+    )
     parts = []
     if base:
         parts.append(store.read(BASE, base))
@@ -75,8 +72,8 @@ def current_status_table(
 
 
 def _previous_totals(store: TableStore, batch_id: int) -> DataFrame | None:
-    earlier = [v for v in store.committed_versions(TOTALS) if _batch_of(v) < batch_id]
-    return store.read(TOTALS, earlier[-1]) if earlier else None
+    earlier = store.latest_version(TOTALS, keep=lambda v: _batch_of(v) < batch_id)
+    return store.read(TOTALS, earlier) if earlier else None
 
 
 def write_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
