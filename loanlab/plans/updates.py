@@ -110,12 +110,18 @@ def apply_status_updates(clean: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def apply_updates_to_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store and return CLEAN with the feed's current status and lender counts applied."""
+    """Merge the feed's current status and lender counts into the stored CLEAN table.
+
+    The merged rows become the newest version of CLEAN, so readers of the
+    table see them; it is tagged apart from the version the analysis stages
+    are pinned to, so a rerun of the analysis keeps its own input. Applying
+    the same state again gives the same rows.
+    """
     outputs, status = _status_table(spark, tables_dir)
     run = LoanRun.open(spark, tables_dir)
     updated = apply_status_updates(run.clean(), status)
     store = outputs.store
-    return store.read("clean_with_status", store.write("clean_with_status", updated, tag=run.tag))
+    return store.read("clean", store.write("clean", updated, tag=f"u{run.tag}"))
 
 
 LATE_UPDATE_REPORT_SQL = """

@@ -150,3 +150,12 @@ def test_csv_export_reads_back_same_rows(spark, scratch_dir):
     export_csv(df, path)
     back = read_csv(spark, path, schema="name string, value double, n bigint")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_applied_updates_land_in_clean_without_moving_the_analysis(spark):
+    folder = tables_dir("sf0.001")
+    run = jobs.LoanRun.open(spark, folder)
+    before = sorted(map(tuple, run.clean().collect()), key=repr)
+    merged = sorted(map(tuple, updates.apply_updates_to_loans(spark, folder).collect()), key=repr)
+    assert sorted(map(tuple, run.store.read("clean").collect()), key=repr) == merged
+    assert sorted(map(tuple, jobs.LoanRun.open(spark, folder).clean().collect()), key=repr) == before
