@@ -116,13 +116,22 @@ def counted_funding(changes: DataFrame, late_after_seconds: int = preset.LATE_AF
 
 
 def funded_per_hour(counted: DataFrame) -> DataFrame:
-    """Counted funding changes and their funded amount per event-time hour."""
+    """Counted funding changes and their funded amount per event-time hour.
+
+    ``last_ingest``, the latest arrival among a window's counted changes,
+    tells the sink how far the feed has got, for closing windows.
+    """
     hourly = counted.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("funded_changes"),
         F.sum("funded_amount").cast("double").alias("funded_amount"),
+        F.max("ingest_time").alias("last_ingest"),
     )
     return hourly.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "funded_changes", "funded_amount"
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "funded_changes",
+        "funded_amount",
+        "last_ingest",
     )
 
 
@@ -205,9 +214,60 @@ def status_totals_table(outputs: StreamOutputs) -> DataFrame:
 FUNDED_PER_HOUR_SCHEMA = "window_start timestamp, window_end timestamp, funded_changes bigint, funded_amount double"
 
 
+HOURLY = "funded_per_hour"
+FINAL_HOURS = "funded_per_hour_final"
+
+
 def funded_per_hour_table(outputs: StreamOutputs) -> DataFrame:
     """Funding changes and amount per event-time hour, as of the last micro-batch."""
-    return outputs.store.read_or_empty("funded_per_hour", FUNDED_PER_HOUR_SCHEMA)
+    store = outputs.store
+    if store.latest_version(HOURLY) is None:
+        return store.spark.createDataFrame([], FUNDED_PER_HOUR_SCHEMA)
+    return store.read(HOURLY).select("window_start", "window_end", "funded_changes", "funded_amount")
+
+
+def final_hours_table(outputs: StreamOutputs) -> DataFrame:
+    """Hours that can no longer change, each appended once, when it closed."""
+    store = outputs.store
+    versions = store.committed_versions(FINAL_HOURS)
+    if not versions:
+        return store.spark.createDataFrame([], FUNDED_PER_HOUR_SCHEMA)
+    parts = [store.read(FINAL_HOURS, v) for v in versions]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def _batch_of(version: str) -> int:
+    return int(version[1:].split("-", 1)[0])
+
+
+def emit_final_hours(store: TableStore, batch_id: int, late_after_seconds: int) -> None:
+    """Append the hours that closed in this micro-batch to ``funded_per_hour_final``.
+
+    The feed arrives in ingest-time order, so once a counted change has
+    arrived more than the lateness allowance after an hour's end, no later
+    change can count for that hour: it is final. The newest arrival seen is
+    the largest ``last_ingest`` of the hourly table, which only grows, so
+    each hour closes in exactly one batch.
+    """
+    tag = f"b{batch_id}"
+    if store.exists(FINAL_HOURS, tag):
+        return
+    allowance = F.make_dt_interval(secs=F.lit(late_after_seconds))
+    closes_at = F.col("window_end") + allowance
+    current = store.read(HOURLY, store.latest_version(HOURLY, tag))
+    now = current.agg(F.max("last_ingest").alias("__now"))
+    closed = current.crossJoin(F.broadcast(now)).where(closes_at < F.col("__now"))
+    previous = store.latest_version(HOURLY, keep=lambda v: _batch_of(v) < batch_id)
+    if previous is not None:
+        before = store.read(HOURLY, previous).agg(F.max("last_ingest").alias("__before"))
+        closed = closed.crossJoin(F.broadcast(before)).where(
+            F.col("__before").isNull() | ~(closes_at < F.col("__before"))
+        )
+    columns = ["window_start", "window_end", "funded_changes", "funded_amount"]
+    store.write(FINAL_HOURS, closed.select(*columns), tag=tag, stamp=f"{batch_id:015d}")
 
 
 def run_funded_per_hour_stream(
@@ -216,19 +276,21 @@ def run_funded_per_hour_stream(
     late_after_seconds: int = preset.LATE_AFTER_SECONDS,
     redelivery_horizon: str | None = None,
 ) -> None:
-    """Keep ``funded_per_hour`` up to date; windows past the watermark leave the state.
+    """Keep ``funded_per_hour`` up to date and append closed hours to ``funded_per_hour_final``.
 
-    The watermark trails the newest event time by the lateness allowance
-    (plus a second), so no window is closed while a change that still
-    counts for it can arrive, given changes arrive no earlier than they
-    happen.
+    Every hour with a counted change is upserted as it changes, so the table
+    holds the final result once the feed is read. The watermark trails the
+    newest event time by the lateness allowance (plus a second), so no
+    window leaves the state while a change that still counts for it can
+    arrive, given changes arrive no earlier than they happen.
     """
     store = outputs.store
     counted = counted_funding(distinct_changes(feed, redelivery_horizon), late_after_seconds)
     hourly = funded_per_hour(counted.withWatermark("event_time", f"{late_after_seconds + 1} seconds"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, "funded_per_hour", ["window_start"], batch, batch_id)
+        upsert_batch(store, HOURLY, ["window_start"], batch, batch_id)
+        emit_final_hours(store, batch_id, late_after_seconds)
 
     run_until_caught_up(hourly.writeStream.outputMode("update").foreachBatch(write), outputs.checkpoint("funded_per_hour"))
 

@@ -91,6 +91,14 @@ def test_feed_in_two_parts_with_restart(spark, scratch_dir):
         assert hours[k][0] == n
         assert (hours[k][1] is None) == (total is None) and (total is None or abs(hours[k][1] - total) < 1e-6)
 
+    final = {r.window_start: (r.funded_changes, r.funded_amount) for r in su.final_hours_table(outputs).collect()}
+    assert su.final_hours_table(outputs).count() == len(final)
+    newest = max(r.ingest_time for r in rows if r.status is not None and r.status.strip(" ").lower() == "funded")
+    for start, values in final.items():
+        assert values == hours[start]
+    closed = {k for k in want_hours if k + dt.timedelta(hours=3) < newest}
+    assert set(final) <= set(want_hours) and len(final) >= 0.9 * len(closed)
+
     landed = spark.read.parquet(log_path)
     assert landed.count() == landed.select("update_id").distinct().count() == feed.select("update_id").distinct().count()
 
