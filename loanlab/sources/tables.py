@@ -24,6 +24,7 @@ import tempfile
 import time
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running loanlab jobs"
         )
-    folder = tempfile.mkdtemp(prefix="loanlab-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlab-checkpoint-"))
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -83,6 +82,19 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/loanlab"
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so outputs of other code are not reused."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:8]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short digest of the input files' names, sizes and modification times."""
     jvm = spark.sparkContext._jvm
@@ -117,11 +129,12 @@ class TableStore:
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "TableStore":
         """The store for jobs over ``input_dir``, under the warehouse root.
 
-        The same input folder maps to the same store, so a rerun finds the
-        outputs of an earlier, interrupted run.
+        The same input folder and library code map to the same store, so a
+        rerun finds the outputs of an earlier, interrupted run, while a new
+        release of the code starts a store of its own.
         """
         digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{warehouse_root(spark)}/runs/{digest}")
+        return cls(spark, f"{warehouse_root(spark)}/runs/{digest}-{CODE_DIGEST}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

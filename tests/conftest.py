@@ -28,12 +28,17 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    checkpoints = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not checkpoints:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+        checkpoints = session.sparkContext.getCheckpointDir()
+    # Each test run keeps its stage outputs in a new folder under the checkpoint folder.
+    session.conf.set("spark.loanlab.warehouse", f"{checkpoints.rstrip('/')}/{os.path.basename(scratch)}")
     yield session
     session.stop()
 
