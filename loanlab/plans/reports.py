@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.columns import is_nan_or_null, keyed_draw
 from loanlab.operators import cleaning, sampling
 from loanlab.plans import loans as lp
+from loanlab.plans.jobs import LoanRun
 from loanlab.plans import preset
 from loanlab.sources.tables import read_table
 
@@ -322,13 +323,14 @@ def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts after every stage from raw loans to the train/test split.
 
     Instead of one count per stage, each table is aggregated once with a
-    conditional count per stage it feeds: raw loans, lender lists, the
-    projected distinct rows (flagged complete, clean and cohort), and the
-    joined rows (flagged sample, train and test).
+    conditional count per stage it feeds. The projected distinct rows are
+    reduced to ``loan_id`` and three flags (complete, clean, cohort) and
+    stored once per input, so the distinct, the costly shuffle of all kept
+    columns, runs once; the stage counts and the join to the lender lists
+    both read the narrow stored table.
     """
     raw = _loans(spark, tables_dir)
     lenders = _lenders(spark, tables_dir)
-    distinct = lp.projected_distinct(raw)
     complete_flag = F.lit(True)
     for c in preset.KEPT_COLUMNS:
         missing = is_nan_or_null(c) if c in preset.KEPT_FLOAT_COLUMNS else F.col(c).isNull()
@@ -339,18 +341,31 @@ def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("currency") == F.lit(preset.COHORT_CURRENCY))
         & F.col("status").isin(preset.COHORT_STATUSES)
     )
-    distinct_counts = distinct.agg(
+    run = LoanRun.open(spark, tables_dir)
+    flagged = run.store.materialize(
+        "distinct_flags",
+        lambda: lp.projected_distinct(raw).select(
+            preset.LOAN_KEY,
+            complete_flag.alias("is_complete"),
+            clean_flag.alias("is_clean"),
+            cohort_flag.alias("is_cohort"),
+        ),
+        run.tag,
+    )
+    distinct_counts = flagged.agg(
         F.count(F.lit(1)).alias("distinct"),
-        F.count_if(complete_flag).alias("complete"),
-        F.count_if(clean_flag).alias("clean"),
-        F.count_if(cohort_flag).alias("cohort"),
+        F.count_if("is_complete").alias("complete"),
+        F.count_if("is_clean").alias("clean"),
+        F.count_if("is_cohort").alias("cohort"),
     )
-    joined = lp.keyed_split(joined_table(spark, tables_dir))
+    joined = lenders.select(preset.LOAN_KEY).join(flagged, [preset.LOAN_KEY], "inner").where("is_cohort")
+    in_sample = keyed_draw(preset.SAMPLE_SEED, preset.LOAN_KEY, preset.SAMPLE_FRACTION)
+    in_train = keyed_draw(preset.SPLIT_SEED, preset.LOAN_KEY, preset.TRAIN_FRACTION)
     joined_counts = joined.agg(
         F.count(F.lit(1)).alias("joined"),
-        F.count_if(keyed_draw(preset.SAMPLE_SEED, preset.LOAN_KEY, preset.SAMPLE_FRACTION)).alias("sample"),
-        F.count_if(F.col("split") == "train").alias("train"),
-        F.count_if(F.col("split") == "test").alias("test"),
+        F.count_if(in_sample).alias("sample"),
+        F.count_if(in_train).alias("train"),
+        F.count_if(~in_train).alias("test"),
     )
     counts = (
         raw.agg(F.count(F.lit(1)).alias("raw"))
