@@ -74,6 +74,7 @@ def test_exact_lower_median(spark):
 
 
 def _toy_training(spark, n=400, seed=3):
+    # Made-up loans for the test: the amount is a step function of two categories.
     rng = random.Random(seed)
     rows = []
     for i in range(n):

@@ -91,6 +91,8 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
         values.update(loan_id=loan_id, loan_amount=amount, status=status)
         return tuple(values[c] for c in cols)
 
+    # Made-up loan rows and export rows for the test: loan 1 has two stored rows and
+    # two exported versions, loan 3 is new.
     schema = ", ".join(f"{c} {t}" for c, t in zip(cols, [
         "bigint", "string", "double", "double", "string", "string", "string", "string", "string", "string",
         "double", "bigint", "string", "string", "timestamp"]))
@@ -107,6 +109,7 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
 
 
 def test_apply_updates_changes_only_known_loans(spark):
+    # Made-up cleaned rows and feed state for the test; loan 4 is not in CLEAN.
     clean = spark.createDataFrame(
         [(1, "funded", 3), (1, "expired", 4), (2, "funded", 5), (3, "funded", 6)],
         "loan_id bigint, status string, num_lenders_total bigint",
