@@ -110,7 +110,8 @@ def counted_funding(changes: DataFrame, late_after_seconds: int = preset.LATE_AF
     its hour. The rule is per row, so the result does not depend on how
     the feed is cut into micro-batches.
     """
-    window_end = F.date_trunc("hour", F.col("event_time")) + F.expr("INTERVAL 1 HOUR")
+    # End of the event's UTC hour, from epoch seconds so the session time zone plays no part.
+    window_end = F.timestamp_seconds((F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)) + 1) * 3600)
     on_time = F.col("ingest_time") <= window_end + F.make_dt_interval(secs=F.lit(late_after_seconds))
     return changes.where((normalised_status() == F.lit("funded")) & on_time)
 
