@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.functions.columns import is_nan_or_null, keyed_draw
+from loanlab.functions.columns import is_nan_or_null, keyed_draw, trim_spaces
 from loanlab.operators import cleaning, sampling
 from loanlab.plans import loans as lp
 from loanlab.plans.jobs import LoanRun
@@ -376,3 +376,34 @@ def cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = ["raw", "lenders", "distinct", "complete", "clean", "cohort", "joined", "sample", "train", "test"]
     pieces = ", ".join(f"'{s}', CAST(`{s}` AS BIGINT)" for s in stages)
     return counts.selectExpr(f"stack({len(stages)}, {pieces}) AS (stage, rows)")
+
+
+# Lender lists ----------------------------------------------------------------
+
+
+LENDER_LIST_SIZES_SQL = """
+WITH names AS (
+  SELECT loan_id, trim(name, ' ') AS name
+  FROM loan_lenders, unnest(string_split(lenders, ',')) AS t(name)
+  WHERE loan_id IS NOT NULL AND lenders IS NOT NULL)
+SELECT loan_id, CAST(count(*) AS BIGINT) AS names, CAST(count(DISTINCT name) AS BIGINT) AS distinct_names
+FROM names WHERE name <> '' GROUP BY loan_id
+"""
+
+
+def lender_list_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan: lender names in its lists, in total and distinct.
+
+    Lists are split on commas, names trimmed of spaces, empty names dropped;
+    names compare exactly. The names are exploded into rows and counted with
+    grouped aggregates, so a loan with very long or many lists is combined
+    partially on each task rather than collected in one place.
+    """
+    lenders = _lenders(spark, tables_dir).where(F.col("loan_id").isNotNull() & F.col("lenders").isNotNull())
+    names = lenders.select("loan_id", F.explode(F.split("lenders", ",")).alias("name")).select(
+        "loan_id", trim_spaces("name").alias("name")
+    )
+    names = names.where(F.col("name") != F.lit(""))
+    return names.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("names"), F.count_distinct("name").alias("distinct_names")
+    )

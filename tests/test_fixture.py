@@ -30,9 +30,10 @@ LOAN_SCHEMA = (
     "lender_term double, num_lenders_total bigint, borrower_genders string, distribution_model string, "
     "country_name string, currency string, description string"
 )
-# Made-up lender lists: a repeated row (loan 2), an empty list (3), an id with
-# no loan (99).
-LENDERS = [(1, "u1, u2"), (2, "u3"), (2, "u3"), (3, ""), (4, "u4"), (99, "u5")]
+# Made-up lender lists: a repeated row (loan 2), an empty list (3), ids with
+# no loan (99, 98, 97), a list with a leading space, a repeated name, another
+# case and a trailing comma (98), a NULL list (97).
+LENDERS = [(1, "u1, u2"), (2, "u3"), (2, "u3"), (3, ""), (4, "u4"), (99, "u5"), (98, " u6,u6, U6,"), (97, None)]
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,9 @@ def test_reports(spark, folder):
     assert top[0] == ("NA", 500.0, 500.0, 500.0)
     assert top[1][0] == "EC" and math.isclose(top[1][2], 700 / 3)
     assert [tuple(r) for r in reports.currency_padding_report(spark, folder).collect()] == [(" USD", "USD", 1)]
-    assert [tuple(r) for r in reports.orphan_lender_rows(spark, folder).collect()] == [(99, 1)]
+    assert sorted(tuple(r) for r in reports.orphan_lender_rows(spark, folder).collect()) == [(97, 1), (98, 1), (99, 1)]
+    sizes = {r.loan_id: (r.names, r.distinct_names) for r in reports.lender_list_sizes(spark, folder).collect()}
+    assert sizes == {1: (2, 2), 2: (2, 1), 4: (1, 1), 99: (1, 1), 98: (3, 2)}
     assert [tuple(r) for r in reports.repeated_lender_rows(spark, folder).collect()] == [(2, "u3", 2)]
     assert [tuple(r) for r in reports.conflicting_loan_versions(spark, folder).collect()] == []
 

@@ -32,6 +32,7 @@ CASES = [
     (reports.orphan_lender_rows, reports.ORPHAN_LENDER_ROWS_SQL),
     (reports.repeated_lender_rows, reports.REPEATED_LENDER_ROWS_SQL),
     (reports.currency_padding_report, reports.CURRENCY_PADDING_REPORT_SQL),
+    (reports.lender_list_sizes, reports.LENDER_LIST_SIZES_SQL),
     (reports.keyed_sample_joined, reports.KEYED_SAMPLE_SQL),
     (reports.keyed_train_test_split, reports.KEYED_TRAIN_TEST_SPLIT_SQL),
     (reports.cleaning_stage_counts, reports.CLEANING_STAGE_COUNTS_SQL),
