@@ -3,12 +3,14 @@
 The feed is delivered at least once: a redelivered change repeats its whole
 row, and changes of one loan may arrive out of event-time order. Every job
 here therefore starts by removing repeated ``update_id`` values with
-``dropDuplicates``, whose state store remembers each id seen; the results
-are exact whatever the arrival order.
+``dropDuplicates``, whose state store by default remembers each id seen, so
+the results are exact whatever the arrival order (an optional redelivery
+horizon bounds that state instead).
 
 Results that are updated in place (current status per loan, status totals,
 hourly funded totals) are written from ``foreachBatch`` as table versions
-tagged with the batch id. A batch that Spark replays after a failure finds
+tagged with the batch id; hours that can no longer change are appended
+once to a final table. A batch that Spark replays after a failure finds
 its version already committed and writes nothing, so a restart neither
 loses nor double-counts a change. Stream progress lives in a checkpoint
 folder under the warehouse root. ``current_status`` and ``status_totals``
