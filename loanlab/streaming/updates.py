@@ -19,6 +19,8 @@ compute the same results in batch, e.g. over a landed copy of the feed.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -178,10 +180,22 @@ class StreamOutputs:
         return self.store.path(f"_checkpoints/{job}")
 
 
+_CHECKPOINT_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 def run_until_caught_up(query_builder, checkpoint: str) -> None:
-    """Start a query that processes everything available, then wait for it."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Start a query that processes everything available, then wait for it.
+
+    Calls on the same checkpoint from several threads of one process run one
+    after the other, since Spark allows one active query per checkpoint; the
+    later call then finds nothing new to process.
+    """
+    with _LOCKS_GUARD:
+        lock = _CHECKPOINT_LOCKS.setdefault(checkpoint, threading.Lock())
+    with lock:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def run_status_stream(feed: DataFrame, outputs: StreamOutputs, redelivery_horizon: str | None = None) -> None:
