@@ -79,6 +79,31 @@ def funded_per_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return su.funded_per_hour_table(outputs)
 
 
+FINAL_FUNDED_HOURS_SQL = f"""
+WITH f AS (
+  SELECT date_trunc('hour', event_time) AS ws, funded_amount, ingest_time
+  FROM ({DISTINCT_UPDATES_SQL}) d
+  WHERE lower(trim(status, ' ')) = 'funded'
+    AND ingest_time <= date_trunc('hour', event_time) + INTERVAL 3 HOUR)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS funded_changes, CAST(sum(funded_amount) AS DOUBLE) AS funded_amount
+FROM f GROUP BY ws
+HAVING ws + INTERVAL 3 HOUR < (SELECT max(ingest_time) FROM f)
+"""
+
+
+def final_funded_hours_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of funding that can no longer change, each appended once when it closed.
+
+    An hour closes once a counted funding change has arrived more than the
+    lateness allowance after the hour's end; from then on its count and
+    amount are final.
+    """
+    outputs = _outputs(spark, tables_dir)
+    su.run_funded_per_hour_stream(_feed(spark, tables_dir), outputs)
+    return su.final_hours_table(outputs)
+
+
 def dedup_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed landed as a table holding each change exactly once."""
     path = su.run_dedup_stream(_feed(spark, tables_dir), _outputs(spark, tables_dir))

@@ -41,6 +41,12 @@ CASES = [
     (modelling.category_vocabulary, modelling.CATEGORY_VOCABULARY_SQL),
     (updates.late_update_report, updates.LATE_UPDATE_REPORT_SQL),
     (updates.orphan_update_report, updates.ORPHAN_UPDATE_REPORT_SQL),
+    (updates.funded_per_hour_stream, updates.FUNDED_PER_HOUR_SQL),
+    (updates.final_funded_hours_stream, updates.FINAL_FUNDED_HOURS_SQL),
+    (updates.loan_status_stream_job, updates.LOAN_STATUS_SQL),
+    (updates.loan_status_totals_stream, updates.LOAN_STATUS_TOTALS_SQL),
+    (updates.dedup_update_stream, updates.DISTINCT_UPDATES_SQL),
+    (updates.apply_updates_to_loans, updates.APPLY_UPDATES_TO_LOANS_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
