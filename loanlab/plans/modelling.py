@@ -102,12 +102,9 @@ def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.vocabulary(sample, feat.category_columns(sample))
 
 
-_CATEGORY_COLUMNS = [
-    "status", "sector_name", "country_code", "borrower_genders", "distribution_model", "country_name", "currency",
-]
 CATEGORY_VOCABULARY_SQL = f"""
 WITH s AS ({KEYED_SAMPLE_SQL}),
-pairs AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS label FROM s" for c in _CATEGORY_COLUMNS)}),
+pairs AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS label FROM s" for c in preset.CATEGORY_COLUMNS)}),
 counts AS (SELECT column_name, label, CAST(count(*) AS BIGINT) AS rows FROM pairs
            WHERE label IS NOT NULL GROUP BY column_name, label)
 SELECT column_name, label, rows,

@@ -60,6 +60,18 @@ CLASS_LABEL = "pretMedian"
 # Regression label.
 REGRESSION_LABEL = "loan_amount"
 
+# Text columns of SAMPLE that become one-hot blocks, in order (the kept text
+# columns; the encoder finds them by type, this list states them for SQL).
+CATEGORY_COLUMNS = [
+    "status",
+    "sector_name",
+    "country_code",
+    "borrower_genders",
+    "distribution_model",
+    "country_name",
+    "currency",
+]
+
 # Columns removed before encoding: identifiers and the unparsed lender list.
 NON_FEATURE_COLUMNS = ["loan_id", "lenders"]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlab.operators import aggregates, evaluation, models
 from loanlab.plans import features as feat
+from loanlab.plans import preset
 from loanlab.plans import jobs, modelling
 
 
@@ -182,7 +183,8 @@ def test_features_follow_the_vocabulary(spark):
     vocab = {}
     for r in modelling.category_vocabulary(spark, folder).collect():
         vocab.setdefault(r.column_name, {})[r.label] = r.label_index
-    columns = ["status", "sector_name", "country_code", "borrower_genders", "distribution_model", "country_name", "currency"]
+    columns = preset.CATEGORY_COLUMNS
+    assert feat.category_columns(jobs.LoanRun.open(spark, folder).sample()) == columns
     rows = jobs.feature_prep_job(spark, folder).collect()
     for row in rows:
         expected = []
