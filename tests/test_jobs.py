@@ -162,3 +162,18 @@ def test_applied_updates_land_in_clean_without_moving_the_analysis(spark):
     merged = sorted(map(tuple, updates.apply_updates_to_loans(spark, folder).collect()), key=repr)
     assert sorted(map(tuple, run.store.read("clean").collect()), key=repr) == merged
     assert sorted(map(tuple, jobs.LoanRun.open(spark, folder).clean().collect()), key=repr) == before
+
+
+def test_exported_reports_read_back_to_the_same_rows(spark, scratch_dir):
+    from loanlab.sources.sinks import read_csv
+
+    run = jobs.LoanRun.open(spark, tables_dir("sf0.01"))
+    reports = {**run.exploration_reports(), "regression_comparison": run.regression()}
+    base = os.path.join(scratch_dir, "exports")
+    counts = {r.report: r.rows for r in jobs.export_reports(spark, reports, base).collect()}
+    (folder,) = os.listdir(base)
+    for name, report in reports.items():
+        back = read_csv(spark, os.path.join(base, folder, name), schema=report.schema)
+        assert back.columns == report.columns
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
+        assert counts[name] == report.count()
