@@ -1,0 +1,45 @@
+"""Connected components of a graph held as a table of edges.
+
+Alternating stars (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014): each round hangs every node on the smallest neighbour it knows,
+first among all neighbours, then among the smaller ones. The number of rounds
+grows with the logarithm of the longest path. Minima are aggregated before the
+shuffle and stored before they are joined, so adaptive execution can split the
+rows of a node with very many neighbours.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from loanlab.llm.texts import stored
+
+
+def component_roots(edges: DataFrame, folder: str) -> DataFrame:
+    """``(node, root)`` for every node of ``edges(a, b)`` that is not the smallest of its component.
+
+    ``a`` and ``b`` are longs; the root is the component's smallest node. Each
+    round is written below ``folder``.
+    """
+
+    def write(pairs: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        seen = Observation()
+        marks = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b") % 2**40).alias("sum")
+        table = stored(pairs.where("a > b").distinct().observe(seen, *marks), f"{folder}/{name}")
+        return table, (seen.get["n"], seen.get["sum"])
+
+    now, state = write(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
+    turn = 0
+    while state[0]:
+        turn += 1
+        both = now.union(now.select("b", "a"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), f"{folder}/all-{turn}")
+        large, _ = write(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")), f"large-{turn}")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("least")), f"{folder}/smaller-{turn}")
+        hung = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        now, after = write(hung.union(least), f"small-{turn}")
+        if after == state:
+            break
+        state = after
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
