@@ -141,12 +141,16 @@ def _grow(table: dict[str, np.ndarray], bad: np.ndarray, most_conditions: int) -
                         best, gained = Condition(name, above, float(limit)), gain
         if best is None:
             break
-        rule, inside = (*rule, best), inside & best.covers(table)
+        values = table[best.measure][inside]
+        # Half way to the next text, so that neither side is cut off right at its edge.
+        wide = Condition(best.measure, best.above, float((best.limit + values[values > best.limit].min()) / 2))
+        inside &= best.covers(table)
+        rule = (*[c for c in rule if (c.measure, c.above) != (best.measure, best.above)], wide)
     return rule
 
 
 def learn_decision_list(
-    table: dict[str, np.ndarray], bad: np.ndarray, least_precision: float = 0.97, least_texts: int = 8, most_rules: int = 12, most_conditions: int = 4
+    table: dict[str, np.ndarray], bad: np.ndarray, least_precision: float = 0.99, least_texts: int = 8, most_rules: int = 12, most_conditions: int = 4
 ) -> list[Rule]:
     """Rules for bad texts in the order they were found; none if the labels allow none."""
     fold = np.random.default_rng(3).random(len(bad)) < 0.67

@@ -51,9 +51,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: strict matches by kind, and all spans to redact."""
     docs = read_text_table(spark, tables_dir, "documents")
     found = pii.find_personal_data(docs, keep=["doc_id"])
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)
-    ]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
 
 
