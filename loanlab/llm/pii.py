@@ -44,7 +44,7 @@ _DISGUISED_AT = re.compile(r"[\[(] ?at ?[\])]", re.I)
 GENERATORS = {
     "email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64}+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]{1,63}+)+", re.I),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}+(?:[.:][0-9]{1,5}+){3,4}+(?![0-9])"),
-    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./_-]{0,3}[0-9]{3,6}){2,4}+(?![0-9])"),
+    "card": re.compile(r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ./_-]{0,3}[0-9]{3,6}){2,4}+(?![0-9A-Za-z])"),
     "phone": re.compile(r"(?<![0-9])\(?[0-9]{2,4}+\)?[ ./-]{1,2}[0-9]{3,4}+[ ./-]?[0-9]{3,4}+(?![0-9])"),
 }
 

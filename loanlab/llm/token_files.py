@@ -160,5 +160,6 @@ def read_token_files(files: DataFrame, key_type: str = "long") -> DataFrame:
                 )
 
     key_arrow = {"long": pa.int64(), "bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[key_type]
-    spread = files.select("file", "start").repartition(F.col("file"))
+    # As many tasks as files: the list is short, so adaptive execution would put it in one.
+    spread = files.select("file", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(read, f"key {key_type}, start long, n_tokens long, ids_crc32 long")
