@@ -2,8 +2,8 @@
 
 Both supported kinds of tokenizer end a token wherever white space begins, so a
 text's ids are the ids of its pieces one after another, and words that come again
-need no second run of the merge rules. A task remembers a bounded number of
-pieces. Texts with rare white space or control characters, on which Python and
+need no second run of the merge rules. A Python worker remembers a bounded number of
+pieces, from one task to the next. Texts with rare white space or control characters, on which Python and
 the tokenizer may disagree, are encoded whole, and so is everything for
 tokenizers of another kind.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -106,3 +107,9 @@ class PieceEncoder:
 
     def counts(self, texts: list[str | None]) -> list[int]:
         return [sum(map(len, parts)) // 4 for parts in self.pieces(texts)]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    """The worker's encoder for a tokenizer, with what earlier tasks made it remember."""
+    return PieceEncoder(definition)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.llm.pieces import PieceEncoder
+from loanlab.llm.pieces import piece_encoder
 from loanlab.llm.texts import new_folder, stored, with_text_results
 
 
@@ -50,7 +50,7 @@ def token_counts(
     sent = spark.sparkContext.broadcast(definition)
 
     def begin() -> Callable[[pa.Array], list]:
-        encoder = PieceEncoder(sent.value)
+        encoder = piece_encoder(sent.value)
         return lambda part: [pa.array(encoder.counts(part.to_pylist()), pa.int64())]
 
     keyed = texts.select("content", F.unhex(F.sha2("content", 256)).alias("digest"))

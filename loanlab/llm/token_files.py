@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.llm.files import located, whole_file
-from loanlab.llm.pieces import PieceEncoder
+from loanlab.llm.pieces import piece_encoder
 from loanlab.llm.texts import stored, text_slices
 
 SKIPPABLE = 0x184D2A50
@@ -114,7 +114,7 @@ def write_token_files(
         part = next(slices, None)
         if part is None:
             return
-        encoder, number, total = PieceEncoder(sent.value), part.column("part")[0].as_py(), 0
+        encoder, number, total = piece_encoder(sent.value), part.column("part")[0].as_py(), 0
         name = f"{folder}/part-{number:05d}.zst"
         with whole_file(name) as out:
             writer = TokenFileWriter(out)
