@@ -102,7 +102,9 @@ def learn_quality(
 
     Labels are 0 or 1. Without labelled texts all weights are 0 and every score 0.5.
     """
-    sample = labelled_sample(docs, labels, label, most, key).select(F.col(text).alias("text"), F.col("target").cast("int").alias("target"))
+    sample = labelled_sample(docs, labels, label, most, key).select(
+        F.col(text).alias("text"), F.col("target").cast("int").alias("target"), F.xxhash64(key).alias("draw")
+    )
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
@@ -118,7 +120,7 @@ def learn_quality(
                     leader.learn(*rows[k])
             yield pa.RecordBatch.from_pydict({"weights": [leader.weights().astype("<f4").tobytes()]})
 
-    dealt = sample.repartition(LEARNERS, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text"), "target")
+    dealt = sample.repartition(LEARNERS, "draw").sortWithinPartitions("draw", F.xxhash64("text"))
     found = [np.frombuffer(r["weights"], "<f4") for r in dealt.mapInArrow(learn, "weights binary").collect()]
     return np.mean(found, axis=0) if found else np.zeros((1 << bits) + 1, np.float32)
 
