@@ -30,6 +30,7 @@ from loanlab.llm.texts import SpanHasher, runs, utf8_bytes, with_text_results
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 2 << 20
 
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -184,9 +185,9 @@ def _match_block(docs, text, items, window, keep, merge) -> DataFrame:
         return sent.value.results
 
     if not merge:
-        return with_text_results(docs, text, MATCHES, begin, keep)
+        return with_text_results(docs, text, MATCHES, begin, keep, SHARD_BYTES)
     earlier = docs.withColumnsRenamed({c: f"__{c}" for c in ("n_words", "n_hit", "item_ids", "matches")})
-    both = with_text_results(earlier, text, MATCHES, begin)
+    both = with_text_results(earlier, text, MATCHES, begin, slice_bytes=SHARD_BYTES)
     return both.withColumns(
         {
             "matches": F.concat("__matches", "matches"),

@@ -18,7 +18,7 @@ from unicodedata import normalize
 
 import numpy as np
 
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 #: The split rule of word tokenizers: contractions, letters, single digits, other marks.
 WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -1,6 +1,6 @@
 """Shared ground of the text operators: Arrow passes over texts, word arrays, stored results.
 
-Texts are processed in slices of a few megabytes, so the memory a task needs
+Texts are processed in slices of about a megabyte, so the memory a task needs
 depends on the longest single text and not on the partition. Inside a slice,
 words are runs of bytes found with NumPy; every word or longer span gets a
 64-bit hash of its bytes. The hash uses random byte codes, so two different
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from loanlab.sources.tables import checkpoint_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -80,6 +80,7 @@ def with_text_results(
     results: str,
     begin: Callable[[], Callable[[pa.Array], list]],
     keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``results`` (a DDL schema), computed from column ``text`` slice by slice.
 
@@ -96,7 +97,7 @@ def with_text_results(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = begin()
-        for part in text_slices(batches, "__text"):
+        for part in text_slices(batches, "__text", slice_bytes):
             made = compute(part.column("__text"))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:count], *made], names=[*part.schema.names[:count], *added.names]
