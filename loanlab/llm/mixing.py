@@ -164,5 +164,5 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
         new_folder(docs.sparkSession, "mix"),
     )
     same = F.col(key).eqNullSafe(F.col("__key")) & F.col(source).eqNullSafe(F.col("__source"))
-    repeated = docs.join(taken.withColumnRenamed("copies", "__copies"), same)
+    repeated = docs.join(taken.withColumnRenamed("copies", "__copies").hint("shuffle_hash"), same)
     return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)

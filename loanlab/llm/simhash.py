@@ -204,4 +204,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     groups = near_duplicate_groups(docs, key, text, **options)
     kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept_key")).distinct()
     kept = stored(kept, new_folder(docs.sparkSession, "simhash-kept"))
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("kept_key")), "left_semi")
+    # Hash tables of ids only; texts are shuffled once and neither sorted nor sent to every executor.
+    return docs.join(kept.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("kept_key")), "left_semi")
