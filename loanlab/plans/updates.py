@@ -15,6 +15,7 @@ from loanlab.operators import aggregates, joins, merge
 from loanlab.plans.jobs import LoanRun
 from loanlab.plans.reports import CLEAN_LOANS_SQL
 from loanlab.sources.tables import TableStore, read_table
+from loanlab.streaming import loan_state
 from loanlab.streaming import updates as su
 
 FEED_FILES = "loan_updates.parquet"
@@ -139,14 +140,14 @@ def apply_updates_to_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The merged rows become the newest version of CLEAN, so readers of the
     table see them; it is tagged apart from the version the analysis stages
-    are pinned to, so a rerun of the analysis keeps its own input. Applying
-    the same state again gives the same rows.
+    are pinned to, so a rerun of the analysis keeps its own input. While the
+    feed's state is the same, the stored version is returned.
     """
     outputs, status = _status_table(spark, tables_dir)
     run = LoanRun.open(spark, tables_dir)
-    updated = apply_status_updates(run.clean(), status)
-    store = outputs.store
-    return store.read("clean", store.write("clean", updated, tag=f"u{run.tag}"))
+    state = outputs.store.latest_version(loan_state.TOTALS) or "none"
+    tag = f"u{run.tag}.{state.rsplit('-', 1)[-1]}"
+    return outputs.store.materialize("clean", lambda: apply_status_updates(run.clean(), status), tag)
 
 
 LATE_UPDATE_REPORT_SQL = """
@@ -176,6 +177,5 @@ WHERE loan_id NOT IN (SELECT loan_id FROM loans WHERE loan_id IS NOT NULL) GROUP
 def orphan_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed loan ids that match no loan listing, with their distinct change counts."""
     feed = read_table(spark, tables_dir, "loan_updates").select("loan_id", "update_id")
-    orphans = joins.rows_without_match(feed, read_table(spark, tables_dir, "loans"), "loan_id")
-    distinct = orphans.dropDuplicates(["loan_id", "update_id"])
-    return aggregates.count_by(distinct, ["loan_id"], "changes")
+    changes = aggregates.count_by(feed.dropDuplicates(["loan_id", "update_id"]), ["loan_id"], "changes")
+    return joins.rows_without_match(changes, read_table(spark, tables_dir, "loans"), "loan_id")

@@ -51,15 +51,18 @@ STATUS_SCHEMA = (
 
 
 def read_update_feed(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, names: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of the feed in ``folder`` (optionally only ``file_glob``)."""
+    """Stream the feed stored in ``folder`` under ``names``, a table name or a glob.
+
+    A table may be one Parquet file or a folder of part files. The last
+    character goes into brackets: a glob that matches the same names, which
+    the file source accepts for files and folders alike.
+    """
     reader = spark.readStream.schema(UPDATE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{names[:-1]}[{names[-1]}]")
 
 
 def distinct_changes(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
@@ -249,11 +252,8 @@ def final_hours_table(outputs: StreamOutputs) -> DataFrame:
     versions = store.committed_versions(FINAL_HOURS)
     if not versions:
         return store.spark.createDataFrame([], FUNDED_PER_HOUR_SCHEMA)
-    parts = [store.read(FINAL_HOURS, v) for v in versions]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
+    paths = [f"{store.path(FINAL_HOURS)}/{v}" for v in versions]
+    return store.spark.read.schema(FUNDED_PER_HOUR_SCHEMA).parquet(*paths)
 
 
 def _batch_of(version: str) -> int:
@@ -296,14 +296,13 @@ def run_funded_per_hour_stream(
     """Keep ``funded_per_hour`` up to date and append closed hours to ``funded_per_hour_final``.
 
     Every hour with a counted change is upserted as it changes, so the table
-    holds the final result once the feed is read. The watermark trails the
-    newest event time by the lateness allowance (plus a second), so no
-    window leaves the state while a change that still counts for it can
-    arrive, given changes arrive no earlier than they happen.
+    holds the final result once the feed is read. There is no watermark: the
+    lateness rule is applied to each row, and a change dated ahead of the
+    clock must not push out the hours still open. The state is one row an hour.
     """
     store = outputs.store
     counted = counted_funding(distinct_changes(feed, redelivery_horizon), late_after_seconds)
-    hourly = funded_per_hour(counted.withWatermark("event_time", f"{late_after_seconds + 1} seconds"))
+    hourly = funded_per_hour(counted)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(store, HOURLY, ["window_start"], batch, batch_id)

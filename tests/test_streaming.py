@@ -9,6 +9,7 @@ from conftest import tables_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loanlab.plans import updates
 from loanlab.sources.tables import TableStore
 from loanlab.streaming import updates as su
 
@@ -93,11 +94,15 @@ def test_feed_in_two_parts_with_restart(spark, scratch_dir):
 
     final = {r.window_start: (r.funded_changes, r.funded_amount) for r in su.final_hours_table(outputs).collect()}
     assert su.final_hours_table(outputs).count() == len(final)
-    newest = max(r.ingest_time for r in rows if r.status is not None and r.status.strip(" ").lower() == "funded")
+    newest = max(
+        r.ingest_time for r in rows
+        if r.status is not None and r.status.strip(" ").lower() == "funded"
+        and r.ingest_time <= r.event_time.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=3)
+    )
     for start, values in final.items():
         assert values == hours[start]
     closed = {k for k in want_hours if k + dt.timedelta(hours=3) < newest}
-    assert set(final) <= set(want_hours) and len(final) >= 0.9 * len(closed)
+    assert set(final) == closed
 
     landed = spark.read.parquet(log_path)
     assert landed.count() == landed.select("update_id").distinct().count() == feed.select("update_id").distinct().count()
@@ -137,3 +142,29 @@ def test_bounded_dedup_matches_exact_when_horizon_covers_redeliveries(spark, scr
     assert sorted(map(tuple, su.loan_status_table(exact).collect())) == sorted(
         map(tuple, su.loan_status_table(bounded).collect())
     )
+
+
+def test_feed_as_one_file_and_as_a_folder_give_the_same(spark, scratch_dir):
+    one = tables_dir("sf0.001")
+    many = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(f"{one}/loan_updates.parquet").repartition(3).write.parquet(f"{many}/loan_updates.parquet")
+    for query in (
+        updates.loan_status_stream_job, updates.loan_status_totals_stream, updates.funded_per_hour_stream,
+        updates.final_funded_hours_stream, updates.dedup_update_stream,
+    ):
+        got = sorted(map(repr, query(spark, many).collect()))
+        assert got and got == sorted(map(repr, query(spark, one).collect()))
+
+
+def test_a_change_dated_ahead_does_not_drop_later_ones(spark, scratch_dir):
+    day = dt.datetime(2017, 5, 1, 10, 30)
+    changes = [
+        (1, 1, "funded", 5.0, 1, day + dt.timedelta(days=365), day),
+        (2, 2, "funded", 7.0, 1, day, day + dt.timedelta(minutes=5)),
+    ]
+    feed_dir = os.path.join(scratch_dir, "feed")
+    outputs = su.StreamOutputs(TableStore(spark, os.path.join(scratch_dir, "store")))
+    for change in changes:
+        spark.createDataFrame([change], su.UPDATE_SCHEMA).write.mode("append").parquet(feed_dir)
+        su.run_funded_per_hour_stream(su.read_update_feed(spark, feed_dir, "*.parquet"), outputs)
+    assert sorted(r.funded_amount for r in su.funded_per_hour_table(outputs).collect()) == [5.0, 7.0]
