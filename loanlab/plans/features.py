@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
@@ -34,9 +34,14 @@ def encoding_pipeline(categories: Sequence[str], extra_numeric: Sequence[str] =
 
     ``extra_numeric`` columns, if any, are appended to the vector after the
     one-hot blocks.
+
+    Labels are indexed with a ``=`` in front, because the encoder has no name
+    for an empty one; the marked copies stay as columns ``__<category>``.
     """
+    marked = ", ".join(f"concat('=', `{c}`) AS `__{c}`" for c in categories)
+    marker = SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__")
     indexer = StringIndexer(
-        inputCols=list(categories),
+        inputCols=[f"__{c}" for c in categories],
         outputCols=[f"{c}_index" for c in categories],
         handleInvalid="keep",
         stringOrderType="frequencyDesc",
@@ -49,7 +54,7 @@ def encoding_pipeline(categories: Sequence[str], extra_numeric: Sequence[str] =
     assembler = VectorAssembler(
         inputCols=[f"{c}_encoded" for c in categories] + list(extra_numeric), outputCol="features"
     )
-    return Pipeline(stages=[indexer, encoder, assembler])
+    return Pipeline(stages=[marker, indexer, encoder, assembler])
 
 
 def fit_encoding(fit_on: DataFrame, categories: Sequence[str] | None = None) -> PipelineModel:

@@ -28,11 +28,19 @@ def test_indexer_orders_by_count_then_label(spark):
     assert out["q"][1] == [0.0] * 4 and out[None][1] == [0.0] * 4
 
 
+def test_empty_text_is_a_label_like_any_other(spark):
+    df = spark.createDataFrame([("",), ("",), ("a",), (None,)], "k string")
+    out = feat.fit_encoding(df, ["k"]).transform(df).select("k", "k_index", vector_to_array("k_encoded").alias("enc"))
+    assert sorted(((r.k, r.k_index, r.enc) for r in out.collect()), key=lambda r: r[1]) == [
+        ("", 0.0, [1.0, 0.0]), ("", 0.0, [1.0, 0.0]), ("a", 1.0, [0.0, 1.0]), (None, 2.0, [0.0, 0.0])
+    ]
+
+
 def test_vocabulary_matches_indexer(spark):
     rows = [("x", "b"), ("x", "a"), ("y", "a"), (None, "a"), ("y", None), ("x", "b")]
     df = spark.createDataFrame(rows, "p string, q string")
     model = feat.fit_encoding(df, ["p", "q"])
-    labels = model.stages[0].labelsArray
+    labels = [[label.removeprefix("=") for label in found] for found in model.stages[1].labelsArray]
     vocab = {(r.column_name, r.label): r.label_index for r in feat.vocabulary(df, ["p", "q"]).collect()}
     for col, col_labels in zip(["p", "q"], labels):
         for i, label in enumerate(col_labels):
