@@ -29,9 +29,8 @@ def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     The keys of ``other`` are made distinct first: a key repeated in many
     rows of ``other`` would otherwise make one join partition as large as
-    its repeats, and adaptive execution splits skew only on the side whose
-    rows are kept. The distinct aggregate already partitions by the key,
-    so the join adds no second shuffle on that side.
+    its repeats. Pass ``df`` with few rows a key, e.g. already counted: rows
+    that share a key meet in one task.
     """
     present = other.select(key).where(F.col(key).isNotNull()).distinct()
     return df.where(F.col(key).isNotNull()).join(present, [key], "left_anti")

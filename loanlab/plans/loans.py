@@ -200,8 +200,8 @@ def conflicting_versions(loans: DataFrame) -> DataFrame:
 
 def orphan_lender_rows(loans: DataFrame, lenders: DataFrame) -> DataFrame:
     """Lender-list ids that match no raw loan, with their row counts."""
-    orphans = joins.rows_without_match(lenders.select(preset.LOAN_KEY), loans, preset.LOAN_KEY)
-    return aggregates.count_by(orphans, [preset.LOAN_KEY], "lender_rows")
+    counts = aggregates.count_by(lenders.select(preset.LOAN_KEY), [preset.LOAN_KEY], "lender_rows")
+    return joins.rows_without_match(counts, loans, preset.LOAN_KEY)
 
 
 def repeated_lender_rows(lenders: DataFrame) -> DataFrame:
