@@ -95,15 +95,10 @@ def upsert_exports(target: DataFrame, typed: DataFrame) -> DataFrame:
 def upsert_loans_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan table after merging the newest valid export row of each loan.
 
-    The merged table is stored as a new version, which readers see whole or
-    not at all. The merge starts from the stored loan table when there is
-    one, else from the input loans; merging the same exports again gives
-    the same table.
+    The merged table is stored as a version tagged by its inputs, which
+    readers see whole or not at all. Changed loans or exports give a fresh
+    merge; unchanged ones read the stored version.
     """
     store, result = _ingest(spark, tables_dir)
-    if store.exists("loans_merged"):
-        target = store.read("loans_merged")
-    else:
-        target = read_table(spark, tables_dir, "loans")
-    merged = upsert_exports(target, result.typed)
-    return store.read("loans_merged", store.write("loans_merged", merged))
+    tag = input_fingerprint(spark, [f"{tables_dir}/{t}.parquet" for t in ("loans", "loan_csv_lines")])
+    return store.materialize("loans_merged", lambda: upsert_exports(read_table(spark, tables_dir, "loans"), result.typed), tag)

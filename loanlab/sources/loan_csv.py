@@ -54,8 +54,9 @@ LOAN_EXPORT_SCHEMA = StructType(
     ]
 )
 
-# Text form of POSTED_TIME, e.g. 2016-03-04 10:11:12.000 +0000.
+# Text form of POSTED_TIME, e.g. 2016-03-04 10:11:12.000 +0000; exports are in UTC.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS Z"
+_UTC = r" \+0000\z"
 
 # Line numbers per chunk of the record assembly: the most lines one task holds.
 DEFAULT_CHUNK = 1 << 16
@@ -72,8 +73,8 @@ _WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _TOKEN = rf"(?:^|(?<=,))({_FIELD})"
 
 # Plain decimal and integer forms accepted for numeric fields.
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def header_text(schema: StructType = LOAN_EXPORT_SCHEMA) -> str:
@@ -98,7 +99,7 @@ def assemble_records(lines: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataF
     3. Each line then knows whether it starts a record and its record
        number; lines are grouped by record and joined with line feeds.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
     cleaned = lines.select(
@@ -157,7 +158,7 @@ def _converts(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return (text == F.lit("NaN")) | text.rlike(_DECIMAL)
     if isinstance(data_type, TimestampType):
-        return F.try_to_timestamp(text, F.lit(EXPORT_TIME_FORMAT)).isNotNull()
+        return text.rlike(_UTC) & F.try_to_timestamp(text, F.lit(EXPORT_TIME_FORMAT)).isNotNull()
     return F.lit(True)
 
 
@@ -169,7 +170,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return value.try_cast("double")
     if isinstance(data_type, TimestampType):
-        return F.try_to_timestamp(value, F.lit(EXPORT_TIME_FORMAT))
+        return F.when(value.rlike(_UTC), F.try_to_timestamp(value, F.lit(EXPORT_TIME_FORMAT)))
     return value
 
 

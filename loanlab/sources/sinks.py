@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row into the new folder ``path``.
 
-    The folder must not exist yet; nothing is overwritten or deleted.
+    The folder must not exist yet; nothing is overwritten or deleted. Spaces
+    and tabs around values are kept. NULL is an empty field and an empty text
+    a quoted one, which ``read_csv`` tells apart.
     """
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    writer = df.write.mode("errorifexists").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer_types: bool = True, **options) -> DataFrame:
@@ -23,7 +26,8 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer_types: bool = Tr
     (an extra pass over the files) unless ``infer_types`` is False, which
     reads every column as text.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    # Any mark but the empty text keeps quoted empty fields apart from missing ones.
+    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", "\\N")
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is not None:

@@ -24,7 +24,6 @@ import tempfile
 import time
 import uuid
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,17 +81,9 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/loanlab"
 
 
-def _code_digest() -> str:
-    """Digest of this package's source, so outputs of other code are not reused."""
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:8]
-
-
-CODE_DIGEST = _code_digest()
+#: Version of what stages store. Raise it when a stage's stored output changes its meaning;
+#: outputs and stream checkpoints of other versions are then left aside.
+STORE_FORMAT = "f2"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -129,12 +120,12 @@ class TableStore:
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> "TableStore":
         """The store for jobs over ``input_dir``, under the warehouse root.
 
-        The same input folder and library code map to the same store, so a
-        rerun finds the outputs of an earlier, interrupted run, while a new
-        release of the code starts a store of its own.
+        The same input folder and store format map to the same store, so a
+        rerun finds the outputs and checkpoints of earlier runs, also after
+        a release that does not change what is stored.
         """
         digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
-        return cls(spark, f"{warehouse_root(spark)}/runs/{digest}-{CODE_DIGEST}")
+        return cls(spark, f"{warehouse_root(spark)}/runs/{digest}-{STORE_FORMAT}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
