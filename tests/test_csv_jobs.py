@@ -7,9 +7,11 @@ import math
 
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 from test_loan_csv import brute_force
 
 from loanlab.plans import ingest, preset
+from loanlab.sources.tables import TableStore
 
 NAMES = [c.lower() for c in ingest.EXPORT_COLUMNS]
 KINDS = ["bigint", "string", "double", "double", "string", "string", "string", "string", "string", "string",
@@ -42,7 +44,7 @@ def _key(row: dict, cols):
     return tuple(("nan",) if isinstance(row[c], float) and math.isnan(row[c]) else row[c] for c in cols)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_upsert_matches_python_merge(spark, scale):
     folder = tables_dir(scale)
     valid = _valid_rows(spark, folder)
@@ -102,3 +104,18 @@ def test_file_summary_and_type_check_match_python(spark, scale):
         assert r.present
         assert r.empty_values == sum(1 for f in data if f[i] == "")
         assert r.bad_values == sum(1 for f in data if f[i] != "" and not _converts(f[i], TYPES[i]))
+
+
+def test_upsert_follows_its_inputs(spark, scratch_dir):
+    source = tables_dir("sf0.001")
+    spark.read.parquet(f"{source}/loan_csv_lines.parquet").write.parquet(f"{scratch_dir}/loan_csv_lines.parquet")
+    loans = spark.read.parquet(f"{source}/loans.parquet")
+    valid = {r["loan_id"] for r in _valid_rows(spark, scratch_dir).values()}
+    store = TableStore.for_inputs(spark, scratch_dir)
+    for share in (loans, loans.where("loan_id % 4 = 0")):
+        share.write.mode("overwrite").parquet(f"{scratch_dir}/loans.parquet")
+        want = share.where(~F.col("loan_id").isin(valid)).count() + len(valid)
+        assert ingest.upsert_loans_from_csv(spark, scratch_dir).count() == want
+        versions = store.committed_versions("loans_merged")
+        assert ingest.upsert_loans_from_csv(spark, scratch_dir).count() == want
+        assert store.committed_versions("loans_merged") == versions

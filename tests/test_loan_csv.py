@@ -114,3 +114,23 @@ def test_odd_records(spark):
     assert typed[6].description == 'Says "hi", then' and typed[6].country_code == "NA"
     assert typed[6].lender_term != typed[6].lender_term  # NaN
     assert typed[6].posted_time == dt.datetime(2016, 3, 4, 10, 11, 12)
+
+
+def test_only_exact_forms_are_valid(spark):
+    # Made-up lines: a second carriage return, another time offset, a number with a line break.
+    tail = "funded,Food,x,EC,Ecu,USD,8.0,1,male,d,2015-01-01 00:00:00.000 "
+    rows = [
+        ("a.csv", 1, HEADER),
+        ("a.csv", 2, f"1,Bo,50.0,1.0,{tail}+0000\r\r"),
+        ("a.csv", 3, f"2,Bo,50.0,1.0,{tail}+0530"),
+        ("a.csv", 4, '3,Bo,"50.0'),
+        ("a.csv", 5, f'",1.0,{tail}+0000'),
+        ("a.csv", 6, f"4,Bo,50.0,1.0,{tail}+0000\r"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    records = loan_csv.classify_records(loan_csv.assemble_records(lines))
+    assert [r.loan_id for r in loan_csv.valid_rows(records).collect()] == [4]
+    rejected = {r.line_no: (r.reason, r.record) for r in loan_csv.quarantined_rows(records).collect()}
+    assert rejected == {
+        2: ("bad_value", rows[1][2][:-1]), 3: ("bad_value", rows[2][2]), 4: ("bad_value", f"{rows[3][2]}\n{rows[4][2]}")
+    }
