@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,13 +61,22 @@ def approx_quantile_value(df: DataFrame, col: str, prob: float, relative_error:
 def exact_lower_quantile(df: DataFrame, col: str, prob: float, name: str) -> DataFrame:
     """One row with the smallest value v such that a ``prob`` share is <= v.
 
-    ``percentile_disc`` keeps a value-to-count map per task, so memory grows
-    with the number of distinct values rather than with the rows. NULL and
-    NaN are skipped; NULL on empty input.
+    An approximate quantile summary first gives a narrow range that must hold
+    the value. Values are then counted in parallel, and only the distinct ones
+    inside the range, a few thousandths of all rows, are ranked in order. NULL
+    and NaN are skipped; NULL on empty input.
     """
-    clean = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
-    expr = f"percentile_disc({float(prob)}) WITHIN GROUP (ORDER BY `{col}`)"
-    return clean.agg(F.expr(expr).cast("double").alias(name))
+    margin, accuracy = 0.002, 1000
+    clean = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col))).select(F.col(col).cast("double").alias("__v"))
+    ends = F.percentile_approx("__v", [max(0.0, prob - margin), min(1.0, prob + margin)], accuracy)
+    summary = clean.agg(F.count(F.lit(1)).alias("__total"), ends.alias("__ends"))
+    low, high = F.col("__ends")[0], F.col("__ends")[1]
+    counts = clean.groupBy("__v").agg(F.count(F.lit(1)).alias("__n")).crossJoin(F.broadcast(summary))
+    below = counts.agg(F.coalesce(F.sum(F.when(F.col("__v") < low, F.col("__n"))), F.lit(0)).alias("__below"))
+    inside = counts.where(F.col("__v").between(low, high)).crossJoin(F.broadcast(below))
+    reached = F.col("__below") + F.sum("__n").over(Window.orderBy("__v"))
+    ranked = inside.withColumn("__reached", reached).where(F.col("__reached") >= F.lit(prob) * F.col("__total"))
+    return ranked.agg(F.min("__v").alias(name))
 
 
 def grid_counts(
