@@ -31,15 +31,16 @@ def _settings(defaults: dict, overrides: dict) -> dict:
     return merged
 
 
-def numeric_features(train: DataFrame) -> DataFrame:
-    """The training rows with ``features`` stripped of its category metadata.
-
-    Tree learners then treat each one-hot position as a numeric 0/1 value.
-    For a binary feature a threshold split and a category split cut the
-    rows the same way, so the trees are the same; it only lifts MLlib's rule
-    that ``maxBins``, capped at the row count, must cover every category,
-    which fails on very small training sets.
+def tree_features(train: DataFrame) -> DataFrame:
+    """The training rows as tree learners take them.
+
+    The metadata of ``features`` marks one-hot positions as binary, so MLlib
+    need not sample rows to find split points for them. Its rule that the
+    bins, capped at the row count, cover both values fails on a single row;
+    only then is the metadata dropped.
     """
+    if len(train.select("features").take(2)) > 1:
+        return train
     return train.withColumn("features", F.col("features").alias("features", metadata={}))
 
 
@@ -49,12 +50,12 @@ def fit_linear(train: DataFrame, label: str, **params):
 
 def fit_forest_regressor(train: DataFrame, label: str, **params):
     settings = _settings({**preset.FOREST_REGRESSOR, "seed": preset.MODEL_SEED}, params)
-    return RandomForestRegressor(featuresCol="features", labelCol=label, **settings).fit(numeric_features(train))
+    return RandomForestRegressor(featuresCol="features", labelCol=label, **settings).fit(tree_features(train))
 
 
 def fit_gbt_regressor(train: DataFrame, label: str, **params):
     settings = _settings({**preset.GBT_REGRESSOR, "seed": preset.MODEL_SEED}, params)
-    return GBTRegressor(featuresCol="features", labelCol=label, **settings).fit(numeric_features(train))
+    return GBTRegressor(featuresCol="features", labelCol=label, **settings).fit(tree_features(train))
 
 
 def fit_logistic(train: DataFrame, label: str, **params):
@@ -63,12 +64,12 @@ def fit_logistic(train: DataFrame, label: str, **params):
 
 def fit_forest_classifier(train: DataFrame, label: str, **params):
     settings = _settings({**preset.FOREST_CLASSIFIER, "seed": preset.MODEL_SEED}, params)
-    return RandomForestClassifier(featuresCol="features", labelCol=label, **settings).fit(numeric_features(train))
+    return RandomForestClassifier(featuresCol="features", labelCol=label, **settings).fit(tree_features(train))
 
 
 def fit_gbt_classifier(train: DataFrame, label: str, **params):
     settings = _settings({**preset.GBT_CLASSIFIER, "seed": preset.MODEL_SEED}, params)
-    return GBTClassifier(featuresCol="features", labelCol=label, **settings).fit(numeric_features(train))
+    return GBTClassifier(featuresCol="features", labelCol=label, **settings).fit(tree_features(train))
 
 
 def fit_naive_bayes(train: DataFrame, label: str, **params):

@@ -8,7 +8,7 @@ grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlab.functions.columns import flag_above
@@ -150,23 +150,21 @@ def sector_mean_baseline(split: DataFrame) -> DataFrame:
     """RMSE and MAE of predicting each test row by its sector's train mean.
 
     A sector with no train row falls back to the mean over all train rows.
-    Both means are grouped aggregates; the per-sector table has one row per
-    sector and the overall mean one row.
+    Test rows are counted by sector and amount before they meet the means, so
+    no sector's rows gather in one task.
     """
+    amount = F.col(preset.REGRESSION_LABEL)
     train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    sector_mean = train.groupBy("sector_name").agg(F.avg(preset.REGRESSION_LABEL).alias("__sector_mean"))
-    overall = train.agg(F.avg(preset.REGRESSION_LABEL).alias("__overall_mean"))
-    scored = (
-        test.join(sector_mean, ["sector_name"], "left")
-        .crossJoin(F.broadcast(overall))
-        .withColumn("prediction", F.coalesce("__sector_mean", "__overall_mean"))
-    )
-    errors = evaluation.regression_errors(scored, preset.REGRESSION_LABEL)
-    return errors.select(
-        F.col("n").cast("bigint").alias("n_test"),
-        F.when(F.col("n") > 0, F.col("rmse")).alias("rmse"),
-        F.when(F.col("n") > 0, F.col("mae")).alias("mae"),
+    test = split.where(F.col("split") == "test").groupBy("sector_name", amount).agg(F.count(F.lit(1)).alias("__n"))
+    sector_mean = train.groupBy("sector_name").agg(F.avg(amount).alias("__sector_mean"))
+    overall = train.agg(F.avg(amount).alias("__overall_mean"))
+    scored = test.join(sector_mean, ["sector_name"], "left").crossJoin(F.broadcast(overall))
+    error = amount - F.coalesce("__sector_mean", "__overall_mean")
+    rows = F.sum("__n")
+    return scored.agg(
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("n_test"),
+        F.sqrt(F.sum(F.col("__n") * error * error) / rows).alias("rmse"),
+        (F.sum(F.col("__n") * F.abs(error)) / rows).alias("mae"),
     )
 
 
@@ -189,34 +187,33 @@ FROM p
 """
 
 
-def sector_rate_scores(split: DataFrame, median: DataFrame) -> DataFrame:
-    """Test rows with ``label`` (above the median) and ``score`` (their sector's train rate)."""
-    labelled = split.crossJoin(F.broadcast(median.select(F.col("median").alias("__m")))).withColumn(
-        "label", flag_above(preset.REGRESSION_LABEL, F.col("__m"))
+def sector_rate_baseline_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of the per-sector above-median rate on the keyed test split.
+
+    The score depends on the sector only, so one count per sector, split and
+    label gives the exact figure; a sector without train rows gets the overall
+    train rate.
+    """
+    joined = LoanRun.open(spark, tables_dir).joined()
+    median = lp.exact_median_amount(joined).select(F.col("median").alias("__m"))
+    label = flag_above(preset.REGRESSION_LABEL, F.col("__m")).alias("label")
+    labelled = lp.keyed_split(joined).crossJoin(F.broadcast(median)).select("sector_name", "split", label)
+    counts = labelled.groupBy("sector_name").pivot("split", ["train", "test"]).agg(
+        F.count("label").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("above")
     )
-    train = labelled.where(F.col("split") == "train")
-    test = labelled.where(F.col("split") == "test")
-    sector_rate = train.groupBy("sector_name").agg(F.avg("label").alias("__sector_rate"))
-    overall = train.agg(F.avg("label").alias("__overall_rate"))
-    return (
-        test.join(sector_rate, ["sector_name"], "left")
-        .crossJoin(F.broadcast(overall))
-        .select("label", F.coalesce("__sector_rate", "__overall_rate").alias("score"))
+    train, above = F.sum("train_n").over(Window.partitionBy()), F.sum("train_above").over(Window.partitionBy())
+    score = F.when(F.col("train_n") > 0, F.col("train_above") / F.col("train_n")).when(train > 0, above / train)
+    by_score = counts.select(score.alias("score"), "test_n", "test_above").groupBy("score").agg(
+        F.sum("test_above").alias("pos"), F.sum(F.col("test_n") - F.col("test_above")).alias("neg")
+    )
+    below = F.coalesce(F.sum("neg").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pos, neg = F.sum("pos"), F.sum("neg")
+    won = F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2))
+    return by_score.withColumn("below", below).agg(
+        F.coalesce(pos + neg, F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce(pos, F.lit(0)).cast("bigint").alias("positives"),
+        F.when((pos > 0) & (neg > 0), won / (pos * neg)).alias("auc"),
     )
-
-
-def sector_rate_baseline_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact ROC AUC of the per-sector above-median rate on the keyed test split."""
-    run = LoanRun.open(spark, tables_dir)
-    joined = run.joined()
-    scored = sector_rate_scores(lp.keyed_split(joined), lp.exact_median_amount(joined)).persist()
-    try:
-        n_test = scored.count()
-        positives = scored.where(F.col("label") == 1).count()
-        auc = evaluation.roc_auc(scored, "label", "score") if n_test else None
-    finally:
-        scored.unpersist()
-    return spark.createDataFrame([(n_test, positives, auc)], "n_test bigint, positives bigint, auc double")
 
 
 SECTOR_RATE_BASELINE_AUC_SQL = f"""
