@@ -8,7 +8,7 @@ import pytest
 from conftest import data_root, tables_dir
 from oracle import assert_same_rows
 
-from loanlab.plans import modelling, reports, segments, updates
+from loanlab.plans import modelling, refresh, reports, segments, updates
 
 CASES = [
     (reports.projected_distinct_loans, reports.PROJECTED_DISTINCT_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (modelling.sector_mean_baseline_errors, modelling.SECTOR_MEAN_BASELINE_ERRORS_SQL),
     (modelling.sector_rate_baseline_auc, modelling.SECTOR_RATE_BASELINE_AUC_SQL),
     (modelling.category_vocabulary, modelling.CATEGORY_VOCABULARY_SQL),
+    (refresh.loan_status_history_job, refresh.LOAN_STATUS_HISTORY_SQL),
     (segments.lender_count_mismatch, segments.LENDER_COUNT_MISMATCH_SQL),
     (segments.expiry_rates_by_segment, segments.EXPIRY_RATES_SQL),
     (segments.lender_profile_job, segments.LENDER_PROFILE_SQL),
