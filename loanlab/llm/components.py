@@ -10,7 +10,7 @@ rows of a node with very many neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.llm.texts import stored
@@ -23,22 +23,25 @@ def component_roots(edges: DataFrame, folder: str) -> DataFrame:
     round is written below ``folder``.
     """
 
-    def write(pairs: DataFrame, name: str) -> tuple[DataFrame, tuple]:
-        seen = Observation()
-        marks = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b") % 2**40).alias("sum")
-        table = stored(pairs.where("a > b").distinct().observe(seen, *marks), f"{folder}/{name}")
-        return table, (seen.get["n"], seen.get["sum"])
+    def write(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(pairs.where("a > b").distinct(), f"{folder}/{name}")
 
-    now, state = write(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
+    def mark(pairs: DataFrame) -> tuple:
+        """Tells whether a round changed any edge."""
+        return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 2**40)).first())
+
+    now = write(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
+    state = mark(now)
     turn = 0
     while state[0]:
         turn += 1
         both = now.union(now.select("b", "a"))
         least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), f"{folder}/all-{turn}")
-        large, _ = write(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")), f"large-{turn}")
+        large = write(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")), f"large-{turn}")
         least = stored(large.groupBy("a").agg(F.min("b").alias("least")), f"{folder}/smaller-{turn}")
         hung = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        now, after = write(hung.union(least), f"small-{turn}")
+        now = write(hung.union(least), f"small-{turn}")
+        after = mark(now)
         if after == state:
             break
         state = after
