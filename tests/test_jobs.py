@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import shutil
 
@@ -44,7 +45,8 @@ def test_model_queries_on_tiny_sample(spark):
     for query in (modelling.forest_above_median_model, modelling.naive_bayes_above_median_model,
                   modelling.linear_svm_above_median_model, modelling.linear_amount_model):
         rows = query(spark, folder).collect()
-        assert all(r.prediction is None or r.prediction == r.prediction for r in rows)
+        classes = query is not modelling.linear_amount_model
+        assert all(r.prediction in (0, 1) if classes else math.isfinite(r.prediction) for r in rows)
 
 
 def test_stage_outputs_are_written(spark):
@@ -73,8 +75,9 @@ def test_missing_input_fails_the_run(spark, scratch_dir):
 def test_export_round_trip(spark):
     folder = tables_dir("sf0.001")
     counts = {r.report: r.rows for r in jobs.export_exploration_csv(spark, folder).collect()}
+    countries = jobs.LoanRun.open(spark, folder).joined().select("country_code").distinct().count()
     assert counts == {"top_currencies": 5, "top_cohort_countries": 5, "mean_lenders_joined": 1,
-                      "top_countries_by_mean_amount": min(20, counts["top_countries_by_mean_amount"])}
+                      "top_countries_by_mean_amount": min(20, countries)}
 
 
 def test_model_comparison_export(spark):
