@@ -89,7 +89,7 @@ class BenchmarkSuffixes:
             [item_id for item_id, _ in items], vocabulary, shortest, low,
             sort_keys(ids, at[one], lengths[one], width, 0xFFFFFFFF), lengths[one],
             np.stack([item, offset])[:, order], np.searchsorted(which[order], np.arange(len(low) + 1)), width,
-        )
+        )
 
     def find(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a window: the position of its first word, and the distinct window."""
@@ -134,7 +134,7 @@ class BenchmarkSuffixes:
         for t, i, s, n in zip(
             text[begins].tolist(), item[begins].tolist(), (start[begins] - first[text[begins]]).tolist(),
             (start[ends] + length[ends] - start[begins]).tolist(),
-        ):
+        ):
             found[t].append({"item_id": self.item_ids[i], "start": s, "n_words": n})
         return [
             pa.array(np.diff(first), pa.int64()),
@@ -193,14 +193,14 @@ def _match_block(docs, text, items, window, keep, merge) -> DataFrame:
             "matches": F.concat("__matches", "matches"),
             "item_ids": F.array_sort(F.array_union("__item_ids", "item_ids")),
         }
-    ).withColumn("n_hit", covered_words("matches")).drop("__n_words", "__n_hit", "__item_ids", "__matches")
+    ).withColumn("n_hit", covered_words("matches")).drop("__n_words", "__n_hit", "__item_ids", "__matches")
 
 
 def covered_words(matches: str):
     """Words in the union of the matches."""
     spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["start"], (m["start"] + m["n_words"]).alias("stop"))))
     zero = F.struct(F.lit(0).cast("long").alias("reached"), F.lit(0).cast("long").alias("words"))
-    step = lambda s, m: F.struct(  # noqa
+    step = lambda s, m: F.struct(
         F.greatest(s["reached"], m["stop"]).alias("reached"),
         (s["words"] + F.greatest(F.lit(0), m["stop"] - F.greatest(s["reached"], m["start"]))).alias("words"),
     )

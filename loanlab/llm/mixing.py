@@ -20,7 +20,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.llm.texts import new_folder, stored
@@ -116,12 +116,12 @@ def mix_copies(
     planned = planned.select(
         F.col("key").cast("string").alias("id"), "source", "unit_size", expected.alias("expected"),
         F.pmod(F.xxhash64("key", F.lit(seed)), "groups").alias("group"),
-    )
+    )
     whole = F.floor("expected").cast("double")
     state = planned.select(
         "id", "source", "group", "unit_size", whole.alias("whole"),
         F.when(F.col("unit_size") > 0, F.col("expected") - whole).otherwise(F.when((whole == 0) & (F.col("expected") > 0), 1.0).otherwise(0.0)).alias("chance"),
-    )
+    )
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["unit_size", "id"], na_position="first")

@@ -51,7 +51,7 @@ GENERATORS = {
 FEATURES = (
     "length", "digits", "groups", "longest_group", "shortest_group", "separators", "distinct_separators",
     "luhn", "largest_part", "letter_before", "letter_after", "space_before", "space_after", "digits_near", "quotes_near", "marks_near",
-)
+)
 
 SPAN = "struct<start: int, kind: int, stop: int>"
 FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, known: boolean, features: array<float>>>"
@@ -110,7 +110,7 @@ def format_and_context(text: str, start: int, stop: int) -> list[float]:
         luhn(digits) if digits else 0, min(max(map(int, groups), default=0), 1e6) if len(digits) < 200 else 1e6,
         before[-1:].isalpha(), after[:1].isalpha(), before[-1:].isspace(), after[:1].isspace(),
         sum(c.isdigit() for c in near), sum(c in "\"'`<>=" for c in near), sum(c in "$%#*&|/_" for c in near),
-    )]
+    )]
 
 
 def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:

@@ -9,7 +9,6 @@ as an ordered Spark ``CASE`` expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np

@@ -67,7 +67,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         longest.alias("longest_match"),
-    )
+    )
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

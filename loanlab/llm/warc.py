@@ -199,7 +199,7 @@ def read_archives(files: DataFrame, payload: bool = False) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, shape)
 
     fields = [("payload_bytes", pa.int64()) if n == "payload_bytes" else (n, pa.string()) for n in
-              ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest")]
+              ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest")]
     shape = pa.schema([*fields, ("payload", pa.binary())] if payload else fields)
     # As many tasks as files: the list is short, so adaptive execution would put it in one.
     return files.select("file").repartition(max(1, files.count())).mapInArrow(read, RECORDS + ", payload binary" * payload)

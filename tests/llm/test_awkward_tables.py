@@ -185,7 +185,7 @@ def test_web_archives(spark, scratch_dir):
     assert kinds == {
         ("3", "revisit", "2"): 1, ("2", "response", None): 2, ("null", "revisit", "2"): 1,
         ("5", "response", None): 1, ("9", "revisit", "5"): 1, ("7", "response", None): 1,
-    }
+    }
     alone = warc.read_archives(warc.write_archives(table, f"{scratch_dir}/b", least_bytes=5)).collect()
     assert {r.record_type for r in alone} == {"response"}
     assert warc.read_archives(warc.write_archives(table.where("false"), f"{scratch_dir}/c")).count() == 0

@@ -203,7 +203,7 @@ def vector_by_loop(text: str | None) -> np.ndarray:
         if point or points[-1]:
             points.append(point)
     points += [0] if points[-1] else []
-    letter = lambda c: language_id.letter_vector(c, 64).astype(int)
+    letter = lambda c: language_id.letter_vector(c, 64).astype(int)
     triples = zip(points, points[1:], points[2:])
     return sum((np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in triples), np.zeros(64))
 
