@@ -2,8 +2,8 @@
 
 Two fingerprints that differ in at most 2r bits have a common variant within r
 bits of each. So every distinct fingerprint emits all variants within half the
-radius, equal variants meet in a shuffle, and each meeting is a link after its
-bit distance is verified.
+radius (rounded up), equal variants meet in a shuffle, and each meeting is a link
+after its bit distance is verified.
 
 A fingerprint has 2081 variants at radius 4. To keep the shuffle small, variants
 travel grouped by their leading bits: a bucket receives a fingerprint once and
@@ -98,10 +98,11 @@ def bucket_links(prints: np.ndarray, left: np.ndarray, low_bits: int, part: int,
     ``left`` is how many more bits each fingerprint's variants may flip below the
     bucket's leading bits.
     """
+    half = (most + 1) // 2
     low = prints & np.uint64((1 << low_bits) - 1)
     own = parity_hash(low, split_bits)
-    variants, owners = [], []
-    for n, masks in enumerate(flips(low_bits, most // 2)):
+    variants, owners, flipped = [], [], []
+    for n, masks in enumerate(flips(low_bits, half)):
         side = parity_hash(masks, split_bits)
         for h in range(1 << split_bits):
             who = np.flatnonzero((left >= n) & (own == h))
@@ -109,13 +110,18 @@ def bucket_links(prints: np.ndarray, left: np.ndarray, low_bits: int, part: int,
             if len(who) and len(chosen):
                 variants.append((low[who][:, None] ^ chosen).ravel())
                 owners.append(np.repeat(who.astype(np.int32), len(chosen)))
+                if most % 2:
+                    flipped.append(np.repeat((half - left[who] + n).astype(np.int8), len(chosen)))
     if not variants:
         return np.zeros((0, 2), np.int64)
     variants, owners = np.concatenate(variants), np.concatenate(owners)
-    order = np.argsort(variants)
+    # With an odd radius, two owners may be a bit too far apart, but never from the closest one: it comes first.
+    order = np.lexsort((np.concatenate(flipped), variants)) if most % 2 else np.argsort(variants)
     variants, owners = variants[order], owners[order]
-    same = np.flatnonzero(variants[1:] == variants[:-1])
-    a, b = owners[same], owners[same + 1]
+    same = np.flatnonzero(variants[1:] == variants[:-1]) + 1
+    heads = np.arange(len(variants))
+    heads[same] = 0
+    a, b = owners[np.maximum.accumulate(heads)[same]], owners[same]
     pairs = np.unique(np.minimum(a, b).astype(np.int64) * len(prints) + np.maximum(a, b))
     a, b = pairs // len(prints), pairs % len(prints)
     close = np.bitwise_count(prints[a] ^ prints[b]) <= most

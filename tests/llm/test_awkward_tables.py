@@ -128,7 +128,8 @@ def test_near_duplicates(docs, none):
     assert simhash.near_duplicate_groups(none).count() == 0 and simhash.drop_near_duplicates(none).count() == 0
 
 
-def test_ball_links_connect_what_brute_force_connects(spark, scratch_dir):
+@pytest.mark.parametrize("most", [3, 4])
+def test_ball_links_connect_what_brute_force_connects(spark, scratch_dir, most):
     draw = random.Random(4)
     values = {draw.getrandbits(64) for _ in range(100)}
     for start in [*values][:40]:
@@ -139,10 +140,10 @@ def test_ball_links_connect_what_brute_force_connects(spark, scratch_dir):
     hub = draw.getrandbits(64)
     values |= {hub ^ (1 << a) ^ (1 << b) for a in range(20) for b in range(a)}
     prints = np.array(sorted(values), np.uint64)
-    near = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    near = np.bitwise_count(prints[:, None] ^ prints) <= most
     want = simhash.local_roots(len(prints), *np.nonzero(near))
     table = spark.createDataFrame([(int(v),) for v in prints.view(np.int64)], "fingerprint long")
-    links = simhash.ball_links(table, scratch_dir, bucket_variants=20_000)
+    links = simhash.ball_links(table, scratch_dir, most, bucket_variants=20_000)
     roots = {r.node: r.root for r in simhash.component_roots(links, scratch_dir).collect()}
     groups = defaultdict(set)
     for value, group in zip(prints.view(np.int64).tolist(), want.tolist()):
