@@ -132,8 +132,7 @@ def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
             F.lit(0).cast("int").alias(preset.CLASS_LABEL),
             F.array().cast("array<double>").alias("features"),
         )
-    categories = feat.category_columns(split.drop("split"))
-    encoding = feat.fit_encoding(train, categories)
+    encoding = feat.fit_encoding(train, feat.category_columns(split.drop("split")))
     median = aggregates.exact_lower_quantile(train, preset.REGRESSION_LABEL, 0.5, "__m")
     labelled = encoding.transform(split).crossJoin(F.broadcast(median))
     label = flag_above(preset.REGRESSION_LABEL, F.col("__m"))

@@ -72,6 +72,9 @@ CATEGORY_COLUMNS = [
     "currency",
 ]
 
+# What is known of a loan before its outcome, for the expected amount.
+EXPECTED_AMOUNT_PREDICTORS = ["sector_name", "country_code", "borrower_genders", "distribution_model", "country_name"]
+
 # Columns removed before encoding: identifiers and the unparsed lender list.
 NON_FEATURE_COLUMNS = ["loan_id", "lenders"]
 
@@ -85,6 +88,11 @@ LOGISTIC_REGRESSION = {"regParam": 0.0, "maxIter": 100, "threshold": 0.5}
 NAIVE_BAYES = {"smoothing": 1.0, "modelType": "multinomial"}
 LINEAR_SVM = {"regParam": 0.0, "maxIter": 100}
 
+# Cross-validation of the amount models: folds by keyed hash, and the leaf sizes tried.
+FOLD_SEED = 7
+FOLDS = 3
+LEAF_ROWS = [1, 10, 100]
+
 # Seed for the tree ensembles, so reruns give the same models.
 MODEL_SEED = 42
 

@@ -143,8 +143,8 @@ class TableStore:
             return []
         return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith("v"))
 
-    def _committed(self, name: str, version: str) -> bool:
-        fs, p = self._fs(f"{self.path(name)}/{version}/_SUCCESS")
+    def _committed(self, name: str, version: str, marker: str = "_SUCCESS") -> bool:
+        fs, p = self._fs(f"{self.path(name)}/{version}/{marker}")
         return fs.exists(p)
 
     def committed_versions(self, name: str, keep=None) -> list[str]:
@@ -212,6 +212,13 @@ class TableStore:
         self._mark_committed(path)
         return path
 
+    def saved(self, name: str, tag: str) -> str | None:
+        """Path of the newest complete save of ``name`` with ``tag``, if there is one."""
+        for version in reversed(self._version_names(name)):
+            if version.endswith(f"-{tag}") and self._committed(name, version, "_COMMITTED"):
+                return f"{self.path(name)}/{version}"
+        return None
+
     def materialize(self, name: str, build, tag: str) -> DataFrame:
         """Read the committed version of ``name`` tagged ``tag``, writing it first if missing.
 
