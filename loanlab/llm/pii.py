@@ -6,9 +6,10 @@ spans, which may overlap: disguised e-mail addresses, national phone numbers, ca
 unusual separators, longer dotted numbers. Gradient-boosted trees judge them by format
 and context.
 
-Nothing is labelled by hand. A candidate inside a strict span of its kind is an example
-of that kind, any other is a counter-example; features that would give the strict
-pattern away are left out. Redaction thresholds are set per kind so that, among held-out
+Nothing is labelled by hand. Strict e-mail addresses are rewritten in place into disguised
+ones, as examples, and into prose and prices after a bracketed "at", as counter-examples.
+Of the other kinds, a candidate inside a strict span of its kind is an example, any other
+is a counter-example; features that would give the strict pattern away are left out. Redaction thresholds are set per kind so that, among held-out
 candidates, nearly all above them are examples.
 """
 
@@ -16,6 +17,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from string import ascii_letters
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,9 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 20_000
 PRECISION = 0.98
 CONTEXT = 12
+#: Strict spans of a kind and text that are rewritten into examples, and the longest one.
+REWRITTEN = 4
+REWRITTEN_CHARS = 200
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Where numbers of any format can be; the number patterns only look there.
@@ -40,9 +47,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DISGUISED_AT = re.compile(r"[\[(] ?at ?[\])]", re.I)
 
-#: Loose patterns by kind. None of them can run across a line.
+#: How disguised addresses write the at sign and the dots.
+DISGUISES = ((" [at] ", " [dot] "), ("(at)", "."), (" (at) ", "."), ("[at]", "[dot]"), (" [at] ", "."), (" (at) ", " (dot) "), (" [ at ] ", " . "), (" (at) ", ". "))
+
+#: Loose patterns by kind. None of them can run across a line. A dot and a space go on with
+#: an address only in the same case: a new sentence is not part of it.
 GENERATORS = {
-    "email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64}+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]{1,63}+)+", re.I),
+    "email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64}+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}+(?: ?(?:[\[(] ?dot ?[\])] ?|\.(?: (?-i:(?=[a-z])|(?<=[A-Z]\. )(?=[A-Z]{2})))?)[A-Za-z0-9-]{1,63}+)+", re.I),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}+(?:[.:][0-9]{1,5}+){3,4}+(?![0-9])"),
     "card": re.compile(r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ./_-]{0,3}[0-9]{3,6}){2,4}+(?![0-9A-Za-z])"),
     "phone": re.compile(r"(?<![0-9])\(?[0-9]{2,4}+\)?[ ./-]{1,2}[0-9]{3,4}+[ ./-]?[0-9]{3,4}+(?![0-9])"),
@@ -51,10 +62,13 @@ GENERATORS = {
 FEATURES = (
     "length", "digits", "groups", "longest_group", "shortest_group", "separators", "distinct_separators",
     "luhn", "largest_part", "letter_before", "letter_after", "space_before", "space_after", "digits_near", "quotes_near", "marks_near",
+    "last_letters", "stops",
 )
+#: So many of them, the first ones, describe numbers only.
+NAMED = FEATURES.index("letter_before")
 
 SPAN = "struct<start: int, kind: int, stop: int>"
-FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, known: boolean, features: array<float>>>"
+FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, known: boolean, features: array<float>>>, examples array<struct<kind: int, personal: boolean, draw: long, features: array<float>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -110,9 +124,16 @@ def format_and_context(text: str, start: int, stop: int) -> list[float]:
         luhn(digits) if digits else 0, min(max(map(int, groups), default=0), 1e6) if len(digits) < 200 else 1e6,
         before[-1:].isalpha(), after[:1].isalpha(), before[-1:].isspace(), after[:1].isspace(),
         sum(c.isdigit() for c in near), sum(c in "\"'`<>=" for c in near), sum(c in "$%#*&|/_" for c in near),
+        len(span) - len(span.rstrip(ascii_letters)), span.count(". "),
     )]
 
 
+def address_and_context(text: str, start: int, stop: int) -> list[float]:
+    """The ``FEATURES`` of a disguised address. Its names may have any length, digits and dots: those count as 0."""
+    found = format_and_context(text, start, stop)
+    return [0.0] * NAMED + found[NAMED:]
+
+
 def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:
     """Strict spans and candidates of one text."""
     if not text:
@@ -124,33 +145,65 @@ def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:
     for kind, name in enumerate(KINDS):
         own = [(a, b) for a, k, b in base if k == kind]
         places = opened if name != "email" else [(0, len(text))] if _DISGUISED_AT.search(text) else []
+        features = address_and_context if name == "email" else format_and_context
         for m in _within(GENERATORS[name], text, places):
             known = any(a <= m.start() and m.end() <= b for a, b in own)
-            made.append({"start": m.start(), "kind": kind, "stop": m.end(), "known": known, "features": format_and_context(text, *m.span())})
+            made.append({"start": m.start(), "kind": kind, "stop": m.end(), "known": known, "features": features(text, *m.span())})
     return [{"start": a, "kind": k, "stop": b} for a, k, b in base], made
 
 
+def rewritten_email(address: str, words: list[str]) -> Iterator[tuple[str, bool]]:
+    """Disguised forms of an address, and texts that only look like one, made of the ``words`` before it."""
+    local, domain = address.split("@")
+    one, two, three = (["come", "noon", "there"] + words)[-3:]
+    for at, dot in DISGUISES:
+        yield local + at + domain.replace(".", dot), True
+        yield f"{one}{at}{two}. {three}", False
+        yield f"{one}{at}{len(local)}.{len(domain):02}", False
+
+
+def rewritten_examples(text: str | None, base: list[dict]) -> list[dict]:
+    """Candidates whose truth is known, because they are strict spans of ``text`` rewritten in their context."""
+    made = []
+    for span in [s for s in base if s["kind"] == 0 and s["stop"] - s["start"] <= REWRITTEN_CHARS][:REWRITTEN]:
+        start, stop = span["start"], span["stop"]
+        before, after = text[max(0, start - CONTEXT) : start], text[stop : stop + CONTEXT]
+        words = re.findall("[a-z]+", text[max(0, start - 5 * CONTEXT) : start])
+        for piece, personal in rewritten_email(text[start:stop], words):
+            near = before + piece + after
+            if m := GENERATORS["email"].search(near, len(before)):
+                made.append({"kind": 0, "personal": personal, "draw": crc32(near.encode()), "features": address_and_context(near, *m.span())})
+    return made
+
+
 def _begin() -> Callable[[pa.Array], list]:
     span = [("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())]
     base = pa.list_(pa.struct(span))
     candidates = pa.list_(pa.struct([*span, ("known", pa.bool_()), ("features", pa.list_(pa.float32()))]))
+    examples = pa.list_(pa.struct([("kind", pa.int32()), ("personal", pa.bool_()), ("draw", pa.int64()), ("features", pa.list_(pa.float32()))]))
 
     def compute(texts: pa.Array) -> list:
-        found = [find_spans(t) for t in texts.to_pylist()]
-        return [pa.array([f[0] for f in found], base), pa.array([f[1] for f in found], candidates)]
+        texts = texts.to_pylist()
+        found = [find_spans(t) for t in texts]
+        known = [
+            rewritten_examples(t, b) + [{"kind": c["kind"], "personal": c["known"], "draw": c["start"], "features": c["features"]} for c in made if c["kind"]]
+            for t, (b, made) in zip(texts, found)
+        ]
+        return [pa.array([f[0] for f in found], base), pa.array([f[1] for f in found], candidates), pa.array(known, examples)]
 
     return compute
 
 
 def chosen_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
-    """``(__row, added)``: the candidates that the trees select in each row of ``found(__row, base, candidates)``.
+    """``(__row, added)``: the candidates that the trees select in each row of ``found(__row, base, candidates, examples)``.
 
-    The trees learn from at most ``sample`` candidates, the same ones each time. Kinds
-    without examples or without counter-examples select nothing.
+    The trees learn from at most ``sample`` examples, an equal share for each kind and the
+    same ones each time. Kinds without examples or without counter-examples select nothing.
     """
     spans = found.select("__row", "base", F.explode("candidates").alias("c")).select("__row", "base", "c.*")
-    order = F.xxhash64("start", "stop", "features")
-    drawn = spans.select("kind", F.col("known").cast("double").alias("label"), "features", order.alias("draw")).orderBy("draw", "kind", "label").limit(sample)
+    known = found.select(F.explode("examples").alias("e")).select("e.kind", F.col("e.personal").cast("double").alias("label"), "e.features", F.xxhash64("e.draw", "e.features").alias("draw"))
+    shares = [known.where(F.col("kind") == k).orderBy("draw", "label").limit(sample // len(KINDS)) for k in range(len(KINDS))]
+    drawn = reduce(DataFrame.union, shares)
     drawn = stored(drawn, new_folder(found.sparkSession, "pii-sample"))
     with_kind = F.concat(F.transform(F.array(*[F.lit(k) for k in range(len(KINDS))]), lambda k: (F.col("kind") == k).cast("float")), F.col("features"))
     vector = array_to_vector(with_kind)
@@ -192,9 +245,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     folder = new_folder(docs.sparkSession, "pii")
     found = with_text_results(docs.drop("__row", "spans"), text, FOUND, _begin, keep)
     found = stored(found.withColumn("__row", F.monotonically_increasing_id()), f"{folder}/found")
-    added = stored(chosen_spans(found.select("__row", "base", "candidates").where("size(candidates) > 0")), f"{folder}/added")
+    added = stored(chosen_spans(found.select("__row", "base", "candidates", "examples").where("size(candidates) + size(examples) > 0")), f"{folder}/added")
     both = F.array_sort(F.concat("base", F.coalesce("added", F.array())))
-    return found.join(added, "__row", "left").withColumn("spans", both).drop("__row", "candidates", "added")
+    return found.join(added, "__row", "left").withColumn("spans", both).drop("__row", "candidates", "examples", "added")
 
 
 def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlab.llm import decontamination, language_id, mixing, pii, quality_rules, simhash, token_files, warc
@@ -76,6 +77,26 @@ def test_threshold_keeps_ties_together():
     assert pii.threshold(chances, np.zeros(4), 0.5) == float("inf")
 
 
+def added_spans(spark, texts: list[str]) -> list[set[tuple[str, str]]]:
+    """What the trees add to each text, found beside made-up texts with strict addresses and numbers."""
+    draw = random.Random(8)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    filler = "the green boat went down to quiet water and came back with much fish".split()
+    strict = []
+    for k in range(400):
+        card = next(c for c in (f"4{digits(15)}" for _ in range(999)) if pii.luhn(c))
+        found = [f"{draw.choice(filler)}.{digits(2)}@mail{k % 9}.example.com", f"10.{k % 256}.{k % 99}.7", card, f"+1 ({draw.randint(200, 999)}) 555-{digits(4)}"]
+        strict.append(" ".join(draw.choices(filler, k=9) + [found[k % 4]] + draw.choices(filler, k=9)))
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(strict, len(texts))], "doc_id int, text string")
+    rows = pii.find_personal_data(docs).where(F.col("doc_id") < len(texts)).orderBy("doc_id").collect()
+    return [{(pii.KINDS[s.kind], r.text[s.start : s.stop]) for s in r.spans if s not in r.base} for r in rows]
+
+
+def test_disguised_addresses_are_added(spark):
+    texts = ["write to ann.lee [at] river [dot] org today", "ask bob(at)shop.example.net. Then wait", "they met (at) noon. Then it rained", "sold six (at) 3.50 each"]
+    assert added_spans(spark, texts) == [{("email", "ann.lee [at] river [dot] org")}, {("email", "bob(at)shop.example.net")}, set(), set()]
+
+
 def test_redaction_merges_overlapping_spans():
     assert pii.redacted("call 123 now", [(5, 3, 8)]) == "call [phone] now"
     assert pii.redacted("abcdef", [(1, 0, 3), (2, 1, 5)]) == "a[email]f"
