@@ -6,10 +6,10 @@ spans, which may overlap: disguised e-mail addresses, national phone numbers, ca
 unusual separators, longer dotted numbers. Gradient-boosted trees judge them by format
 and context.
 
-Nothing is labelled by hand. Strict e-mail addresses are rewritten in place into disguised
-ones, as examples, and into prose and prices after a bracketed "at", as counter-examples.
-Of the other kinds, a candidate inside a strict span of its kind is an example, any other
-is a counter-example; features that would give the strict pattern away are left out. Redaction thresholds are set per kind so that, among held-out
+Nothing is labelled by hand. Strict spans are rewritten in place into forms that only the
+loose patterns find, as examples, and into things that look alike but are no personal
+data, as counter-examples: prose and prices after a bracketed "at", times and dotted
+numbers above 255, numbers without a card's check digit, years and sums of money. Redaction thresholds are set per kind so that, among held-out
 candidates, nearly all above them are examples.
 """
 
@@ -45,6 +45,8 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_CLOCK = re.compile(r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?![0-9])")
+
 _DISGUISED_AT = re.compile(r"[\[(] ?at ?[\])]", re.I)
 
 #: How disguised addresses write the at sign and the dots.
@@ -61,14 +63,14 @@ GENERATORS = {
 
 FEATURES = (
     "length", "digits", "groups", "longest_group", "shortest_group", "separators", "distinct_separators",
-    "luhn", "largest_part", "letter_before", "letter_after", "space_before", "space_after", "digits_near", "quotes_near", "marks_near",
+    "luhn", "all_bytes", "clock", "years", "letter_before", "letter_after", "space_before", "space_after", "digits_near", "quotes_near", "marks_near",
     "last_letters", "stops",
 )
 #: So many of them, the first ones, describe numbers only.
 NAMED = FEATURES.index("letter_before")
 
 SPAN = "struct<start: int, kind: int, stop: int>"
-FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, known: boolean, features: array<float>>>, examples array<struct<kind: int, personal: boolean, draw: long, features: array<float>>>"
+FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, features: array<float>>>, examples array<struct<kind: int, personal: boolean, draw: long, features: array<float>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -113,6 +115,12 @@ def strict_spans(text: str, numbers: list[tuple[int, int]]) -> list[tuple[int, i
     return sorted(spans)
 
 
+def holds_card(groups: list[str]) -> bool:
+    """Whether some consecutive groups of digits make up a number with a card's length and check digit."""
+    runs = ("".join(groups[a:b]) for a in range(len(groups)) for b in range(a + 1, len(groups) + 1)) if len(groups) <= 8 else ()
+    return any(14 <= len(digits) <= 19 and luhn(digits) for digits in runs)
+
+
 def format_and_context(text: str, start: int, stop: int) -> list[float]:
     """The ``FEATURES`` of a span."""
     span, before, after = text[start:stop], text[max(0, start - CONTEXT) : start], text[stop : stop + CONTEXT]
@@ -121,7 +129,8 @@ def format_and_context(text: str, start: int, stop: int) -> list[float]:
     near = before + after
     return [float(x) for x in (
         len(span), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), len(marks), len(set(marks)),
-        luhn(digits) if digits else 0, min(max(map(int, groups), default=0), 1e6) if len(digits) < 200 else 1e6,
+        holds_card(groups), all(len(g) < 4 and int(g) <= 255 for g in groups[:4]),
+        _CLOCK.match(span) is not None, sum(len(g) == 4 and g[:2] in ("19", "20") for g in groups),
         before[-1:].isalpha(), after[:1].isalpha(), before[-1:].isspace(), after[:1].isspace(),
         sum(c.isdigit() for c in near), sum(c in "\"'`<>=" for c in near), sum(c in "$%#*&|/_" for c in near),
         len(span) - len(span.rstrip(ascii_letters)), span.count(". "),
@@ -135,7 +144,7 @@ def address_and_context(text: str, start: int, stop: int) -> list[float]:
 
 
 def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:
-    """Strict spans and candidates of one text."""
+    """Strict spans of one text, and the candidates that touch none of them."""
     if not text:
         return [], []
     numbers = [m.span() for m in _NUMBERS.finditer(text)]
@@ -143,12 +152,10 @@ def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:
     made = []
     opened = [(a - (text[a - 1 : a] == "("), b) for a, b in numbers]
     for kind, name in enumerate(KINDS):
-        own = [(a, b) for a, k, b in base if k == kind]
         places = opened if name != "email" else [(0, len(text))] if _DISGUISED_AT.search(text) else []
-        features = address_and_context if name == "email" else format_and_context
         for m in _within(GENERATORS[name], text, places):
-            known = any(a <= m.start() and m.end() <= b for a, b in own)
-            made.append({"start": m.start(), "kind": kind, "stop": m.end(), "known": known, "features": features(text, *m.span())})
+            if not any(a < m.end() and m.start() < b for a, _, b in base):
+                made.append({"start": m.start(), "kind": kind, "stop": m.end(), "features": FEATURES_OF[kind](text, *m.span())})
     return [{"start": a, "kind": k, "stop": b} for a, k, b in base], made
 
 
@@ -162,45 +169,87 @@ def rewritten_email(address: str, words: list[str]) -> Iterator[tuple[str, bool]
         yield f"{one}{at}{len(local)}.{len(domain):02}", False
 
 
+def rewritten_ip(address: str, words: list[str]) -> Iterator[tuple[str, bool]]:
+    """The address with colons for dots, also with a port; the same with a part above 255, and times of day."""
+    parts = [int(p) for p in address.split(".")]
+    for form in ("{}:{}:{}:{}", "{}.{}.{}:{}", "{}:{}:{}:{}:8080"):
+        yield form.format(*parts), True
+        yield form.format(*parts[:3], parts[3] + 256), False
+        yield form.format(parts[0] + 256, *parts[1:]), False
+    for form in ("{:02}:{:02}:{:02}:{:03}", "{:02}:{:02}:{:02}.{:02}"):
+        yield form.format(parts[0] % 24, parts[1] % 60, parts[2] % 60, parts[3]), False
+
+
+def rewritten_card(number: str, words: list[str]) -> Iterator[tuple[str, bool]]:
+    """The card number with other separators or right after another number; the same with a wrong check digit."""
+    digits = re.sub("[^0-9]", "", number)
+    for right, shown in ((True, digits), (False, digits[:-1] + str((int(digits[-1]) + 1 + len(words) % 9) % 10))):
+        groups = re.findall("[0-9]{4}(?=[0-9]{3})|[0-9]+", shown)
+        for mark in ("/", ".", "_", "  ", " - "):
+            yield mark.join(groups), right
+        yield shown, right
+        yield f"{digits[5:9]} {shown}", right
+
+
+def rewritten_phone(number: str, words: list[str]) -> Iterator[tuple[str, bool]]:
+    """The number without its country code, also before another number; years and sums of money."""
+    groups = re.findall("[0-9]+", number)
+    digits = "".join(groups)
+    area, *rest = groups[1:] if len(groups) > 2 else (digits[-10:-7], digits[-7:-4], digits[-4:])
+    area = area if digits[0] == "1" else f"0{area}"
+    for mark in "-. /":
+        yield mark.join((area, *rest)), True
+        yield f"({area}) {mark.join(rest)}", True
+        yield f"{1900 + int(digits[-2:])}{mark}{1950 + int(digits[-2:])}{mark}2024", False
+    yield f"+1 ({area}) {'-'.join(rest)} {digits[-4:] * 4}", True
+    for mark in ". ":
+        for form in ("${}", "{} %", "{}$"):
+            yield form.format(mark.join((digits[-8:-6], digits[-6:-3], digits[-3:]))), False
+
+
+FEATURES_OF = (address_and_context, *[format_and_context] * 3)
+REWRITERS = (rewritten_email, rewritten_ip, rewritten_card, rewritten_phone)
+
+
 def rewritten_examples(text: str | None, base: list[dict]) -> list[dict]:
     """Candidates whose truth is known, because they are strict spans of ``text`` rewritten in their context."""
     made = []
-    for span in [s for s in base if s["kind"] == 0 and s["stop"] - s["start"] <= REWRITTEN_CHARS][:REWRITTEN]:
-        start, stop = span["start"], span["stop"]
-        before, after = text[max(0, start - CONTEXT) : start], text[stop : stop + CONTEXT]
-        words = re.findall("[a-z]+", text[max(0, start - 5 * CONTEXT) : start])
-        for piece, personal in rewritten_email(text[start:stop], words):
-            near = before + piece + after
-            if m := GENERATORS["email"].search(near, len(before)):
-                made.append({"kind": 0, "personal": personal, "draw": crc32(near.encode()), "features": address_and_context(near, *m.span())})
+    for kind, rewriter in enumerate(REWRITERS):
+        for span in [s for s in base if s["kind"] == kind and s["stop"] - s["start"] <= REWRITTEN_CHARS][:REWRITTEN]:
+            start, stop = span["start"], span["stop"]
+            before, after = text[max(0, start - CONTEXT) : start], text[stop : stop + CONTEXT]
+            words = re.findall("[a-z]+", text[max(0, start - 5 * CONTEXT) : start])
+            for piece, personal in rewriter(text[start:stop], words):
+                near = before + piece + after
+                if m := GENERATORS[KINDS[kind]].search(near, len(before)):
+                    if m.start() < len(before) + len(piece):
+                        features = FEATURES_OF[kind](near, *m.span())
+                        made.append({"kind": kind, "personal": personal, "draw": crc32(near.encode()), "features": features})
     return made
 
 
 def _begin() -> Callable[[pa.Array], list]:
     span = [("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())]
     base = pa.list_(pa.struct(span))
-    candidates = pa.list_(pa.struct([*span, ("known", pa.bool_()), ("features", pa.list_(pa.float32()))]))
+    candidates = pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))]))
     examples = pa.list_(pa.struct([("kind", pa.int32()), ("personal", pa.bool_()), ("draw", pa.int64()), ("features", pa.list_(pa.float32()))]))
 
     def compute(texts: pa.Array) -> list:
         texts = texts.to_pylist()
         found = [find_spans(t) for t in texts]
-        known = [
-            rewritten_examples(t, b) + [{"kind": c["kind"], "personal": c["known"], "draw": c["start"], "features": c["features"]} for c in made if c["kind"]]
-            for t, (b, made) in zip(texts, found)
-        ]
+        known = [rewritten_examples(t, b) for t, (b, _) in zip(texts, found)]
         return [pa.array([f[0] for f in found], base), pa.array([f[1] for f in found], candidates), pa.array(known, examples)]
 
     return compute
 
 
 def chosen_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
-    """``(__row, added)``: the candidates that the trees select in each row of ``found(__row, base, candidates, examples)``.
+    """``(__row, added)``: the candidates that the trees select in each row of ``found(__row, candidates, examples)``.
 
     The trees learn from at most ``sample`` examples, an equal share for each kind and the
     same ones each time. Kinds without examples or without counter-examples select nothing.
     """
-    spans = found.select("__row", "base", F.explode("candidates").alias("c")).select("__row", "base", "c.*")
+    spans = found.select("__row", F.explode("candidates").alias("c")).select("__row", "c.*")
     known = found.select(F.explode("examples").alias("e")).select("e.kind", F.col("e.personal").cast("double").alias("label"), "e.features", F.xxhash64("e.draw", "e.features").alias("draw"))
     shares = [known.where(F.col("kind") == k).orderBy("draw", "label").limit(sample // len(KINDS)) for k in range(len(KINDS))]
     drawn = reduce(DataFrame.union, shares)
@@ -220,9 +269,7 @@ def chosen_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PREC
         return nothing
     limit = F.create_map(*[F.lit(x) for k, v in limits.items() for x in (int(k), float(v))])
 
-    free = ~F.exists("base", lambda b: (b["start"] < F.col("stop")) & (F.col("start") < b["stop"]))
-    open_ = spans.where(free & ~F.col("known")).withColumn("vector", vector)
-    selected = trees.transform(open_).where(chance >= limit[F.col("kind")])
+    selected = trees.transform(spans.withColumn("vector", vector)).where(chance >= limit[F.col("kind")])
     return selected.groupBy("__row").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("added"))
 
 
@@ -245,7 +292,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     folder = new_folder(docs.sparkSession, "pii")
     found = with_text_results(docs.drop("__row", "spans"), text, FOUND, _begin, keep)
     found = stored(found.withColumn("__row", F.monotonically_increasing_id()), f"{folder}/found")
-    added = stored(chosen_spans(found.select("__row", "base", "candidates", "examples").where("size(candidates) + size(examples) > 0")), f"{folder}/added")
+    added = stored(chosen_spans(found.select("__row", "candidates", "examples").where("size(candidates) + size(examples) > 0")), f"{folder}/added")
     both = F.array_sort(F.concat("base", F.coalesce("added", F.array())))
     return found.join(added, "__row", "left").withColumn("spans", both).drop("__row", "candidates", "examples", "added")
 

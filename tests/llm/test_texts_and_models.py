@@ -85,7 +85,7 @@ def added_spans(spark, texts: list[str]) -> list[set[tuple[str, str]]]:
     strict = []
     for k in range(400):
         card = next(c for c in (f"4{digits(15)}" for _ in range(999)) if pii.luhn(c))
-        found = [f"{draw.choice(filler)}.{digits(2)}@mail{k % 9}.example.com", f"10.{k % 256}.{k % 99}.7", card, f"+1 ({draw.randint(200, 999)}) 555-{digits(4)}"]
+        found = [f"{draw.choice(filler)}.{digits(2)}@mail{k % 9}.example.com", ".".join(str(draw.randint(1, 255)) for _ in range(4)), card, f"+1 ({draw.randint(200, 999)}) 555-{digits(4)}"]
         strict.append(" ".join(draw.choices(filler, k=9) + [found[k % 4]] + draw.choices(filler, k=9)))
     docs = spark.createDataFrame([*enumerate(texts), *enumerate(strict, len(texts))], "doc_id int, text string")
     rows = pii.find_personal_data(docs).where(F.col("doc_id") < len(texts)).orderBy("doc_id").collect()
@@ -97,6 +97,20 @@ def test_disguised_addresses_are_added(spark):
     assert added_spans(spark, texts) == [{("email", "ann.lee [at] river [dot] org")}, {("email", "bob(at)shop.example.net")}, set(), set()]
 
 
+def test_numbers_in_other_formats_are_added(spark):
+    texts = [
+        "call (602) 555-0143 today", "or 303-555-0177 at night", "paid with 4111/1111/1111/1111 then", "card 5500_0000_0000_0004 was used",
+        "server 192:168:77:140 is down", "order 4111/1111/1111/1112 came", "at 12:30:45:120 it rang", "from 1998-1999 2004 on", "cost $12.345.678 in all",
+        "+1 (602) 555-0143 4111111111111111 both",
+    ]
+    want = [
+        {("phone", "(602) 555-0143")}, {("phone", "303-555-0177")}, {("card", "4111/1111/1111/1111")}, {("card", "5500_0000_0000_0004")},
+        {("ip", "192:168:77:140")}, set(), set(), set(), set(),
+        {("phone", "(602) 555-0143"), ("card", "0143 4111111111111111")},
+    ]
+    assert added_spans(spark, texts) == want
+
+
 def test_redaction_merges_overlapping_spans():
     assert pii.redacted("call 123 now", [(5, 3, 8)]) == "call [phone] now"
     assert pii.redacted("abcdef", [(1, 0, 3), (2, 1, 5)]) == "a[email]f"
