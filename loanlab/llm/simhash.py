@@ -189,26 +189,37 @@ def near_duplicate_groups(
     key of the group; null keys are passed over, so it is null only if the group
     has no other. Repeated rows are returned as often as they come.
     """
+    return _grouped_rows(docs, key, text, shingle, most, [key]).select(key, "fingerprint", "component_id")
+
+
+def _grouped_rows(docs: DataFrame, key: str, text: str, shingle: int, most: int, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row with its ``fingerprint``, the group's ``root`` fingerprint and ``component_id``."""
     folder = new_folder(docs.sparkSession, "simhash")
-    rows = stored(with_fingerprints(docs, text, shingle, [key]), f"{folder}/fingerprints")
+    rows = stored(with_fingerprints(docs, text, shingle, keep), f"{folder}/fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(key).alias("first_key")), f"{folder}/distinct")
     edges = stored(ball_links(distinct, folder, most), f"{folder}/links")
     roots = component_roots(edges, f"{folder}/components")
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.select("fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    groups = stored(rooted.join(named, "root").select("fingerprint", "component_id"), f"{folder}/groups")
-    return rows.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    groups = stored(rooted.join(named, "root").select("fingerprint", "root", "component_id"), f"{folder}/groups")
+    return rows.join(groups, "fingerprint")
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the group's smallest key.
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, most: int = MAX_BITS
+) -> DataFrame:
+    """Keep one row of each near-duplicate group: one with the group's smallest key.
 
-    Columns are unchanged. Rows with a null key are kept only when their whole
-    group has none; of rows that repeat the smallest key, one stays.
+    Columns are unchanged. A row with a null key is kept only when its whole
+    group has none; of rows that repeat the smallest key, one stays. The rows are
+    stored first, so that each has a number of its own, whatever its key.
     """
-    groups = near_duplicate_groups(docs, key, text, **options)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept_key")).distinct()
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows = stored(numbered, new_folder(docs.sparkSession, "simhash-rows"))
+    groups = _grouped_rows(rows, key, text, shingle, most, [key, "__row"])
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("__row"))).alias("first")
+    kept = groups.groupBy("root").agg(first).select("first.__row")
     kept = stored(kept, new_folder(docs.sparkSession, "simhash-kept"))
-    # Hash tables of ids only; texts are shuffled once and neither sorted nor sent to every executor.
-    return docs.join(kept.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("kept_key")), "left_semi")
+    # Hash tables of row numbers only; texts are shuffled once and neither sorted nor sent to every executor.
+    return rows.join(kept.hint("shuffle_hash"), "__row", "left_semi").select(docs.columns)

@@ -128,6 +128,14 @@ def test_near_duplicates(docs, none):
     assert simhash.near_duplicate_groups(none).count() == 0 and simhash.drop_near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, docs):
+    kept = Counter(map(tuple, simhash.drop_near_duplicates(docs).collect()))
+    assert kept == Counter(ROWS[k] for k in (0, 3, 6, 7, 8, 10))
+    rows = [(1, "one text of some words"), (1, COPIED), (0, COPIED), (None, COPIED), (None, LONG), (None, LONG)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[2], rows[4]])
+
+
 @pytest.mark.parametrize("most", [3, 4])
 def test_ball_links_connect_what_brute_force_connects(spark, scratch_dir, most):
     draw = random.Random(4)
