@@ -171,10 +171,14 @@ def find_benchmark_passages(
     not in ``item_ids``. ``keep`` names the input columns to return (default all).
     """
     found = docs
-    for k, block in enumerate(benchmark_blocks(benchmark, item, item_text, block_bytes)):
+    blocks = benchmark_blocks(benchmark, item, item_text, block_bytes)
+    # Every block reads the texts, so they stay until the last one is done.
+    carried = keep is not None and text not in keep and len(blocks) > 1
+    first_keep = [*keep, text] if carried else keep
+    for k, block in enumerate(blocks):
         rows = block.select(F.col(item).cast("string"), item_text).distinct().collect()
-        found = _match_block(found, text, [tuple(r) for r in rows], window, keep if k == 0 else None, merge=k > 0)
-    return found
+        found = _match_block(found, text, [tuple(r) for r in rows], window, first_keep if k == 0 else None, merge=k > 0)
+    return found.drop(text) if carried else found
 
 
 def _match_block(docs, text, items, window, keep, merge) -> DataFrame:

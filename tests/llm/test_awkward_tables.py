@@ -75,6 +75,9 @@ def test_decontamination(spark, docs, none):
     assert [(r.doc_id, r.n_hit, r.item_ids) for r in hit] == [(7, 15, ["q1"])]
     in_blocks = decontamination.find_benchmark_passages(docs, items, block_bytes=20).where("n_hit > 0").collect()
     assert [(r.doc_id, r.n_hit, r.item_ids) for r in in_blocks] == [(7, 15, ["q1"])]
+    narrow = decontamination.find_benchmark_passages(docs, items, keep=["doc_id"], block_bytes=20)
+    assert sorted(narrow.columns) == ["doc_id", "item_ids", "matches", "n_hit", "n_words"]
+    assert [(r.doc_id, r.n_hit, r.item_ids) for r in narrow.where("n_hit > 0").collect()] == [(7, 15, ["q1"])]
     clean = decontamination.remove_contaminated(docs, items)
     assert clean.columns == docs.columns
     assert Counter(map(tuple, clean.collect())) == Counter(r for r in ROWS if r[0] != 7)
