@@ -7,6 +7,7 @@ digests of what the operator finds, small enough to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +20,19 @@ from loanlab.llm import (
     pii,
     quality_classifier,
     quality_rules,
+    sharding,
     simhash,
     token_counts,
     token_files,
+    vector_compression,
     warc,
 )
-from loanlab.llm.texts import new_folder, read_text_table
+from loanlab.llm.texts import new_folder, read_text_table, stored
 
 CONTEXT_TOKENS = 1024
 LIKELY_GOOD = 0.3
 END_OF_DOCUMENT = 1
+SHARDS = 40
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -131,3 +135,26 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_text_table(spark, tables_dir, "documents")
     files = token_files.write_token_files(docs, tokenizer_path("word_bpe_49k.json"), new_folder(spark, "token-files"), END_OF_DOCUMENT)
     return token_files.read_token_files(files).withColumnRenamed("key", "doc_id")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and that of all vectors of its label."""
+    vectors = read_text_table(spark, tables_dir, "embeddings")
+    coded, books = vector_compression.compress(vectors, keep=["vec_id", "label"])
+    coded = stored(coded, new_folder(spark, "vector-codes"))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.components())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document in a repeatable shuffle into 40 shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 16).cast("long").alias("size")
+    docs = read_text_table(spark, tables_dir, "documents").select("doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.dealt(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
