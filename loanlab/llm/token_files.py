@@ -119,8 +119,8 @@ def write_token_files(
         with whole_file(name) as out:
             writer = TokenFileWriter(out)
             while part is not None:
-                for one, pieces in zip(part.column("key").to_pylist(), encoder.pieces(part.column("text").to_pylist())):
-                    ids = b"".join([*pieces, last])
+                for one, found in zip(part.column("key").to_pylist(), encoder.ids(part.column("text").to_pylist())):
+                    ids = found.tobytes() + last
                     total += len(ids) // 4
                     writer.add(one, ids)
                 part = next(slices, None)
