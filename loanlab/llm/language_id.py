@@ -25,6 +25,7 @@ from loanlab.llm.texts import with_text_results
 DIMENSIONS = 1024
 TEXTS_PER_LANGUAGE = 1_500
 UNDETERMINED = "und"
+UNIT = 1 << 20
 _BLOCK = 4096
 
 
@@ -92,36 +93,47 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_prototypes(
-    docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = TEXTS_PER_LANGUAGE, dimensions: int = DIMENSIONS
+    docs: DataFrame,
+    text: str = "text",
+    language: str = "lang",
+    key: str = "doc_id",
+    per_language: int = TEXTS_PER_LANGUAGE,
+    dimensions: int = DIMENSIONS,
 ) -> dict[str, np.ndarray]:
     """A prototype for each value of ``language``, from about ``per_language`` whole texts of each.
 
-    Rows with a null language or text are passed over. The texts are drawn by their
-    hash, so the same table gives the same prototypes.
+    Rows with a null language or text are passed over. Rows are drawn by the hash of
+    ``key`` and text, so the same table gives the same prototypes and copies of a text are
+    drawn one by one; the row with the least hash is always in, so no language is left out.
+    A row that is repeated with its key counts once. ``language`` should hold a short list
+    of languages: each has a prototype on the driver.
     """
-    known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).alias("of"), F.col(text).alias("text"))
-    counts = {r["of"]: r["count"] for r in known.groupBy("of").count().collect()}
+    hash_of = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(1 << 40))
+    known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
+    known = known.select(F.col(language).alias("of"), F.col(text).alias("text"), hash_of.alias("draw"))
+    counts = known.groupBy("of").agg(F.count(F.lit(1)).alias("rows"), F.min("draw").alias("least")).collect()
     if not counts:
         return {}
-    shares = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, per_language / n))])
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("of")] * float(1 << 20))
+    limit = {r["of"]: max(r["least"], int(min(1.0, per_language / r["rows"]) * (1 << 40))) for r in counts}
+    limits = F.create_map(*[F.lit(x) for k, v in sorted(limit.items()) for x in (k, v)])
+    drawn = known.where(F.col("draw") <= limits[F.col("of")]).dropDuplicates(["of", "draw"])
 
     def add(batches):
+        """Whole-number sums of the texts' directions: they do not depend on how rows are dealt to tasks."""
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = directions(text_vectors(part.column("text").to_pylist(), dimensions))
+                found = np.rint(directions(text_vectors(part.column("text").to_pylist(), dimensions)) * UNIT).astype(np.int64)
                 of = np.array(part.column("of").to_pylist(), object)
                 for one in set(of):
                     sums[one] = sums.get(one, 0) + found[of == one].sum(axis=0)
-        if sums:
-            yield pa.RecordBatch.from_pydict({"of": list(sums), "total": [v.astype("<f4").tobytes() for v in sums.values()]})
+        yield pa.RecordBatch.from_pydict({"of": pa.array(sums, pa.string()), "total": pa.array([*sums.values()], pa.list_(pa.int64()))})
 
-    prototypes: dict[str, np.ndarray] = {}
-    for row in drawn.mapInArrow(add, "of string, total binary").toLocalIterator():
-        prototypes[row["of"]] = prototypes.get(row["of"], 0) + np.frombuffer(row["total"], "<f4").astype(float)
-    return dict(sorted(prototypes.items()))
+    partial = drawn.select("of", "text").mapInArrow(add, "of string, total array<long>").select("of", F.posexplode("total").alias("at", "total"))
+    totals = partial.groupBy("of", "at").agg(F.sum("total").alias("total"))
+    rows = totals.groupBy("of").agg(F.array_sort(F.collect_list(F.struct("at", "total"))).alias("totals")).collect()
+    return {r["of"]: np.array([t["total"] for t in r["totals"]], float) for r in sorted(rows, key=lambda r: r["of"])}
 
 
 def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text", keep: list[str] | None = None) -> DataFrame:
