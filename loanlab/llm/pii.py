@@ -16,8 +16,10 @@ candidates, nearly all above them are examples.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import reduce
+from heapq import heappush, heappushpop
 from string import ascii_letters
 from zlib import crc32
 
@@ -70,7 +72,7 @@ FEATURES = (
 NAMED = FEATURES.index("letter_before")
 
 SPAN = "struct<start: int, kind: int, stop: int>"
-FOUND = f"base array<{SPAN}>, candidates array<struct<start: int, kind: int, stop: int, features: array<float>>>, examples array<struct<kind: int, personal: boolean, draw: long, features: array<float>>>"
+FOUND = f"base array<{SPAN}>, __candidates array<struct<start: int, kind: int, stop: int, features: array<float>>>, __examples array<struct<kind: int, personal: boolean, draw: long, features: array<float>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -151,10 +153,15 @@ def find_spans(text: str | None) -> tuple[list[dict], list[dict]]:
     base = strict_spans(text, numbers)
     made = []
     opened = [(a - (text[a - 1 : a] == "("), b) for a, b in numbers]
+    taken, reached = [], []  # strict spans in order of start, with the furthest stop up to each
+    for a, _, b in base:
+        taken.append(a)
+        reached.append(max(b, reached[-1] if reached else 0))
     for kind, name in enumerate(KINDS):
         places = opened if name != "email" else [(0, len(text))] if _DISGUISED_AT.search(text) else []
         for m in _within(GENERATORS[name], text, places):
-            if not any(a < m.end() and m.start() < b for a, _, b in base):
+            before = bisect_left(taken, m.end())
+            if not before or reached[before - 1] <= m.start():
                 made.append({"start": m.start(), "kind": kind, "stop": m.end(), "features": FEATURES_OF[kind](text, *m.span())})
     return [{"start": a, "kind": k, "stop": b} for a, k, b in base], made
 
@@ -211,20 +218,47 @@ FEATURES_OF = (address_and_context, *[format_and_context] * 3)
 REWRITERS = (rewritten_email, rewritten_ip, rewritten_card, rewritten_phone)
 
 
-def rewritten_examples(text: str | None, base: list[dict]) -> list[dict]:
-    """Candidates whose truth is known, because they are strict spans of ``text`` rewritten in their context."""
+class Draws:
+    """Says of a number whether it is new and among the ``most`` smallest so far.
+
+    What it lets through in all tasks together holds the smallest numbers of all, and
+    grows only with the logarithm of how many it is asked about.
+    """
+
+    def __init__(self, most: int):
+        self.most, self.least, self.known = most, [], set()
+
+    def __call__(self, draw: int) -> bool:
+        if draw in self.known or (len(self.least) == self.most and draw > -self.least[0]):
+            return False
+        self.known.add(draw)
+        if len(self.least) < self.most:
+            heappush(self.least, -draw)
+        else:
+            self.known.remove(-heappushpop(self.least, -draw))
+        return True
+
+
+def rewritten_examples(text: str | None, base: list[dict], drawn: list[Callable[[int], bool]]) -> list[dict]:
+    """Candidates whose truth is known, because they are strict spans of ``text`` rewritten in their context.
+
+    Only spans that ``drawn``, one function a kind, accepts by the hash of their surroundings are rewritten.
+    """
     made = []
     for kind, rewriter in enumerate(REWRITERS):
         for span in [s for s in base if s["kind"] == kind and s["stop"] - s["start"] <= REWRITTEN_CHARS][:REWRITTEN]:
             start, stop = span["start"], span["stop"]
             before, after = text[max(0, start - CONTEXT) : start], text[stop : stop + CONTEXT]
+            draw = crc32((before + text[start:stop] + after).encode())
+            if not drawn[kind](draw):
+                continue
             words = re.findall("[a-z]+", text[max(0, start - 5 * CONTEXT) : start])
             for piece, personal in rewriter(text[start:stop], words):
                 near = before + piece + after
                 if m := GENERATORS[KINDS[kind]].search(near, len(before)):
                     if m.start() < len(before) + len(piece):
                         features = FEATURES_OF[kind](near, *m.span())
-                        made.append({"kind": kind, "personal": personal, "draw": crc32(near.encode()), "features": features})
+                        made.append({"kind": kind, "personal": personal, "draw": draw, "features": features})
     return made
 
 
@@ -234,29 +268,31 @@ def _begin() -> Callable[[pa.Array], list]:
     candidates = pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))]))
     examples = pa.list_(pa.struct([("kind", pa.int32()), ("personal", pa.bool_()), ("draw", pa.int64()), ("features", pa.list_(pa.float32()))]))
 
+    drawn = [Draws(SAMPLE // len(KINDS)) for _ in KINDS]
+
     def compute(texts: pa.Array) -> list:
         texts = texts.to_pylist()
         found = [find_spans(t) for t in texts]
-        known = [rewritten_examples(t, b) for t, (b, _) in zip(texts, found)]
+        known = [rewritten_examples(t, b, drawn) for t, (b, _) in zip(texts, found)]
         return [pa.array([f[0] for f in found], base), pa.array([f[1] for f in found], candidates), pa.array(known, examples)]
 
     return compute
 
 
 def chosen_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
-    """``(__row, added)``: the candidates that the trees select in each row of ``found(__row, candidates, examples)``.
+    """``(__row, __added)``: the candidates that the trees select in each row of ``found(__row, __candidates, __examples)``.
 
     The trees learn from at most ``sample`` examples, an equal share for each kind and the
     same ones each time. Kinds without examples or without counter-examples select nothing.
     """
-    spans = found.select("__row", F.explode("candidates").alias("c")).select("__row", "c.*")
-    known = found.select(F.explode("examples").alias("e")).select("e.kind", F.col("e.personal").cast("double").alias("label"), "e.features", F.xxhash64("e.draw", "e.features").alias("draw"))
-    shares = [known.where(F.col("kind") == k).orderBy("draw", "label").limit(sample // len(KINDS)) for k in range(len(KINDS))]
+    spans = found.select("__row", F.explode("__candidates").alias("c")).select("__row", "c.*")
+    known = found.select(F.explode("__examples").alias("e")).select("e.kind", F.col("e.personal").cast("double").alias("label"), "e.features", F.col("e.draw")).distinct()
+    shares = [known.where(F.col("kind") == k).orderBy("draw", "label", "features").limit(sample // len(KINDS)) for k in range(len(KINDS))]
     drawn = reduce(DataFrame.union, shares)
     drawn = stored(drawn, new_folder(found.sparkSession, "pii-sample"))
     with_kind = F.concat(F.transform(F.array(*[F.lit(k) for k in range(len(KINDS))]), lambda k: (F.col("kind") == k).cast("float")), F.col("features"))
     vector = array_to_vector(with_kind)
-    nothing = found.where("false").select("__row", F.expr(f"cast(null as array<{SPAN}>)").alias("added"))
+    nothing = found.where("false").select("__row", F.expr(f"cast(null as array<{SPAN}>)").alias("__added"))
     if len(drawn.groupBy("label").count().take(2)) < 2:
         return nothing
 
@@ -270,7 +306,7 @@ def chosen_spans(found: DataFrame, sample: int = SAMPLE, precision: float = PREC
     limit = F.create_map(*[F.lit(x) for k, v in limits.items() for x in (int(k), float(v))])
 
     selected = trees.transform(spans.withColumn("vector", vector)).where(chance >= limit[F.col("kind")])
-    return selected.groupBy("__row").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("added"))
+    return selected.groupBy("__row").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("__added"))
 
 
 def threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
@@ -292,9 +328,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | No
     folder = new_folder(docs.sparkSession, "pii")
     found = with_text_results(docs.drop("__row", "spans"), text, FOUND, _begin, keep)
     found = stored(found.withColumn("__row", F.monotonically_increasing_id()), f"{folder}/found")
-    added = stored(chosen_spans(found.select("__row", "candidates", "examples").where("size(candidates) + size(examples) > 0")), f"{folder}/added")
-    both = F.array_sort(F.concat("base", F.coalesce("added", F.array())))
-    return found.join(added, "__row", "left").withColumn("spans", both).drop("__row", "candidates", "examples", "added")
+    added = stored(chosen_spans(found.select("__row", "__candidates", "__examples").where("size(__candidates) + size(__examples) > 0")), f"{folder}/added")
+    both = F.array_sort(F.concat("base", F.coalesce("__added", F.array())))
+    return found.join(added, "__row", "left").withColumn("spans", both).drop("__row", "__candidates", "__examples", "__added")
 
 
 def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
