@@ -201,7 +201,8 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, shingle: int, most: int,
     roots = component_roots(edges, f"{folder}/components")
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.select("fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
+    # Stored, so that the join reads both sides afresh and adaptive execution can split a large group.
+    named = stored(rooted.groupBy("root").agg(F.min("first_key").alias("component_id")), f"{folder}/named")
     groups = stored(rooted.join(named, "root").select("fingerprint", "root", "component_id"), f"{folder}/groups")
     return rows.join(groups, "fingerprint")
 
