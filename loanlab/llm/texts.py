@@ -56,7 +56,8 @@ def labelled_sample(
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     drawn = known.groupBy(F.col(key).alias("sampled_id")).agg(F.min(label).alias("target"))
     drawn = drawn.orderBy(F.xxhash64("sampled_id"), "sampled_id").limit(most)
-    return docs.drop("target").join(F.broadcast(drawn), F.col(key) == F.col("sampled_id")).drop("sampled_id")
+    rest = docs.drop("target")
+    return rest.join(F.broadcast(drawn), rest[key] == drawn["sampled_id"]).drop(drawn["sampled_id"])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -201,3 +201,30 @@ def test_web_archives(spark, scratch_dir):
     alone = warc.read_archives(warc.write_archives(table, f"{scratch_dir}/b", least_bytes=5)).collect()
     assert {r.record_type for r in alone} == {"response"}
     assert warc.read_archives(warc.write_archives(table.where("false"), f"{scratch_dir}/c")).count() == 0
+
+
+def test_columns_that_clash_with_inner_names(docs, labels):
+    """Input columns named like an operator's own intermediate ones come back as they were."""
+    own = {"added": F.lit(1), "candidates": F.lit("c"), "examples": F.lit("e"), "sampled_id": F.lit(7), "target": F.lit(3)}
+    clashing = docs.withColumns(own)
+    found = pii.find_personal_data(clashing).collect()
+    assert {(r.added, r.candidates, r.examples) for r in found} == {(1, "c", "e")}
+    rules = quality_rules.learn_quality_rules(clashing, labels)
+    assert quality_rules.good_documents(clashing, rules).columns == clashing.columns
+    scores = quality_classifier.with_quality(clashing, quality_classifier.learn_quality(clashing, labels))
+    assert {r.sampled_id for r in scores.collect()} == {7}
+
+
+def test_copies_of_one_text_teach_their_language(spark):
+    texts = {"en": "the green boats of the quiet river", "de": "die schnellen Boote auf dem Fluss", "fr": "les bateaux verts de la riviere"}
+    rows = [(k, t, lang) for k, (lang, t) in enumerate([*texts.items()] * 400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for rows in (table, table.withColumn("doc_id", F.lit(1))):
+        prototypes = language_id.learn_prototypes(rows, per_language=20)
+        assert set(prototypes) == set(texts)
+        assert {(r.lang, r.lang_pred) for r in language_id.with_language(rows, prototypes).distinct().collect()} == {(x, x) for x in texts}
+
+
+def test_prototypes_do_not_depend_on_partitions(docs):
+    one, many = (language_id.learn_prototypes(docs.repartition(n, "text")) for n in (1, 7))
+    assert one.keys() == many.keys() and all((one[k] == many[k]).all() for k in one)

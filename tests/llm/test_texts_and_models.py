@@ -70,6 +70,19 @@ def test_long_runs_take_linear_time():
         pii.find_spans(text)
 
 
+def test_many_strict_spans_and_candidates_take_linear_time():
+    text = "+1 (602) 555-0100 x 602 555 0100 x " * 20_000  # made-up phone numbers
+    base, made = pii.find_spans(text)
+    assert len(base) == 20_000 and len(made) == 20_000
+
+
+def test_draws_let_the_smallest_through():
+    numbers = [random.Random(2).randrange(1000) for _ in range(500)] * 2
+    draws = pii.Draws(20)
+    passed = [n for n in numbers if draws(n)]
+    assert set(sorted(set(numbers))[:20]) <= set(passed) and len(passed) < 150
+
+
 def test_threshold_keeps_ties_together():
     chances, labels = np.array([0.9, 0.8, 0.8, 0.5]), np.array([1, 1, 0, 1])
     assert pii.threshold(chances, labels, 0.99) == 0.9
@@ -169,7 +182,7 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     want = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
     for start in range(0, len(texts), 50):
         part = texts[start : start + 50]
-        assert encoder.ids(part) == [np.array(e.ids, "<u4").tobytes() for e in want[start : start + 50]]
+        assert [i.tolist() for i in encoder.ids(part)] == [e.ids for e in want[start : start + 50]]
         assert encoder.counts(part) == [len(e.ids) for e in want[start : start + 50]]
 
 
