@@ -29,12 +29,9 @@ def category_columns(df: DataFrame) -> list[str]:
     return columns_of_type(drop_columns(df, preset.NON_FEATURE_COLUMNS), "string")
 
 
-def encoding_pipeline(categories: Sequence[str], extra_numeric: Sequence[str] = ()) -> Pipeline:
+def encoding_pipeline(categories: Sequence[str]) -> Pipeline:
     """Index, one-hot encode and assemble ``categories`` into ``features``.
 
-    ``extra_numeric`` columns, if any, are appended to the vector after the
-    one-hot blocks.
-
     Labels are indexed with a ``=`` in front, because the encoder has no name
     for an empty one; the marked copies stay as columns ``__<category>``.
     """
@@ -52,7 +49,7 @@ def encoding_pipeline(categories: Sequence[str], extra_numeric: Sequence[str] =
         dropLast=True,
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_encoded" for c in categories] + list(extra_numeric), outputCol="features"
+        inputCols=[f"{c}_encoded" for c in categories], outputCol="features"
     )
     return Pipeline(stages=[marker, indexer, encoder, assembler])
 

@@ -26,7 +26,7 @@ from loanlab.operators import cleaning, evaluation, models
 from loanlab.plans import features as feat
 from loanlab.plans import loans as lp
 from loanlab.plans import preset
-from loanlab.sources.sinks import export_csv, new_export_folder, read_csv
+from loanlab.sources.sinks import read_csv, replace_csv
 from loanlab.sources.tables import TableStore, input_fingerprint, read_table
 
 RAW_TABLES = ["loans", "loan_lenders"]
@@ -139,7 +139,7 @@ class LoanRun:
 
         Comparisons and per-model queries share the fitted model, so a model
         is trained once and its predictions agree everywhere. Fitted models
-        are small driver-side objects; ``save_models`` stores them.
+        are small driver-side objects.
         """
         key = (self.spark.sparkContext.applicationId, self.store.root, self.tag, ready, task, name)
         if key in _FITTED:
@@ -156,15 +156,6 @@ class LoanRun:
         _FITTED[key] = model
         return model
 
-    def save_models(self, ready: str = "model_ready") -> dict[str, str]:
-        """Save every fitted model of ``ready`` under the run's ``models`` folder."""
-        paths = {}
-        app = self.spark.sparkContext.applicationId
-        for (app_id, root, tag, kind, task, name), model in _FITTED.items():
-            if app_id == app and root == self.store.root and tag == self.tag and kind == ready:
-                paths[f"{task}_{name}"] = self.store.save(f"models/{ready}/{task}_{name}", model, self.tag)
-        return paths
-
     def regression(self) -> DataFrame:
         return self._stored("regression_comparison", lambda: compare_regressors(self, "model_ready"))
 
@@ -295,30 +286,30 @@ def full_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "stage string, output_rows bigint")
 
 
-def export_reports(spark: SparkSession, reports: dict[str, DataFrame], base: str) -> DataFrame:
-    """Write each report as CSV with a header under a new folder in ``base``.
+def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each report as ``<name>.csv`` with a header into ``folder``, in place of an earlier export.
 
-    Each call writes a new export folder; the newest folder is the current
-    export, and nothing earlier is overwritten. Returns the data rows per
-    report, counted by reading the files back.
+    Returns the data rows per report, counted by reading the files back.
     """
-    folder = new_export_folder(base)
     counts = []
     for name, report in reports.items():
-        path = f"{folder}/{name}"
-        export_csv(report, path)
+        path = f"{folder.rstrip('/')}/{name}.csv"
+        replace_csv(report, path)
         counts.append((name, read_csv(spark, path, infer_types=False).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
-def export_exploration_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the four exploration reports as CSV with a header; rows per report."""
+def export_exploration_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the four exploration reports as CSV with a header into ``folder``; rows per report.
+
+    The default folder is ``exports`` below the run's stored tables.
+    """
     run = LoanRun.open(spark, tables_dir)
-    return export_reports(spark, run.exploration_reports(), run.store.path("exports"))
+    return export_reports(spark, run.exploration_reports(), folder or run.store.path("exports"))
 
 
-def export_model_comparison_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the regression and classification comparisons as CSV with a header."""
+def export_model_comparison_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the regression and classification comparisons as CSV with a header into ``folder``."""
     run = LoanRun.open(spark, tables_dir)
     comparisons = {"regression_comparison": run.regression(), "classification_comparison": run.classification()}
-    return export_reports(spark, comparisons, run.store.path("exports"))
+    return export_reports(spark, comparisons, folder or run.store.path("exports"))

@@ -56,10 +56,8 @@ def clean_loans(loans: DataFrame) -> DataFrame:
 
 def usd_cohort(clean: DataFrame) -> DataFrame:
     """COHORT: exact 'USD' currency and a funded or expired status."""
-    return cleaning.filter_all(
-        clean,
-        [F.col("currency") == F.lit(preset.COHORT_CURRENCY), F.col("status").isin(preset.COHORT_STATUSES)],
-    )
+    dollars = cleaning.filter_equals(clean, "currency", preset.COHORT_CURRENCY)
+    return cleaning.filter_in(dollars, "status", preset.COHORT_STATUSES)
 
 
 def lender_join(cohort: DataFrame, lenders: DataFrame) -> DataFrame:

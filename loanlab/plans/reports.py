@@ -301,8 +301,12 @@ def keyed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bernoulli_sample_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded 1% Bernoulli sample of JOINED rows, drawn row by row."""
-    return sampling.bernoulli_sample(joined_table(spark, tables_dir), preset.SAMPLE_FRACTION, preset.SAMPLE_SEED)
+    """Seeded 1% Bernoulli sample of JOINED rows, drawn row by row.
+
+    The rows come from the stored table, whose files keep them in the same order
+    for every run; a join gives no fixed order.
+    """
+    return sampling.bernoulli_sample(LoanRun.open(spark, tables_dir).joined(), preset.SAMPLE_FRACTION, preset.SAMPLE_SEED)
 
 
 CLEANING_STAGE_COUNTS_SQL = f"""

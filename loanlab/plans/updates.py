@@ -3,7 +3,8 @@
 The streaming ones run their Structured Streaming query until it has
 caught up with the feed (``availableNow``), then return the table the
 query maintains; a later call resumes from the checkpoint and processes
-only new files. The batch reports read the feed as a table.
+only new files. If a file it has read was replaced, it starts afresh. The
+batch reports read the feed as a table.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from pyspark.sql import functions as F
 from loanlab.operators import aggregates, joins, merge
 from loanlab.plans.jobs import LoanRun
 from loanlab.plans.reports import CLEAN_LOANS_SQL
-from loanlab.sources.tables import TableStore, read_table
+from loanlab.sources.tables import TableStore, file_stamps, read_table
 from loanlab.streaming import loan_state
 from loanlab.streaming import updates as su
+from loanlab.streaming.feeds import generation_store
 
 FEED_FILES = "loan_updates.parquet"
 
 
 def _outputs(spark: SparkSession, tables_dir: str) -> su.StreamOutputs:
-    return su.StreamOutputs(TableStore.for_inputs(spark, tables_dir))
+    files = file_stamps(spark, [f"{tables_dir}/{FEED_FILES}"])
+    return su.StreamOutputs(generation_store(TableStore.for_inputs(spark, tables_dir), "loan_updates", files))
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +149,8 @@ def apply_updates_to_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs, status = _status_table(spark, tables_dir)
     run = LoanRun.open(spark, tables_dir)
     state = outputs.store.latest_version(loan_state.TOTALS) or "none"
-    tag = f"u{run.tag}.{state.rsplit('-', 1)[-1]}"
-    return outputs.store.materialize("clean", lambda: apply_status_updates(run.clean(), status), tag)
+    tag = f"u{run.tag}.{state.split('-', 1)[-1].replace('-', '.')}"
+    return run.store.materialize("clean", lambda: apply_status_updates(run.clean(), status), tag)
 
 
 LATE_UPDATE_REPORT_SQL = """

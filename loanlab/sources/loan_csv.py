@@ -69,7 +69,7 @@ BOM = "\ufeff"
 # One field: quoted (with "" for a quote) or plain. Possessive quantifiers
 # keep the Java regex engine from backtracking over long descriptions.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _TOKEN = rf"(?:^|(?<=,))({_FIELD})"
 
 # Plain decimal and integer forms accepted for numeric fields.

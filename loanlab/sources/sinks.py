@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +34,17 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer_types: bool = Tr
     return reader.option("inferSchema", infer_types).csv(path)
 
 
-def new_export_folder(base: str) -> str:
-    """A new, sortable export folder under ``base``; the newest is the current export."""
-    return f"{base.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def replace_csv(df: DataFrame, path: str) -> None:
+    """Write the rows of ``df``, a report of limited size, as the CSV file ``path``, in place of an earlier one.
+
+    The rows go to a new folder beside the file first, and that folder is removed
+    again, so a failing report leaves the earlier file as it was.
+    """
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    made = f"{path}-{uuid.uuid4().hex}"
+    export_csv(df.coalesce(1), made)
+    folder, target = jvm.org.apache.hadoop.fs.Path(made), jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    part = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{made}/part-*"))[0].getPath()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, target, False, True, conf)
+    fs.delete(folder, True)

@@ -20,6 +20,7 @@ gets a fresh temporary folder.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import time
 import uuid
@@ -33,7 +34,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return read_parquet(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -86,22 +87,32 @@ def warehouse_root(spark: SparkSession) -> str:
 STORE_FORMAT = "f2"
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short digest of the input files' names, sizes and modification times."""
+_STATUS = re.compile(r"path=(.*?); isDirectory=(true|false)(?:; length=([0-9]+))?.*?; modification_time=([0-9]+)")
+
+
+def file_stamps(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, size and modification time of every file at or below ``paths``, with one call a folder."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for path in sorted(paths):
+    stamps, left = [], sorted(paths, reverse=True)
+    while left:
+        path = left.pop()
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
-            parts.append(f"{path}:missing")
+            stamps.append(f"{path}:missing")
             continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+        for found, folder, size, changed in _STATUS.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p))):
+            if folder == "true":
+                left.append(found)
+            else:
+                stamps.append(f"{found}:{size}:{changed}")
+    return stamps
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the input files' names, sizes and modification times."""
+    return hashlib.sha1("\n".join(sorted(file_stamps(spark, paths))).encode()).hexdigest()[:16]
 
 
 def new_version_name(tag: str = "0") -> str:

@@ -172,11 +172,13 @@ def test_exported_reports_read_back_to_the_same_rows(spark, scratch_dir):
 
     run = jobs.LoanRun.open(spark, tables_dir("sf0.01"))
     reports = {**run.exploration_reports(), "regression_comparison": run.regression()}
-    base = os.path.join(scratch_dir, "exports")
-    counts = {r.report: r.rows for r in jobs.export_reports(spark, reports, base).collect()}
-    (folder,) = os.listdir(base)
+    folder = os.path.join(scratch_dir, "exports")
+    # An earlier export with other rows is replaced.
+    jobs.export_reports(spark, {name: report.limit(0) for name, report in reports.items()}, folder)
+    counts = {r.report: r.rows for r in jobs.export_reports(spark, reports, folder).collect()}
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == sorted(f"{name}.csv" for name in reports)
     for name, report in reports.items():
-        back = read_csv(spark, os.path.join(base, folder, name), schema=report.schema)
+        back = read_csv(spark, os.path.join(folder, f"{name}.csv"), schema=report.schema)
         assert back.columns == report.columns
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
         assert counts[name] == report.count()

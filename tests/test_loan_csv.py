@@ -8,6 +8,7 @@ import re
 
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 
 from loanlab.sources import loan_csv
 
@@ -134,3 +135,10 @@ def test_only_exact_forms_are_valid(spark):
     assert rejected == {
         2: ("bad_value", rows[1][2][:-1]), 3: ("bad_value", rows[2][2]), 4: ("bad_value", f"{rows[3][2]}\n{rows[4][2]}")
     }
+
+
+@pytest.mark.parametrize("ending", ["\r", "\u2028", "\u0085", "x"])
+def test_text_after_a_closing_quote_is_malformed(spark, ending):
+    """Made-up record; one carriage return belongs to the line, anything more does not."""
+    fields = loan_csv.split_fields(F.lit(f'1,"2016-03-04 10:11:12.000 +0000"{ending}'))
+    assert spark.range(1).select(fields).first()[0] is None
