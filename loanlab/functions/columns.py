@@ -54,3 +54,16 @@ def is_nan_or_null(col: str | Column) -> Column:
     """True when a floating-point value is NULL or NaN."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | F.isnan(c)
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def full_days(start: str | Column, stop: str | Column) -> Column:
+    """Full 24-hour spans between two timestamps."""
+    return F.floor((F.unix_micros(stop) - F.unix_micros(start)) / F.lit(DAY_MICROS))
+
+
+def utc_month(time: str | Column) -> Column:
+    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(DAY_MICROS)).cast("int")), "month")

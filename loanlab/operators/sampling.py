@@ -1,22 +1,26 @@
 """Samples and train/test splits.
 
-Two modes:
+Three modes:
 
 - keyed: a row is chosen by a hash of ``seed:key``. The choice does not
   depend on partitioning, task retries or row order, and all rows that share
   a key go the same way, so a loan never straddles train and test.
 - random: Spark's seeded Bernoulli draw per row, as ``DataFrame.sample``
   does. It is repeatable only for the same input layout.
+- quota: as keyed, with an exact share of every stratum.
 
-Both are narrow, per-row filters: no shuffle, no driver round trip.
+The first two are narrow, per-row filters: no shuffle, no driver round trip.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.functions.columns import keyed_draw
+from loanlab.functions.columns import keyed_draw, keyed_hash
 
 
 def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
@@ -43,3 +47,24 @@ def random_split_column(df: DataFrame, train_fraction: float, seed: int, name: s
     """
     draw = F.rand(seed)
     return df.withColumn(name, F.when(draw < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
+
+
+def quota_split(keys: DataFrame, key: str, strata: list[str], fraction: float, seed: int, name: str = "split") -> DataFrame:
+    """Add ``split``: 'train' for exactly ``fraction`` of the keys of each stratum, rounded, else 'test'.
+
+    Keys must be distinct. Those with the smallest keyed hashes train, so the choice is
+    random but the same on every run. Hashes are counted in ranges first, and only keys
+    of one range and stratum are ordered in one task, not the whole stratum.
+    """
+    drawn = keys.withColumn("__hash", keyed_hash(seed, key)).withColumn("__range", F.shiftright("__hash", 20))
+    groups = [*strata, "__range"]
+    sizes = drawn.groupBy(*groups).agg(F.count(F.lit(1)).alias("__keys"))
+    own = Window.partitionBy(*strata)
+    before = F.coalesce(F.sum("__keys").over(own.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quota = F.floor(F.sum("__keys").over(own) * F.lit(fraction) + 0.5)
+    open_places = sizes.select(*[F.col(c).alias(f"__own_{c}") for c in groups], (quota - before).alias("__places"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__own_{c}")) for c in groups])
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("__hash", key))
+    chosen = drawn.withColumn("__place", place).join(open_places, same)
+    label = F.when(F.col("__place") <= F.col("__places"), F.lit("train")).otherwise(F.lit("test"))
+    return chosen.select(*keys.columns, label.alias(name))

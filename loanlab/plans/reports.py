@@ -300,6 +300,29 @@ def keyed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lp.keyed_split(joined_table(spark, tables_dir))
 
 
+STRATIFIED_TRAIN_TEST_SPLIT_SQL = f"""
+WITH j AS ({COHORT_LENDER_JOIN_SQL}),
+k AS (SELECT loan_id, min(row(country_code, status)) AS stratum,
+             CAST('0x' || md5('{preset.SPLIT_SEED}:' || loan_id)[:8] AS BIGINT) AS h FROM j GROUP BY loan_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h, loan_id) AS place, count(*) OVER (PARTITION BY stratum) AS n FROM k)
+SELECT j.*, CASE WHEN place <= floor(CAST({preset.TRAIN_FRACTION} AS DOUBLE) * n + 0.5) THEN 'train' ELSE 'test' END AS split
+FROM j JOIN r USING (loan_id)
+"""
+
+
+def stratified_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JOINED rows split so that every country and status has its exact 70% of loans in training.
+
+    Small countries, which a plain random split may leave without test loans, keep their
+    share. A loan whose rows differ belongs to the first of its country and status pairs.
+    """
+    joined = LoanRun.open(spark, tables_dir).joined()
+    first = joined.groupBy(preset.LOAN_KEY).agg(F.min(F.struct("country_code", "status")).alias("of"))
+    strata = first.select(preset.LOAN_KEY, "of.country_code", "of.status")
+    split = sampling.quota_split(strata, preset.LOAN_KEY, ["country_code", "status"], preset.TRAIN_FRACTION, preset.SPLIT_SEED)
+    return joined.join(split.select(preset.LOAN_KEY, "split"), preset.LOAN_KEY).select(*joined.columns, "split")
+
+
 def bernoulli_sample_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 1% Bernoulli sample of JOINED rows, drawn row by row.
 

@@ -16,7 +16,7 @@ from loanlab.operators import aggregates, joins, merge
 from loanlab.plans.jobs import LoanRun
 from loanlab.plans.reports import CLEAN_LOANS_SQL
 from loanlab.sources.tables import TableStore, file_stamps, read_table
-from loanlab.streaming import loan_state
+from loanlab.streaming import loan_state, outcomes
 from loanlab.streaming import updates as su
 from loanlab.streaming.feeds import generation_store
 
@@ -182,3 +182,24 @@ def orphan_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "loan_updates").select("loan_id", "update_id")
     changes = aggregates.count_by(feed.dropDuplicates(["loan_id", "update_id"]), ["loan_id"], "changes")
     return joins.rows_without_match(changes, read_table(spark, tables_dir, "loans"), "loan_id")
+
+
+FUNDED_WITHIN_WEEK_SQL = f"""
+WITH u AS ({DISTINCT_UPDATES_SQL}), l AS (SELECT DISTINCT loan_id, posted_time FROM loans)
+SELECT l.loan_id, l.posted_time, min(u.event_time) AS funded_time
+FROM l LEFT JOIN u ON u.loan_id = l.loan_id AND lower(trim(u.status, ' ')) = 'funded'
+  AND u.event_time BETWEEN l.posted_time AND l.posted_time + INTERVAL 7 DAY AND u.ingest_time <= u.event_time + INTERVAL 4 DAY
+WHERE (SELECT max(ingest_time) FROM loan_updates) > l.posted_time + INTERVAL 11 DAY
+GROUP BY l.loan_id, l.posted_time
+"""
+
+
+def funded_within_week_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose first week is over, with the time they were fully funded in it, if they were.
+
+    Listings and changes are both read as streams; each outcome is appended once.
+    """
+    files = file_stamps(spark, [f"{tables_dir}/loans.parquet", f"{tables_dir}/{FEED_FILES}"])
+    outputs = su.StreamOutputs(generation_store(TableStore.for_inputs(spark, tables_dir), "listings_and_updates", files))
+    listings = su.read_update_feed(spark, tables_dir, "loans.parquet", schema=outcomes.LISTING_SCHEMA)
+    return outcomes.run_week_outcomes(listings, _feed(spark, tables_dir), outputs)

@@ -51,7 +51,11 @@ STATUS_SCHEMA = (
 
 
 def read_update_feed(
-    spark: SparkSession, folder: str, names: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    names: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType | str = UPDATE_SCHEMA,
 ) -> DataFrame:
     """Stream the feed stored in ``folder`` under ``names``, a table name or a glob.
 
@@ -59,7 +63,7 @@ def read_update_feed(
     character goes into brackets: a glob that matches the same names, which
     the file source accepts for files and folders alike.
     """
-    reader = spark.readStream.schema(UPDATE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{names[:-1]}[{names[-1]}]")

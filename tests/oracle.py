@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["loans", "loan_lenders", "loan_updates", "loan_csv_lines"]
+TABLES = ["loans", "loan_lenders", "loan_updates", "loan_csv_lines", "loan_pledges"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
