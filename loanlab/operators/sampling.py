@@ -14,6 +14,7 @@ The first two are narrow, per-row filters: no shuffle, no driver round trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -49,22 +50,30 @@ def random_split_column(df: DataFrame, train_fraction: float, seed: int, name: s
     return df.withColumn(name, F.when(draw < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
-def quota_split(keys: DataFrame, key: str, strata: list[str], fraction: float, seed: int, name: str = "split") -> DataFrame:
-    """Add ``split``: 'train' for exactly ``fraction`` of the keys of each stratum, rounded, else 'test'.
+def hashed_places(rows: DataFrame, key: str, seed: int, strata: Sequence[str] = ()) -> DataFrame:
+    """Add ``place``, from 1 without gaps in each stratum, and ``places``, the stratum's row count.
 
-    Keys must be distinct. Those with the smallest keyed hashes train, so the choice is
-    random but the same on every run. Hashes are counted in ranges first, and only keys
-    of one range and stratum are ordered in one task, not the whole stratum.
+    Rows are placed in order of their keyed hash: at random, but the same on every run
+    as long as ``key`` tells rows apart. Hashes are counted in ranges first, and only the
+    rows of one range and stratum are ordered in one task, not the whole stratum.
     """
-    drawn = keys.withColumn("__hash", keyed_hash(seed, key)).withColumn("__range", F.shiftright("__hash", 20))
+    drawn = rows.withColumn("__hash", keyed_hash(seed, key)).withColumn("__range", F.shiftright("__hash", 20))
     groups = [*strata, "__range"]
-    sizes = drawn.groupBy(*groups).agg(F.count(F.lit(1)).alias("__keys"))
+    sizes = drawn.groupBy(*groups).agg(F.count(F.lit(1)).alias("__rows"))
     own = Window.partitionBy(*strata)
-    before = F.coalesce(F.sum("__keys").over(own.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    quota = F.floor(F.sum("__keys").over(own) * F.lit(fraction) + 0.5)
-    open_places = sizes.select(*[F.col(c).alias(f"__own_{c}") for c in groups], (quota - before).alias("__places"))
+    before = F.coalesce(F.sum("__rows").over(own.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select(*[F.col(c).alias(f"__own_{c}") for c in groups], before.alias("__before"), F.sum("__rows").over(own).alias("places"))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__own_{c}")) for c in groups])
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy("__hash", key))
-    chosen = drawn.withColumn("__place", place).join(open_places, same)
-    label = F.when(F.col("__place") <= F.col("__places"), F.lit("train")).otherwise(F.lit("test"))
-    return chosen.select(*keys.columns, label.alias(name))
+    inside = F.row_number().over(Window.partitionBy(*groups).orderBy("__hash", key))
+    placed = drawn.withColumn("__place", inside).join(starts, same)
+    return placed.select(*rows.columns, (F.col("__before") + F.col("__place")).alias("place"), "places")
+
+
+def quota_split(keys: DataFrame, key: str, strata: Sequence[str], fraction: float, seed: int, name: str = "split") -> DataFrame:
+    """Add ``split``: 'train' for exactly ``fraction`` of the keys of each stratum, rounded, else 'test'.
+
+    Keys must be distinct. Those with the smallest keyed hashes train.
+    """
+    placed = hashed_places(keys, key, seed, strata)
+    label = F.when(F.col("place") <= F.floor(F.col("places") * F.lit(fraction) + 0.5), F.lit("train")).otherwise(F.lit("test"))
+    return placed.select(*keys.columns, label.alias(name))

@@ -113,6 +113,20 @@ FROM counts
 """
 
 
+def leakage_free_rows(split: DataFrame) -> DataFrame:
+    """Rows with their ``split``, encoded and labelled with vocabularies and median from train rows only.
+
+    There must be training rows. The columns of ``split`` stay, beside ``features``
+    and the class label.
+    """
+    train = split.where(F.col("split") == "train")
+    encoding = feat.fit_encoding(train, feat.category_columns(split.drop("split")))
+    median = aggregates.exact_lower_quantile(train, preset.REGRESSION_LABEL, 0.5, "__m")
+    labelled = encoding.transform(split).crossJoin(F.broadcast(median))
+    label = flag_above(preset.REGRESSION_LABEL, F.col("__m"))
+    return labelled.select(*split.columns, label.alias(preset.CLASS_LABEL), "features")
+
+
 def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JOINED rows encoded and labelled with vocabularies and median from train rows only.
 
@@ -122,8 +136,7 @@ def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     run = LoanRun.open(spark, tables_dir)
     split = lp.keyed_split(run.joined())
-    train = split.where(F.col("split") == "train")
-    if train.isEmpty():
+    if split.where(F.col("split") == "train").isEmpty():
         # No training rows: every vocabulary is empty, so every block has width 0.
         return split.select(
             preset.LOAN_KEY,
@@ -132,13 +145,7 @@ def leakage_free_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
             F.lit(0).cast("int").alias(preset.CLASS_LABEL),
             F.array().cast("array<double>").alias("features"),
         )
-    encoding = feat.fit_encoding(train, feat.category_columns(split.drop("split")))
-    median = aggregates.exact_lower_quantile(train, preset.REGRESSION_LABEL, 0.5, "__m")
-    labelled = encoding.transform(split).crossJoin(F.broadcast(median))
-    label = flag_above(preset.REGRESSION_LABEL, F.col("__m"))
-    out = labelled.select(
-        preset.LOAN_KEY, "split", preset.REGRESSION_LABEL, label.alias(preset.CLASS_LABEL), "features"
-    )
+    out = leakage_free_rows(split).select(preset.LOAN_KEY, "split", preset.REGRESSION_LABEL, preset.CLASS_LABEL, "features")
     return feat.vector_columns_as_arrays(out)
 
 

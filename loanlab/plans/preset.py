@@ -102,3 +102,11 @@ GRID_LENDERS_STEP = 5
 
 # Update feed: how late a change may arrive and still count in its hour.
 LATE_AFTER_SECONDS = 2 * 3600
+
+# Loan suggestions: implicit-feedback factorisation of lenders and kinds of loans.
+SUGGESTION_MODEL = {"rank": 10, "maxIter": 8, "regParam": 0.1, "alpha": 5.0}
+SUGGESTIONS = 10
+LEAST_PLEDGES_HELD_OUT = 5
+
+# Loan segments: the numbers of segments tried.
+SEGMENT_COUNTS = range(2, 9)
