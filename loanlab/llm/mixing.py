@@ -5,7 +5,7 @@ its source's target over the source's size. The whole part of that is taken as i
 The fractional parts are rounded by the pivotal method (Deville and Tille, 1998): two
 documents meet, and words of expected text move at random from one to the other until
 one of them has a whole number of copies; the other meets the next. A source's expected
-words stay the same at every step, so the mix misses a target by less than one document.
+words stay the same at every step, so the mix misses a target by half a document at most.
 
 The documents of a source are dealt by hash into groups of bounded size. Each group
 leaves at most one undecided document, and these meet in a reduction tree until one is
@@ -124,7 +124,8 @@ def mix_copies(
     )
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["unit_size", "id"], na_position="first")
+        # Longest first: what stays undecided at the end is most often short.
+        group = group.sort_values(["unit_size", "id"], ascending=[False, True], na_position="first")
         ids = ["" if i is None else i for i in group["id"]]
         return group.assign(chance=rounded(ids, group["unit_size"].tolist(), group["chance"].tolist(), seed))
 
@@ -139,9 +140,8 @@ def mix_copies(
             break
         most_groups, level = -(-most_groups // BRANCHES), level + 1
         state = state.where(open_).withColumn("group", F.floor(F.col("group") / BRANCHES))
-    # The last undecided document of each source is drawn alone.
-    draw = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(1 << 30)) / float(1 << 30)
-    decided.append(state.where(open_).withColumn("chance", F.when(draw < F.col("chance"), 1.0).otherwise(0.0)))
+    # The last undecided document of each source goes where the source comes nearer to its target.
+    decided.append(state.where(open_).withColumn("chance", F.when(F.col("chance") >= 0.5, 1.0).otherwise(0.0)))
 
     copies = decided[0]
     for more in decided[1:]:
