@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.llm.texts import SpanHasher, runs, utf8_bytes, with_text_results
+from loanlab.llm.texts import SpanHasher, mixed, runs, utf8_bytes, with_text_results
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
@@ -116,33 +116,60 @@ class BenchmarkSuffixes:
         np.add.at(cover, at + self.lengths[window], -1)
         hit = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])[first]
 
-        # One row for each item that has the window; equal shifts between text and item continue a match.
-        owners = self.owner_starts[window + 1] - self.owner_starts[window]
-        of = np.repeat(np.arange(len(at)), owners)
-        entry = np.arange(len(of)) - np.repeat(np.cumsum(owners) - owners, owners)
-        item, offset = self.owners[:, self.owner_starts[window[of]] + entry]
-        start, length = at[of], self.lengths[window[of]]
-        text = np.searchsorted(first, start, "right") - 1
-        order = np.lexsort((start, start - offset, item, text))
-        text, item, start, length, shift = (x[order] for x in (text, item, start, length, start - offset))
-        fresh = np.ones(len(text), bool)
-        fresh[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(start) != 1)
-        begins = np.flatnonzero(fresh)
-        ends = np.append(begins[1:], len(text))[: len(begins)] - 1
-
+        spans, owners, heads, passage = self._passages(at, window, first)
+        text = np.searchsorted(first, heads, "right") - 1
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for t, i, s, n in zip(
-            text[begins].tolist(), item[begins].tolist(), (start[begins] - first[text[begins]]).tolist(),
-            (start[ends] + length[ends] - start[begins]).tolist(),
-        ):
-            found[t].append({"item_id": self.item_ids[i], "start": s, "n_words": n})
+        seen: list[set[int]] = [set() for _ in range(len(texts))]
+        for t, start, p in zip(text.tolist(), (heads - first[text]).tolist(), passage.tolist()):
+            found[t] += [{"item_id": self.item_ids[i], "start": start + s, "n_words": n} for s, n, i in spans[p]]
+            seen[t].add(p)
+        items = [{self.item_ids[i] for p in own for i in owners[p]} - {None} for own in seen]
         return [
             pa.array(np.diff(first), pa.int64()),
             pa.array(np.diff(hit), pa.int64()),
-            pa.array([sorted({m["item_id"] for m in x if m["item_id"] is not None}) for x in found], pa.list_(pa.string())),
+            pa.array([sorted(x) for x in items], pa.list_(pa.string())),
             pa.array(found, pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("n_words", pa.int64())]))),
         ]
 
+    def _passages(self, at: np.ndarray, window: np.ndarray, first: np.ndarray) -> tuple[list, list, np.ndarray, np.ndarray]:
+        """The distinct passages among the occurrences, each compared with its items once, however often it comes.
+
+        Returns each passage's longest matches (first word in the passage, words, first
+        item) and its items; then where every passage occurs, and which one it is.
+        """
+        order = np.lexsort((window, at))
+        at, window = at[order], window[order]
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (np.diff(at) > 1) | (np.diff(np.searchsorted(first, at, "right")) != 0)
+        heads, run = at[fresh], np.cumsum(fresh) - 1
+        if not len(at):
+            return [], [], heads, run
+        inside = at - heads[run]
+        shapes = mixed(window.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + inside.astype(np.uint64))
+        _, one, passage = np.unique(np.add.reduceat(shapes, np.flatnonzero(fresh)), return_index=True, return_inverse=True)
+        looked = np.isin(run, one)
+        window, inside, own = window[looked], inside[looked], passage[run[looked]]
+
+        # One row for each item that has the window; equal shifts between passage and item continue a match.
+        number = self.owner_starts[window + 1] - self.owner_starts[window]
+        of = np.repeat(np.arange(len(window)), number)
+        entry = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+        item, offset = self.owners[:, self.owner_starts[window[of]] + entry]
+        start, length, own = inside[of], self.lengths[window[of]], own[of]
+        order = np.lexsort((start, start - offset, item, own))
+        own, item, start, length, shift = (x[order] for x in (own, item, start, length, start - offset))
+        fresh = np.ones(len(own), bool)
+        fresh[1:] = (np.diff(own) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(start) != 1)
+        begins = np.flatnonzero(fresh)
+        ends = np.append(begins[1:], len(own)) - 1
+        matches = np.stack([own[begins], start[begins], start[ends] + length[ends] - start[begins], item[begins]], axis=1)
+        spans: list[dict[tuple[int, int], int]] = [{} for _ in one]
+        owners: list[set[int]] = [set() for _ in one]
+        for p, s, n, i in matches.tolist():
+            spans[p][s, n] = min(i, spans[p].get((s, n), i))
+            owners[p].add(i)
+        return [[(s, n, i) for (s, n), i in sorted(x.items())] for x in spans], owners, heads, passage
+
 
 def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> list[DataFrame]:
     """The benchmark in parts whose texts have about ``block_bytes`` at most."""
@@ -166,7 +193,8 @@ def find_benchmark_passages(
 
     ``n_words``; ``n_hit``, its words inside any match; ``item_ids``, the items
     matched, distinct and in string order; ``matches``, the longest verbatim
-    matches with the first word's place in the document. A null or empty text has
+    matches with the first word's place in the document and the first of the items
+    that have them. A null or empty text has
     no words and no match. Items without an id count as matches and hits but are
     not in ``item_ids``. ``keep`` names the input columns to return (default all).
     """
@@ -177,7 +205,8 @@ def find_benchmark_passages(
     first_keep = [*keep, text] if carried else keep
     for k, block in enumerate(blocks):
         rows = block.select(F.col(item).cast("string"), item_text).distinct().collect()
-        found = _match_block(found, text, [tuple(r) for r in rows], window, first_keep if k == 0 else None, merge=k > 0)
+        items = sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0] or "", r[1] or ""))
+        found = _match_block(found, text, items, window, first_keep if k == 0 else None, merge=k > 0)
     return found.drop(text) if carried else found
 
 
