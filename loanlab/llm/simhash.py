@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.llm.components import component_roots
 from loanlab.llm.texts import new_folder, stored, with_text_results
+from loanlab.operators.components import component_of
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -198,7 +198,7 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, shingle: int, most: int,
     rows = stored(with_fingerprints(docs, text, shingle, keep), f"{folder}/fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(key).alias("first_key")), f"{folder}/distinct")
     edges = stored(ball_links(distinct, folder, most), f"{folder}/links")
-    roots = component_roots(edges, f"{folder}/components")
+    roots = component_of(edges, f"{folder}/components").withColumnRenamed("component", "root")
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = rooted.select("fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root"))
     # Stored, so that the join reads both sides afresh and adaptive execution can split a large group.

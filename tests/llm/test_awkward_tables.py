@@ -155,7 +155,7 @@ def test_ball_links_connect_what_brute_force_connects(spark, scratch_dir, most):
     want = simhash.local_roots(len(prints), *np.nonzero(near))
     table = spark.createDataFrame([(int(v),) for v in prints.view(np.int64)], "fingerprint long")
     links = simhash.ball_links(table, scratch_dir, most, bucket_variants=20_000)
-    roots = {r.node: r.root for r in simhash.component_roots(links, scratch_dir).collect()}
+    roots = {r.node: r.component for r in simhash.component_of(links, scratch_dir).collect()}
     groups = defaultdict(set)
     for value, group in zip(prints.view(np.int64).tolist(), want.tolist()):
         groups[roots.get(value, value)].add(group)

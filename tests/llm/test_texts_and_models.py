@@ -168,6 +168,15 @@ def test_longest_match_and_its_place():
     assert results[3].to_pylist() == [[{"item_id": "7", "start": 1, "n_words": 5}]]
 
 
+def test_a_repeated_passage_of_many_items_is_looked_into_once():
+    passage = " ".join(f"word{k}" for k in range(15))
+    items = [(f"{k:03}", f"question {k} asks: {passage}") for k in range(400)]
+    results = decontamination.BenchmarkSuffixes.of(items, 10).results(pa.array([f"{passage} and " * 4000, "nothing here"]))
+    words, hit, ids, matches = (r.to_pylist() for r in results)
+    assert (words, hit) == ([64_000, 2], [60_000, 0]) and ids == [[i for i, _ in items], []]
+    assert matches[0] == [{"item_id": "000", "start": 16 * k, "n_words": 15} for k in range(4000)] and matches[1] == []
+
+
 # Tokens.
 
 
