@@ -6,7 +6,8 @@ than once funded one loan.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,29 +58,6 @@ def funded_loans(pledges: DataFrame, least: int) -> DataFrame:
     return pairs.join(busy, "lender_id")
 
 
-def lenders_funding_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every set of two or more lenders who funded at least ten loans together.
-
-    Only lenders with ten loans of their own can be in a set. The sets come from
-    frequent-pattern trees, which grow with the sets found and not with the pairs of
-    lenders that a popular loan has.
-    """
-    pairs = funded_loans(read_table(spark, tables_dir, "loan_pledges"), SHARED_LOANS)
-    baskets = pairs.groupBy("loan_id").agg(F.collect_list("lender_id").alias("lenders")).where("size(lenders) > 1").select("lenders").persist()
-    try:
-        count = baskets.count()
-        if not count:
-            return spark.createDataFrame([], "lenders array<bigint>, loans bigint")
-        # Half a loan below the limit: the support is a share and is rounded up to whole loans.
-        found = FPGrowth(itemsCol="lenders", minSupport=min(1.0, (SHARED_LOANS - 0.5) / count)).fit(baskets).freqItemsets
-        sets = found.where((F.size("items") > 1) & (F.col("freq") >= SHARED_LOANS)).select(F.sort_array("items").alias("lenders"), F.col("freq").alias("loans"))
-        store = TableStore.for_inputs(spark, tables_dir)
-        tag = input_fingerprint(spark, [f"{tables_dir}/loan_pledges.parquet"])
-        return store.materialize("lenders_funding_together", lambda: sets, tag)
-    finally:
-        baskets.unpersist()
-
-
 def lender_links(pledges: DataFrame, least: int = LINK_LOANS, share: float = LINK_SHARE) -> DataFrame:
     """``(a, b, common)``: pairs of lenders, a before b, with enough common loans.
 
@@ -105,6 +83,44 @@ def lender_links(pledges: DataFrame, least: int = LINK_LOANS, share: float = LIN
     return common.where("common >= needed").select("a", "b", "common")
 
 
+def lender_sets(pledges: DataFrame, folder: str, least: int = SHARED_LOANS) -> DataFrame:
+    """``(lenders, loans)``: sets of two or more lenders with ``least`` common loans or more.
+
+    Sets grow one lender at a time. Each carries its common loans, and a lender is added
+    only if it has enough loans in common with the last one of the set. What is written below
+    ``folder`` grows with the sets found and their loans, not with the pairs of lenders
+    that a popular loan has.
+    """
+    spark = pledges.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    links = written(lender_links(pledges, least, 0.0).select(F.col("a").alias("last"), F.col("b").alias("next")), "links")
+    funded = funded_loans(pledges, least).select(F.col("lender_id").alias("next"), "loan_id")
+    sets = funded.join(links.select(F.col("last").alias("next")).distinct(), "next").select(F.array("next").alias("lenders"), F.col("next").alias("last"), "loan_id")
+    found = []
+    while True:
+        size = len(found) + 2
+        grown = sets.join(links, "last").join(funded, ["next", "loan_id"])
+        grown = written(grown.select(F.array_append("lenders", F.col("next")).alias("lenders"), F.col("next").alias("last"), "loan_id"), f"tried-{size}")
+        counts = written(grown.groupBy("lenders").agg(F.count(F.lit(1)).alias("loans")).where(F.col("loans") >= least), f"sets-{size}")
+        found.append(counts)
+        if counts.isEmpty():
+            return reduce(DataFrame.union, found)
+        sets = grown.join(counts.select("lenders"), "lenders", "left_semi")
+
+
+def lenders_funding_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set of two or more lenders who funded at least ten loans together, with the number of those loans."""
+    store = TableStore.for_inputs(spark, tables_dir)
+    tag = input_fingerprint(spark, [f"{tables_dir}/loan_pledges.parquet"])
+    pledges = read_table(spark, tables_dir, "loan_pledges")
+    steps = store.path(f"lender_set_steps/{new_version_name(tag)}")
+    return store.materialize("lenders_funding_together", lambda: lender_sets(pledges, steps), tag)
+
+
 def lender_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circles of lenders who keep funding the same loans, directly or through others.
 

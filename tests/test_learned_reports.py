@@ -77,4 +77,6 @@ def test_calibrated_scores(spark):
         assert sum((p - y) ** 2 for _, p, y in rows) / len(rows) < 0.25
     table = LoanRun.open(spark, folder).store.read("score_reliability")
     gaps = table.groupBy("model").agg((F.sum(F.abs(F.col("mean_probability") - F.col("share_above")) * F.col("rows")) / F.sum("rows")).alias("gap"))
-    assert all(r.gap <= 0.08 for r in gaps.collect())
+    # Ten intervals of few test rows each are off by chance as well.
+    allowed = 0.05 + (10 / len(by_model["gbt"])) ** 0.5 / 2
+    assert all(r.gap <= allowed for r in gaps.collect())

@@ -119,6 +119,15 @@ def test_lender_sets_and_communities(spark, scale):
     assert {r.lender_id: tuple(r)[1:] for r in pledges.lender_communities_job(spark, folder).collect()} == want
 
 
+def test_sets_of_lenders_of_a_very_popular_loan(spark, scratch_dir):
+    """Thousands of lenders share one loan; each also has ten of its own, which the next lenders share in part."""
+    rows = [(k, 0) for k in range(5000)] + [(k, j) for k in range(100, 105) for j in range(10)] + [(k, 1000 + k + j) for k in range(3000) for j in range(10)]
+    table = spark.createDataFrame(rows, "lender_id long, loan_id long")
+    found = {tuple(r.lenders): r.loans for r in pledges.lender_sets(table, f"{scratch_dir}/sets").collect()}
+    assert {s: n for s, n in found.items() if len(s) == 5} == {(100, 101, 102, 103, 104): 16}
+    assert {s for s in found if len(s) == 3} >= set(combinations(range(100, 105), 3))
+
+
 def invert(loans: dict[int, set[int]]) -> dict[int, set[int]]:
     found = defaultdict(set)
     for lender, own in loans.items():
