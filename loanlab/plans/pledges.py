@@ -25,6 +25,9 @@ SHARED_LOANS = 10
 LINK_LOANS = 5
 LINK_SHARE = 0.25
 
+#: Equally popular loans are put in order by so many groups.
+LOAN_PARTS = 64
+
 PLEDGE_STATUS_SQL = f"""
 SELECT p.*, h.status, coalesce(h.status IN ('funded', 'expired', 'refunded'), false) AS after_close
 FROM (SELECT DISTINCT * FROM loan_pledges) p LEFT JOIN ({LOAN_STATUS_HISTORY_SQL}) h
@@ -58,38 +61,54 @@ def funded_loans(pledges: DataFrame, least: int) -> DataFrame:
     return pairs.join(busy, "lender_id")
 
 
-def lender_links(pledges: DataFrame, least: int = LINK_LOANS, share: float = LINK_SHARE) -> DataFrame:
-    """``(a, b, common)``: pairs of lenders, a before b, with enough common loans.
+def common_loans(pledges: DataFrame, least: int, share: float) -> DataFrame:
+    """``(a, b, needed, loan_id)``: all common loans of the lenders, a before b, who may have ``needed`` of them.
 
-    They need ``least`` common loans, which are also ``share`` of the loans of each. A
+    A pair needs ``least`` common loans, which are also ``share`` of the loans of each. A
     lender with n loans who needs t common ones shares at least one of the n - t + 1
     loans with the fewest lenders with everyone linked to them. So only lenders who meet
     there are compared, and loans that thousands have funded bring hardly any pairs.
+
+    Loans are put in order by groups of like loans, so the loans of a very busy lender
+    never meet in one task, and a pair costs as much as its less busy lender has loans.
     """
     pairs = funded_loans(pledges, least)
     lenders = pairs.groupBy("loan_id").agg(F.count(F.lit(1)).alias("lenders"))
     needed = F.greatest(F.lit(least), F.ceil(F.col("loans") * share)).cast("long")
-    place = F.row_number().over(Window.partitionBy("lender_id").orderBy("lenders", "loan_id"))
-    ranked = pairs.join(lenders, "loan_id").withColumns({"needed": needed, "place": place})
-    rare = ranked.where("place <= loans - needed + 1").select("loan_id", "lender_id", "loans", "needed")
+    group = ["lender_id", "lenders", "part"]
+    placed = pairs.join(lenders, "loan_id").withColumns({"needed": needed, "part": F.pmod(F.xxhash64("loan_id"), F.lit(LOAN_PARTS))})
+    earlier = Window.partitionBy("lender_id").orderBy("lenders", "part").rowsBetween(Window.unboundedPreceding, -1)
+    groups = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("size"))
+    before = groups.select(*group, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    rare = placed.join(before, group).where("before <= loans - needed").select("loan_id", "lender_id", "loans", "needed")
     one, other = (rare.select("loan_id", *[F.col(c).alias(f"{c}_{s}") for c in ("lender_id", "loans", "needed")]) for s in "ab")
     both = F.greatest("needed_a", "needed_b")
     met = one.join(other, "loan_id").where((F.col("lender_id_a") < F.col("lender_id_b")) & (F.least("loans_a", "loans_b") >= both))
-    asked = met.select(F.col("lender_id_a").alias("a"), F.col("lender_id_b").alias("b"), both.alias("needed")).distinct()
+    a_first = F.col("loans_a") <= F.col("loans_b")
+    asked = met.select(
+        F.when(a_first, F.col("lender_id_a")).otherwise(F.col("lender_id_b")).alias("few"),
+        F.when(a_first, F.col("lender_id_b")).otherwise(F.col("lender_id_a")).alias("many"),
+        both.alias("needed"),
+    ).distinct()
     loans = pairs.select("lender_id", "loan_id")
-    of_a = asked.join(loans.withColumnRenamed("lender_id", "a"), "a")
-    shared = of_a.join(loans.withColumnRenamed("lender_id", "b"), ["b", "loan_id"])
-    common = shared.groupBy("a", "b", "needed").agg(F.count(F.lit(1)).alias("common"))
+    of_few = asked.join(loans.withColumnRenamed("lender_id", "few"), "few")
+    shared = of_few.join(loans.withColumnRenamed("lender_id", "many"), ["many", "loan_id"])
+    return shared.select(F.least("few", "many").alias("a"), F.greatest("few", "many").alias("b"), "needed", "loan_id")
+
+
+def lender_links(pledges: DataFrame, least: int = LINK_LOANS, share: float = LINK_SHARE) -> DataFrame:
+    """``(a, b, common)``: pairs of lenders, a before b, with enough common loans."""
+    common = common_loans(pledges, least, share).groupBy("a", "b", "needed").agg(F.count(F.lit(1)).alias("common"))
     return common.where("common >= needed").select("a", "b", "common")
 
 
 def lender_sets(pledges: DataFrame, folder: str, least: int = SHARED_LOANS) -> DataFrame:
     """``(lenders, loans)``: sets of two or more lenders with ``least`` common loans or more.
 
-    Sets grow one lender at a time. Each carries its common loans, and a lender is added
-    only if it has enough loans in common with the last one of the set. What is written below
-    ``folder`` grows with the sets found and their loans, not with the pairs of lenders
-    that a popular loan has.
+    Sets grow one lender at a time. Each carries its common loans, and meets there the
+    lenders who have enough loans in common with the last one of the set. What is written
+    below ``folder`` grows with the sets found and their loans, not with the pairs of
+    lenders that a popular loan has.
     """
     spark = pledges.sparkSession
 
@@ -97,19 +116,21 @@ def lender_sets(pledges: DataFrame, folder: str, least: int = SHARED_LOANS) -> D
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    links = written(lender_links(pledges, least, 0.0).select(F.col("a").alias("last"), F.col("b").alias("next")), "links")
-    funded = funded_loans(pledges, least).select(F.col("lender_id").alias("next"), "loan_id")
-    sets = funded.join(links.select(F.col("last").alias("next")).distinct(), "next").select(F.array("next").alias("lenders"), F.col("next").alias("last"), "loan_id")
-    found = []
+    grown = common_loans(pledges, least, 0.0).select(F.array("a", "b").alias("lenders"), F.col("b").alias("last"), "loan_id")
+    found, pairs = [], None
     while True:
         size = len(found) + 2
-        grown = sets.join(links, "last").join(funded, ["next", "loan_id"])
-        grown = written(grown.select(F.array_append("lenders", F.col("next")).alias("lenders"), F.col("next").alias("last"), "loan_id"), f"tried-{size}")
+        grown = written(grown, f"tried-{size}")
         counts = written(grown.groupBy("lenders").agg(F.count(F.lit(1)).alias("loans")).where(F.col("loans") >= least), f"sets-{size}")
         found.append(counts)
         if counts.isEmpty():
             return reduce(DataFrame.union, found)
         sets = grown.join(counts.select("lenders"), "lenders", "left_semi")
+        if pairs is None:
+            pairs = written(sets.select(F.get("lenders", F.lit(0)).alias("last"), F.col("last").alias("next"), "loan_id"), "pairs")
+        grown = sets.join(pairs, ["last", "loan_id"]).select(
+            F.array_append("lenders", F.col("next")).alias("lenders"), F.col("next").alias("last"), "loan_id"
+        )
 
 
 def lenders_funding_together(spark: SparkSession, tables_dir: str) -> DataFrame:

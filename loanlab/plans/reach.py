@@ -38,8 +38,9 @@ def update_reach(store: TableStore, loans: DataFrame, lenders: DataFrame, tag: s
     """The stored monthly sketches, after taking in loans and lists that earlier calls have not seen.
 
     New listings meet all lists and new lists the earlier listings; a name that comes
-    twice does no harm. The sketches are written last: until then, an interrupted run
-    has changed nothing that a later one reads.
+    twice does no harm. A name cannot be taken out of a sketch, so where a listing or list
+    taken in earlier was corrected or withdrawn, all sketches are made anew. They are
+    written last: until then, an interrupted run has changed nothing that a later one reads.
     """
     version = store.latest_version(MONTHS)
     if version and version.endswith(f"-{tag}"):
@@ -47,17 +48,18 @@ def update_reach(store: TableStore, loans: DataFrame, lenders: DataFrame, tag: s
     listings = loans.where(F.col("country_code").isNotNull()).select("loan_id", "country_code", utc_month("posted_time").alias("month")).distinct()
     lists = lenders.where(F.col("lenders").isNotNull()).select("loan_id", F.xxhash64("lenders").alias("digest"), "lenders")
     seen = lists.select("loan_id", "digest").distinct()
-    if version is None:
-        months = monthly_sketches(listings, lists)
-    else:
+    months = None
+    if version:
         before = version.rsplit("-", 1)[-1]
         old_listings, old_lists = (store.read(t, store.latest_version(t, before)) for t in (LISTINGS, LISTS))
-        new_listings = listings.join(old_listings, listings.columns, "left_anti")
-        new_lists = lists.join(old_lists, ["loan_id", "digest"], "left_anti")
-        parts = [store.read(MONTHS, version), monthly_sketches(new_listings, lists), monthly_sketches(old_listings, new_lists)]
-        months = parts[0].union(parts[1]).union(parts[2]).groupBy("country_code", "month").agg(F.hll_union_agg("sketch").alias("sketch"))
-        # What was taken in stays known, also if a later table no longer has it.
-        listings, seen = listings.union(old_listings).distinct(), seen.union(old_lists).distinct()
+        withdrawn = [old.join(now, now.columns, "left_anti") for old, now in ((old_listings, listings), (old_lists, seen))]
+        if all(rows.isEmpty() for rows in withdrawn):
+            new_listings = listings.join(old_listings, listings.columns, "left_anti")
+            new_lists = lists.join(old_lists, seen.columns, "left_anti")
+            parts = store.read(MONTHS, version).union(monthly_sketches(new_listings, lists)).union(monthly_sketches(old_listings, new_lists))
+            months = parts.groupBy("country_code", "month").agg(F.hll_union_agg("sketch").alias("sketch"))
+    if months is None:
+        months = monthly_sketches(listings, lists)
     store.write(LISTINGS, listings, tag)
     store.write(LISTS, seen, tag)
     return store.read(MONTHS, store.write(MONTHS, months, tag))

@@ -164,6 +164,28 @@ def test_reach_takes_in_further_rows(spark, scratch_dir):
     assert got.keys() == want.keys() and all(abs(got[k] - n) <= max(1, 0.03 * n) for k, n in want.items())
 
 
+def test_reach_forgets_withdrawn_rows(spark, scratch_dir):
+    """A listing moves to another country and a list loses a name; neither leaves a trace."""
+    store = TableStore(spark, f"{scratch_dir}/store")
+    day = dt.datetime(2015, 3, 4)
+    counts = []
+    for tag, country, names in (("one", "KE", "ann, bob"), ("two", "PE", "ann, bob"), ("three", "PE", "bob")):
+        loans = spark.createDataFrame([(1, country, day), (2, "NA", day)], "loan_id long, country_code string, posted_time timestamp")
+        lists = spark.createDataFrame([(1, names), (2, "cy")], "loan_id long, lenders string")
+        found = reach.update_reach(store, loans, lists, tag).withColumn("n", F.hll_sketch_estimate("sketch"))
+        counts.append({r.country_code: r.n for r in found.collect()})
+    assert counts == [{"KE": 2, "NA": 1}, {"PE": 2, "NA": 1}, {"PE": 1, "NA": 1}]
+
+
+def test_a_lender_of_nearly_all_loans(spark, scratch_dir):
+    """One lender funds everything; the others are compared with them by their own few loans."""
+    rows = [(0, j) for j in range(60_000)] + [(k, 12 * k + j) for k in range(1, 4000) for j in range(12)]
+    table = spark.createDataFrame(rows, "lender_id long, loan_id long")
+    found = {tuple(r.lenders): r.loans for r in pledges.lender_sets(table, f"{scratch_dir}/busy").collect()}
+    assert found == {(0, k): 12 for k in range(1, 4000)}
+    assert pledges.lender_links(table).isEmpty()
+
+
 def test_outcomes_are_appended_once(spark, scratch_dir):
     """The feed arrives in two parts, the second with redelivered rows; nothing is lost or repeated."""
     from loanlab.streaming import outcomes
