@@ -7,12 +7,13 @@ feature's value is its share of the text's n-grams.
 
 Weights are learned with follow-the-regularised-leader updates (McMahan et al., "Ad
 click prediction", 2013), which keep rare features at zero. The labelled texts are dealt
-to a few tasks that learn side by side; their weights are averaged. A score is a sparse
-dot product.
+to a few learners side by side, as many however Spark partitions them; their weights are
+averaged. A score is a sparse dot product.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -104,24 +105,25 @@ def learn_quality(
     """
     sample = labelled_sample(docs, labels, label, most, key).select(
         F.col(text).alias("text"), F.col("target").cast("int").alias("target"), F.xxhash64(key).alias("draw")
-    )
+    ).withColumn("learner", F.pmod("draw", F.lit(LEARNERS)))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        dealt = defaultdict(list)
         for part in text_slices(batches, "text"):
             slots, values, begins = features(part.column("text"), bits)
-            for k, target in enumerate(part.column("target").to_pylist()):
+            for k, (target, learner) in enumerate(zip(part.column("target").to_pylist(), part.column("learner").to_pylist())):
                 own = slice(begins[k], begins[k + 1])
-                rows.append((np.append(slots[own], 1 << bits), np.append(values[own], 1.0), target))
-        if rows:
+                dealt[learner].append((np.append(slots[own], 1 << bits), np.append(values[own], 1.0), target))
+        for learner, rows in dealt.items():
             leader = Leader(1 << bits)
             for turn in range(passes):
                 for k in np.random.default_rng(turn).permutation(len(rows)):
                     leader.learn(*rows[k])
-            yield pa.RecordBatch.from_pydict({"weights": [leader.weights().astype("<f4").tobytes()]})
+            yield pa.RecordBatch.from_pydict({"learner": [learner], "weights": [leader.weights().astype("<f4").tobytes()]})
 
-    dealt = sample.repartition(LEARNERS, "draw").sortWithinPartitions("draw", F.xxhash64("text"))
-    found = [np.frombuffer(r["weights"], "<f4") for r in dealt.mapInArrow(learn, "weights binary").collect()]
+    dealt = sample.repartition(LEARNERS, "learner").sortWithinPartitions("draw", F.xxhash64("text"))
+    learned = dealt.mapInArrow(learn, "learner long, weights binary").collect()
+    found = [np.frombuffer(r["weights"], "<f4") for r in sorted(learned, key=lambda r: r["learner"])]
     return np.mean(found, axis=0) if found else np.zeros((1 << bits) + 1, np.float32)
 
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlab.llm import decontamination, language_id, mixing, pii, quality_rules, simhash, token_files, warc
+from loanlab.llm import decontamination, language_id, mixing, pii, quality_classifier, quality_rules, simhash, token_files, warc
 from loanlab.llm.pieces import PieceEncoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -337,3 +337,13 @@ def test_damaged_archives_are_reported():
     longer = gzip.compress(gzip.decompress(data).replace(b"text\r\n\r\n", b"text!\r\n\r\n"))
     with pytest.raises(ValueError, match="Content-Length"):
         list(warc.read_records(io.BytesIO(longer)))
+
+
+def test_quality_weights_do_not_depend_on_partitions(spark, monkeypatch):
+    """As many learners are averaged when rows are dealt to more partitions than asked for."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat_ws(' ', 'word', id % 7, if(id % 2 = 0, 'clear prose', '$$ ## buy')) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS quality")
+    want = quality_classifier.learn_quality(docs, labels)
+    dealt = type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda df, _, *by: dealt(df, 29, *by))
+    assert np.array_equal(quality_classifier.learn_quality(docs, labels), want) and want.any()
